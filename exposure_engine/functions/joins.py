@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups broadcast to every task must stay small; above this many rows the
+# join falls back to a shuffle join (and AQE may still broadcast it at run time).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint only when ``df`` is proven to hold at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the (small, dimension) side.
+    A larger side is returned unhinted and joins by shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
