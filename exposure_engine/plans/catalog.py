@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import exposure
+from exposure_engine.plans import exposure, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,4 +15,16 @@ JOBS: dict[str, Job] = {
     "earthquake_location_file": exposure.earthquake_location_file,
     "working_control_totals": exposure.working_control_totals,
     "working_totals_excess_flood": exposure.working_totals_excess_flood,
+    "select_current_stores": store.select_current_stores,
+    "store_policy_totals": store.store_policy_totals,
+    "store_location_totals": store.store_location_totals,
+    "store_deductibles": store.store_deductibles,
+    "geocode_summary": store.geocode_summary,
+    "geocode_distribution_check": store.geocode_distribution_check,
+    "reconcile_store_vs_geocode": store.reconcile_store_vs_geocode,
+    "reconciliation_wide_report": store.reconciliation_wide_report,
+    "reconciliation_summary": store.reconciliation_summary,
+    "reconcile_store_periods": store.reconcile_store_periods,
+    "store_reference_checks": store.store_reference_checks,
+    "store_children_checks": store.store_children_checks,
 }
