@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import exposure, store
+from exposure_engine.plans import exposure, results, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,4 +27,10 @@ JOBS: dict[str, Job] = {
     "reconcile_store_periods": store.reconcile_store_periods,
     "store_reference_checks": store.store_reference_checks,
     "store_children_checks": store.store_children_checks,
+    "load_analysis_pairs": results.load_analysis_pairs,
+    "compare_event_losses": results.compare_event_losses,
+    "compare_event_losses_sampled": results.compare_event_losses_sampled,
+    "largest_event_loss_difference": results.largest_event_loss_difference,
+    "validate_analysis_pairs": results.validate_analysis_pairs,
+    "results_scorecard": results.results_scorecard,
 }
