@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import exposure, results, store
+from exposure_engine.plans import exposure, jobs, results, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -33,4 +33,8 @@ JOBS: dict[str, Job] = {
     "largest_event_loss_difference": results.largest_event_loss_difference,
     "validate_analysis_pairs": results.validate_analysis_pairs,
     "results_scorecard": results.results_scorecard,
+    "job_status_transitions": jobs.job_status_transitions,
+    "current_job_status": jobs.current_job_status,
+    "job_durations": jobs.job_durations,
+    "batch_status_rollup": jobs.batch_status_rollup,
 }
