@@ -27,3 +27,20 @@ def batch_status_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each batch's status from its jobs' current statuses, with a histogram."""
     log = Tables(spark, base_dir).job_status_log
     return js.batch_rollup(js.current_status(log), js.job_batches(log))
+
+
+def monitor_active_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the batch monitor over the status log as a stream and return its reconciliation log.
+
+    The stream, its status table and its reconciliation log live in a fresh
+    folder under the session's checkpoint folder.
+    """
+    from exposure_engine.session import scratch_path
+    from exposure_engine.streaming.job_status_stream import read_reconciliation_log, start_batch_monitor
+
+    root = scratch_path(spark, "batch-monitor")
+    start_batch_monitor(
+        spark, base_dir, f"{root}/status", f"{root}/reconciliation", f"{root}/checkpoint",
+        file_pattern="job_status_log.parquet",
+    ).awaitTermination()
+    return read_reconciliation_log(spark, f"{root}/reconciliation")
