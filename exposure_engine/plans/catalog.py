@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import exposure, jobs, results, store
+from exposure_engine.plans import exposure, jobs, results, segmentation, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,4 +37,7 @@ JOBS: dict[str, Job] = {
     "current_job_status": jobs.current_job_status,
     "job_durations": jobs.job_durations,
     "batch_status_rollup": jobs.batch_status_rollup,
+    "create_sub_portfolios": segmentation.create_sub_portfolios,
+    "sub_portfolio_summary": segmentation.sub_portfolio_summary,
+    "segment_by_inception": segmentation.segment_by_inception,
 }
