@@ -51,8 +51,13 @@ def profile_rows(working: DataFrame, profile: Profile | str) -> DataFrame:
     return working.filter(p.row_filter())
 
 
-def account_file(working: DataFrame, profile: Profile | str, cedant: str = "CEDANT") -> DataFrame:
-    """The 47-column account file of a non-flood profile: one account and policy per location."""
+def account_file(
+    working: DataFrame, profile: Profile | str, cedant: str = "CEDANT", overrides: dict[str, Column] | None = None
+) -> DataFrame:
+    """The 47-column account file of a profile extracted per location: one account and policy each.
+
+    ``overrides`` replaces the expression of named columns (used by other flood).
+    """
     p = PROFILES[profile] if isinstance(profile, str) else profile
     if p.is_flood and p.flood_kind != "other":
         raise ValueError(f"{p.name} accounts are rolled up by association; use the flood operators")
@@ -97,6 +102,7 @@ def account_file(working: DataFrame, profile: Profile | str, cedant: str = "CEDA
         "POLICYUSERTXT3": F.col("NetLegalEntity"),
         "POLICYUSERTXT4": F.col("LegalEntity"),
     }
+    cols.update(overrides or {})
     out = []
     for name in ACCOUNT_COLUMNS:
         if name in p.drop_account_columns:
@@ -131,64 +137,68 @@ def wildfire_suppression(
     return F.when(base & (~clay | dated), F.lit(1)).otherwise(F.lit(0))
 
 
-def location_terms(p: Profile) -> list[Column]:
+Named = list[tuple[str, Column]]
+
+
+def location_terms(p: Profile) -> Named:
     """Per-coverage value, limit and deductible columns under the profile's prefix."""
     terms = p.terms
     cov_deds = [f"{terms}Ded_Cov{c}" for c in COVERAGES]
     ded_cols, site = split_deductible(cov_deds, PERIL_SITE_DEDUCTIBLE[terms])
-    out: list[Column] = []
+    cur = _text(CURRENCY)
+    out: Named = []
     for num, c in zip(COVERAGE_NUMBERS, COVERAGES):
-        out += [F.col(f"Cov{c}Value").alias(f"{p.prefix}CV{num}VAL"), _text(CURRENCY).alias(f"{p.prefix}CV{num}VCUR")]
+        out += [(f"{p.prefix}CV{num}VAL", F.col(f"Cov{c}Value")), (f"{p.prefix}CV{num}VCUR", cur)]
     for num, c in zip(COVERAGE_NUMBERS, COVERAGES):
-        out += [F.col(f"Cov{c}limit_{terms}").alias(f"{p.prefix}CV{num}LIMIT"),
-                _text(CURRENCY).alias(f"{p.prefix}CV{num}LCUR")]
+        out += [(f"{p.prefix}CV{num}LIMIT", F.col(f"Cov{c}limit_{terms}")), (f"{p.prefix}CV{num}LCUR", cur)]
     for num, ded in zip(COVERAGE_NUMBERS, ded_cols):
-        out += [ded.alias(f"{p.prefix}CV{num}DED"), _text(CURRENCY).alias(f"{p.prefix}CV{num}DCUR")]
+        out += [(f"{p.prefix}CV{num}DED", ded), (f"{p.prefix}CV{num}DCUR", cur)]
     out += [
-        _zero().alias(f"{p.prefix}SITELIM"), _text(CURRENCY).alias(f"{p.prefix}SITELCUR"),
-        site.alias(f"{p.prefix}SITEDED"), _text(CURRENCY).alias(f"{p.prefix}SITEDCUR"),
-        _zero().alias(f"{p.prefix}COMBINEDLIM"), _text(CURRENCY).alias(f"{p.prefix}COMBINEDLCUR"),
-        _zero().alias(f"{p.prefix}COMBINEDDED"), _text(CURRENCY).alias(f"{p.prefix}COMBINEDDCUR"),
+        (f"{p.prefix}SITELIM", _zero()), (f"{p.prefix}SITELCUR", cur),
+        (f"{p.prefix}SITEDED", site), (f"{p.prefix}SITEDCUR", cur),
+        (f"{p.prefix}COMBINEDLIM", _zero()), (f"{p.prefix}COMBINEDLCUR", cur),
+        (f"{p.prefix}COMBINEDDED", _zero()), (f"{p.prefix}COMBINEDDCUR", cur),
     ]
     return out
 
 
-def location_header(p: Profile) -> list[Column]:
+def location_header(p: Profile) -> Named:
     """Identity, address, geocode and building columns shared by every location file."""
-    default_country = "VIR" if p.territory == "CB" else "USA"
     if p.territory == "CB":
-        country = F.when(norm("State") == "pr", F.lit("PRI")).otherwise(F.lit(default_country))
+        country = F.when(norm("State") == "pr", F.lit("PRI")).otherwise(F.lit("VIR"))
+    elif p.flood_kind == "other":
+        country = country_code("State", "USA")
     else:
-        country = country_code("State", default_country) if p.flood_kind == "other" else F.lit("USA")
+        country = F.lit("USA")
     return [
-        F.col("LocationID").alias("ACCNTNUM"),
-        F.col("LocationID").alias("LOCNUM"),
-        F.col("PolicyNumber").alias("LOCNAME"),
-        _text("").alias("ADDRESSNUM"),
-        F.col("Street").alias("STREETNAME"),
-        _text("").alias("DISTRICT"),
-        _text("").alias("DSTRCTCODE"),
-        F.col("City").alias("CITY"),
-        _text("").alias("CITYCODE"),
-        _text("").alias("STATE"),
-        F.col("State").alias("STATECODE"),
-        F.col("ZIPCODE").alias("POSTALCODE"),
-        F.col("County").alias("COUNTY"),
-        F.col("CountyNBR").alias("COUNTYCODE"),
-        _text("").alias("CRESTA"),
-        masked_coordinate("GeocodingLevel", "Latitude").alias("Latitude"),
-        masked_coordinate("GeocodingLevel", "Longitude").alias("Longitude"),
-        F.col("Model_SQF").alias("FLOORAREA"),
-        _text("2").alias("AREAUNIT"),
-        _text("ISO3A").alias("CNTRYSCHEME"),
-        country.alias("CNTRYCODE"),
-        F.lit(1).alias("NUMBLDGS"),
-        _text("RMS").alias("BLDGSCHEME"),
-        F.col(p.construction).alias("BLDGCLASS"),
-        _text("ATC").alias("OCCSCHEME"),
-        F.col("OccType").alias("OCCTYPE"),
-        year_built("Model_YearBuilt").alias("YEARBUILT"),
-        F.col("Model_NumberofStories").alias("NUMSTORIES"),
+        ("ACCNTNUM", F.col("LocationID")),
+        ("LOCNUM", F.col("LocationID")),
+        ("LOCNAME", F.col("PolicyNumber")),
+        ("ADDRESSNUM", _text("")),
+        ("STREETNAME", F.col("Street")),
+        ("DISTRICT", _text("")),
+        ("DSTRCTCODE", _text("")),
+        ("CITY", F.col("City")),
+        ("CITYCODE", _text("")),
+        ("STATE", _text("")),
+        ("STATECODE", F.col("State")),
+        ("POSTALCODE", F.col("ZIPCODE")),
+        ("COUNTY", F.col("County")),
+        ("COUNTYCODE", F.col("CountyNBR")),
+        ("CRESTA", _text("")),
+        ("Latitude", masked_coordinate("GeocodingLevel", "Latitude")),
+        ("Longitude", masked_coordinate("GeocodingLevel", "Longitude")),
+        ("FLOORAREA", F.col("Model_SQF")),
+        ("AREAUNIT", _text("2")),
+        ("CNTRYSCHEME", _text("ISO3A")),
+        ("CNTRYCODE", country),
+        ("NUMBLDGS", F.lit(1)),
+        ("BLDGSCHEME", _text("RMS")),
+        ("BLDGCLASS", F.col(p.construction)),
+        ("OCCSCHEME", _text("ATC")),
+        ("OCCTYPE", F.col("OccType")),
+        ("YEARBUILT", year_built("Model_YearBuilt")),
+        ("NUMSTORIES", F.col("Model_NumberofStories")),
     ]
 
 
@@ -196,23 +206,29 @@ def location_file(
     working: DataFrame,
     profile: Profile | str,
     excluded_policies: tuple[str, ...] = (),
+    overrides: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Location file of a non-flood profile, one row per extracted location."""
+    """Location file of a profile extracted per location, one row each.
+
+    ``overrides`` replaces the expression of named columns (used by other flood).
+    """
     p = PROFILES[profile] if isinstance(profile, str) else profile
     if p.flood_kind in ("commercial", "excess"):
         raise ValueError(f"{p.name} locations need elevation and the campus split; use the flood operators")
     rows = profile_rows(working, p)
-    extras = [F.col(src).alias(dst) for dst, src in p.extra_location]
+    extras: Named = [(dst, F.col(src)) for dst, src in p.extra_location]
     if p.wildfire_suppression:
-        extras.append(wildfire_suppression(excluded_policies).alias("WFSUPPRESS"))
-    tail = [
-        F.col("CRIndicator").alias("USERTXT1"),
-        F.col("ProductType").alias("USERTXT2"),
-        _text("").alias("USERID1"),
-        _text("").alias("USERID2"),
-        _text("").alias("PRIMARYBLDG"),
+        extras.append(("WFSUPPRESS", wildfire_suppression(excluded_policies)))
+    tail: Named = [
+        ("USERTXT1", F.col("CRIndicator")),
+        ("USERTXT2", F.col("ProductType")),
+        ("USERID1", _text("")),
+        ("USERID2", _text("")),
+        ("PRIMARYBLDG", _text("")),
     ]
-    return rows.select(*location_header(p), *location_terms(p), *extras, *tail)
+    named = [*location_header(p), *location_terms(p), *extras, *tail]
+    overrides = overrides or {}
+    return rows.select(*[overrides.get(n, c).alias(n) for n, c in named])
 
 
 EARTHQUAKE_ACCOUNT_COLUMNS = (

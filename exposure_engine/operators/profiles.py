@@ -97,15 +97,12 @@ class Profile:
             default = F.lit(None).cast("string") if self.lob == "hurricane" else F.lit("LOB")
             return expr.otherwise(default)
         if self.lob == "territory_unit":
-            state = F.upper(F.trim(F.col("State")))
-            bu = F.col("BusinessUnit")
             return (
-                F.when(state.isin("PR", "VI", "GU"), "Other_CB")
-                .when(bu == "Lend", "Lend")
-                .when(bu == "Prop", "Prop")
-                .otherwise("LOB")
+                F.when(in_caribbean(), F.lit("FLD Other CB"))
+                .when(norm_equals("Main_BU", "clay"), F.lit("FLD Other Clay"))
+                .otherwise(F.lit("FLD Other"))
             )
-        return F.lit("Flood")
+        return F.lit("FLD Comm" if self.flood_kind == "commercial" else "FLD Excess")
 
 
 _ROOF = (("ROOFSYS", "RoofCovering_Code"), ("ROOFGEOM", "RoofShape_Code"), ("ROOFAGE", "RoofAge_Code"))

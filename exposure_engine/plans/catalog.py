@@ -40,4 +40,17 @@ JOBS: dict[str, Job] = {
     "create_sub_portfolios": segmentation.create_sub_portfolios,
     "sub_portfolio_summary": segmentation.sub_portfolio_summary,
     "segment_by_inception": segmentation.segment_by_inception,
+    "commercial_flood_accounts": exposure.commercial_flood_accounts,
+    "excess_flood_accounts": exposure.excess_flood_accounts,
+    "attach_elevation": exposure.attach_elevation,
+    "commercial_flood_locations": exposure.commercial_flood_locations,
+    "excess_flood_locations": exposure.excess_flood_locations,
+    "split_campus_locations": exposure.split_campus_locations,
+    "fire_following_extract": exposure.fire_following_extract,
+    "wildfire_extract": exposure.wildfire_extract,
+    "other_wind_extract": exposure.other_wind_extract,
+    "hurricane_extract": exposure.hurricane_extract,
+    "caribbean_extract": exposure.caribbean_extract,
+    "other_flood_extract": exposure.other_flood_extract,
+    "extract_import_files": exposure.extract_import_files,
 }

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from exposure_engine.operators import flood
 from exposure_engine.operators.extract import (
     EARTHQUAKE_ACCOUNT_COLUMNS,
     account_file,
     location_file,
     location_summary_columns,
 )
+from exposure_engine.operators.profiles import PROFILES, resolve_profile_set
 from exposure_engine.operators.working_totals import working_totals, working_totals_excess
 from exposure_engine.sources.tables import Tables
 
@@ -36,3 +39,133 @@ def working_totals_excess_flood(spark: SparkSession, base_dir: str) -> DataFrame
     """Checkpoint 3a for excess flood: one row."""
     t = Tables(spark, base_dir)
     return working_totals_excess(t.exposure_working)
+
+
+def commercial_flood_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commercial flood accounts rolled up per association and flood terms."""
+    t = Tables(spark, base_dir)
+    return flood.commercial_accounts(t.exposure_working, t.association_lookup)
+
+
+def excess_flood_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Excess flood accounts, one per association."""
+    t = Tables(spark, base_dir)
+    return flood.excess_accounts(t.exposure_working, t.association_lookup)
+
+
+def attach_elevation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Custom and floor elevation of commercial and excess flood locations, with the match code."""
+    t = Tables(spark, base_dir)
+    return flood.flood_elevation(t.exposure_working, t.location_elevation)
+
+
+def _flood_locations(spark: SparkSession, base_dir: str, profiles: tuple[str, ...]) -> DataFrame:
+    t = Tables(spark, base_dir)
+    frames = [
+        flood.flood_locations(t.exposure_working, t.association_lookup, t.location_elevation, p)
+        .select(F.lit(p).alias("profile"), "*")
+        for p in profiles
+    ]
+    return _union(frames)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def commercial_flood_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commercial flood location rows (flood and inland-flood twins) with elevation and campus split."""
+    return _flood_locations(spark, base_dir, ("USFL_Commercial",))
+
+
+def excess_flood_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Excess flood location rows with attachment points as deductibles, elevation and campus split."""
+    return _flood_locations(spark, base_dir, ("USFL_Excess",))
+
+
+def split_campus_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commercial and excess flood locations after the campus split (primary and contents rows)."""
+    return _flood_locations(spark, base_dir, ("USFL_Commercial", "USFL_Excess")).select(
+        "profile", "ACCNTNUM", "LOCNUM", "PRIMARYBLDG", "NUMSTORIES", "WSCV4VAL", "WSCV5VAL", "WSCV6VAL",
+        "WSCV7VAL", "WSCV4LIMIT", "WSCV6LIMIT", "WSSITEDED",
+    )
+
+
+def _profile_locations(spark: SparkSession, base_dir: str, profiles: tuple[str, ...]) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return _union([
+        location_file(t.exposure_working, p).select(F.lit(p).alias("profile"), "*") for p in profiles
+    ])
+
+
+def fire_following_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """US fire-following location file: FF terms under the earthquake prefix."""
+    return _profile_locations(spark, base_dir, ("USFF",))
+
+
+def wildfire_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """US wildfire location file: FR prefix, roof and skylight columns, California suppression flag."""
+    return _profile_locations(spark, base_dir, ("USWF",))
+
+
+def other_wind_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """US tornado/hail location file under the TO prefix."""
+    return _profile_locations(spark, base_dir, ("USOW",))
+
+
+def hurricane_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """US hurricane location files: full-flood, leak, and the inland-flood twin of full."""
+    return _profile_locations(spark, base_dir, ("USHU_Full", "USHU_Leak", "USIF_Full"))
+
+
+def caribbean_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caribbean earthquake and hurricane location files (PR gives PRI, VI gives VIR)."""
+    return _profile_locations(spark, base_dir, ("CBEQ", "CBHU"))
+
+
+def other_flood_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Other-flood account file: limit from modelled flood value, attachment, deductible fallback."""
+    t = Tables(spark, base_dir)
+    accounts, _ = flood.other_flood_files(t.exposure_working, "USFL_Other")
+    return accounts
+
+
+def extract_import_files(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, period: str = "202512",
+    cycle_type: str = "Quarterly", vendor: str = "Vendor",
+) -> DataFrame:
+    """Write account and location files of all fifteen profiles; return (profile, kind, path, rows).
+
+    Files go to ``out_dir`` (a fresh folder under the checkpoint folder when not given).
+    """
+    from exposure_engine.session import scratch_path
+    from exposure_engine.sources.import_files import import_file_name, write_import_file
+
+    t = Tables(spark, base_dir)
+    out_dir = out_dir or scratch_path(spark, "import-files")
+    written = []
+    for name in resolve_profile_set(cycle_type):
+        files = _profile_files(t, name)
+        for kind, df in files.items():
+            path = f"{out_dir}/{import_file_name(period, name, kind, vendor, cycle_type)}"
+            w = write_import_file(df, path)
+            written.append((name, kind, w.path, w.rows))
+    return spark.createDataFrame(written, "profile string, kind string, path string, rows bigint")
+
+
+def _profile_files(t: Tables, name: str) -> dict[str, DataFrame]:
+    p = PROFILES[name]
+    if p.flood_kind == "commercial":
+        accounts = flood.commercial_accounts(t.exposure_working, t.association_lookup)
+    elif p.flood_kind == "excess":
+        accounts = flood.excess_accounts(t.exposure_working, t.association_lookup)
+    elif p.flood_kind == "other":
+        accounts, locations = flood.other_flood_files(t.exposure_working, name)
+        return {"Account": accounts, "Location": locations}
+    else:
+        return {"Account": account_file(t.exposure_working, name), "Location": location_file(t.exposure_working, name)}
+    locations = flood.flood_locations(t.exposure_working, t.association_lookup, t.location_elevation, name)
+    return {"Account": accounts, "Location": locations}
