@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import exposure, jobs, results, segmentation, store
+from exposure_engine.plans import exposure, jobs, quality, results, segmentation, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "current_job_status": jobs.current_job_status,
     "job_durations": jobs.job_durations,
     "batch_status_rollup": jobs.batch_status_rollup,
+    "monitor_active_batches": jobs.monitor_active_batches,
     "create_sub_portfolios": segmentation.create_sub_portfolios,
     "sub_portfolio_summary": segmentation.sub_portfolio_summary,
     "segment_by_inception": segmentation.segment_by_inception,
@@ -53,4 +54,6 @@ JOBS: dict[str, Job] = {
     "caribbean_extract": exposure.caribbean_extract,
     "other_flood_extract": exposure.other_flood_extract,
     "extract_import_files": exposure.extract_import_files,
+    "working_table_quality": quality.working_table_quality,
+    "lookup_key_conflicts": quality.lookup_key_conflicts,
 }
