@@ -132,3 +132,169 @@ def working_totals_excess(working: DataFrame) -> DataFrame:
         F.sum(F.col("FloodAttachmentPoint_CovA") + F.col("FloodAttachmentPoint_CovC")).cast(TOTAL)
         .alias("LocationDeductible"),
     ).select(F.lit("USFL_Excess").alias("ExposureGroup"), "*")
+
+
+# The ten measures every control-total checkpoint is reduced to; non-flood
+# groups leave the three flood-only ones NULL.
+CONTROL_MEASURES = (
+    "PolicyCount", "PolicyPremium", "PolicyLimit", "AttachmentPoint", "PolicyDeductible", "PolicySublimit",
+    "LocationCountDistinct", "TotalReplacementValue", "LocationLimit", "LocationDeductible",
+)
+NON_FLOOD_MEASURES = (
+    "PolicyCount", "PolicyPremium", "PolicyLimit", "LocationCountDistinct", "TotalReplacementValue",
+    "LocationLimit", "LocationDeductible",
+)
+
+
+def _combine_rows(parts: list[DataFrame]) -> DataFrame:
+    """Merge one-row aggregates with disjoint columns into one row, without a join."""
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p, allowMissingColumns=True)
+    return merged.agg(*[F.max(c).alias(c) for c in merged.columns])
+
+
+def working_totals_commercial(working: DataFrame, associations: DataFrame) -> DataFrame:
+    """3a for commercial flood, one row.
+
+    Policy terms are taken once per association and flood-term group (the
+    blanket limit, aggregate limit, per-occurrence deductible and sublimit of
+    the group) and summed; location terms are summed over the rows as the
+    location file writes them; the policy count is distinct associations.
+    """
+    fb = working.filter(trimmed_in("ProductType", ("FB",)))
+    lookup = bounded_broadcast(associations.select("AssociationName", "AssociationAcctNum"))
+    limit_type = F.col("BLANKET_LIMIT_TYPE")
+    separate = F.col("SEPERATE_BLANKET_BUILDING_AND_CONTENT")
+    per_occ = F.coalesce(limit_type == "Policy Level Per Occurrence", F.lit(False))
+    annual = F.coalesce(limit_type == "Annual Aggregate", F.lit(False))
+    sep_y = F.coalesce(separate == "Y", F.lit(False))
+    sep_n = F.coalesce(separate == "N", F.lit(False))
+    zero = F.lit(0).cast("decimal(18,2)")
+    groups = fb.join(lookup, "AssociationName").groupBy(
+        "Product_Group_ROE", "AssociationAcctNum", "BLANKET_LIMIT_TYPE", "SEPERATE_BLANKET_BUILDING_AND_CONTENT",
+        "BLANKET_DED_TYPE", "FloodDeductible", "SUBLIMIT_TYPE",
+    ).agg(
+        F.max("Blanket_Building_Limit").alias("mb"), F.max("Blanket_Content_Limit").alias("mc"),
+        F.max("Blanket_Combined_Limit").alias("mcomb"), F.sum("PolicyLimit").alias("sl"),
+        F.max("Sublimit").alias("ms"),
+    )
+    limit1 = (
+        F.when(per_occ & sep_y, F.col("mb") + F.col("mc"))
+        .when(per_occ & sep_n, F.col("mcomb"))
+        .when(limit_type.isNull() | (limit_type == ""), F.col("sl"))
+        .otherwise(zero)
+    )
+    aggregate_limit = F.when(annual & sep_y, F.col("mb") + F.col("mc")).when(annual & sep_n, F.col("mcomb")) \
+        .otherwise(zero)
+    ded = F.when(
+        F.coalesce((F.col("BLANKET_DED_TYPE") == "Per Occurrence") & (F.col("FloodDeductible") > 0), F.lit(False)),
+        F.col("FloodDeductible"),
+    ).otherwise(zero)
+    sublimit = F.when(F.coalesce(F.col("SUBLIMIT_TYPE") == "Policy Level Per Occurrence", F.lit(False)),
+                      F.col("ms")).otherwise(zero)
+    policy = groups.agg(
+        F.sum(ded).cast(TOTAL).alias("PolicyDeductible"),
+        F.sum(limit1 + aggregate_limit).cast(TOTAL).alias("PolicyLimit"),
+        F.sum(sublimit).cast(TOTAL).alias("PolicySublimit"),
+    )
+    per_building = "Per Building Per Occurrence"
+    pb_sep = F.coalesce((limit_type == per_building) & (separate == "Y"), F.lit(False))
+    pb_comb = F.coalesce((limit_type == per_building) & (separate == "N"), F.lit(False))
+    ded_type = F.col("BLANKET_DED_TYPE")
+    forced = F.coalesce(ded_type == per_building, F.lit(False))
+    ded_sum = coverage_sum([F.col(f"FloodDed_Cov{c}") for c in COVERAGES])
+    site = forced | F.coalesce(ded_sum == 0, F.lit(False))
+    loc_limit = coverage_sum([
+        F.when(pb_sep, F.col("Blanket_Building_Limit")).otherwise(F.col("CovAlimit_Flood")),
+        F.col("CovBlimit_Flood"),
+        F.when(pb_sep, F.col("Blanket_Content_Limit")).otherwise(F.col("CovClimit_Flood")),
+        F.col("CovDlimit_Flood"),
+        F.when(pb_comb, F.col("Blanket_Combined_Limit"))
+        .when(F.coalesce(F.col("SUBLIMIT_TYPE") == per_building, F.lit(False)), F.col("Sublimit")).otherwise(zero),
+    ])
+    loc_ded = coverage_sum(
+        [F.when(site, zero).otherwise(F.col(f"FloodDed_Cov{c}")) for c in COVERAGES]
+        + [F.when(site, F.col("FloodDeductible")).otherwise(zero)]
+    )
+    locations = fb.agg(
+        F.count_distinct("AssociationName").alias("PolicyCount"),
+        F.sum("PolicyPremium").cast(TOTAL).alias("PolicyPremium"),
+        F.sum("Gross_Exposed_Limit").cast(TOTAL).alias("GrossExposedLimit"),
+        F.count(F.lit(1)).alias("LocationCountDistinct"),
+        F.sum(coverage_sum([F.col(f"Cov{c}Value") for c in COVERAGES])).cast(TOTAL).alias("TotalReplacementValue"),
+        F.sum(loc_limit).cast(TOTAL).alias("LocationLimit"),
+        F.sum(loc_ded).cast(TOTAL).alias("LocationDeductible"),
+    )
+    merged = _combine_rows([policy, locations])
+    return merged.select(
+        F.lit("USFL_Commercial").alias("ExposureGroup"), "PolicyCount", "PolicyPremium", "GrossExposedLimit",
+        F.lit(0).cast(TOTAL).alias("AttachmentPoint"), "PolicyDeductible", "PolicyLimit", "PolicySublimit",
+        "LocationCountDistinct", "TotalReplacementValue", "LocationLimit", "LocationDeductible",
+    )
+
+
+def working_totals_other(working: DataFrame) -> DataFrame:
+    """3a for other flood per reporting product group; lender rows of PR, VI, GU become ``Other_CB``."""
+    rows = working.filter(is_yes("OTHER_FLOOD_IND"))
+    lender_cb = norm_equals("QEM_Product_Group", "lender placed") & F.coalesce(
+        norm("State").isin("pr", "vi", "gu"), F.lit(False)
+    )
+    group = F.concat(F.lit("USFL_Other_"), F.when(lender_cb, F.lit("Other_CB")).otherwise(F.col("QEM_Product_Group")))
+    flood_limits = coverage_sum([F.col(f"Cov{c}limit_Flood") for c in COVERAGES])
+    flood_deds = coverage_sum([F.col(f"FloodDed_Cov{c}") for c in COVERAGES])
+    return rows.groupBy(group.alias("ExposureGroup")).agg(
+        F.count(F.lit(1)).alias("PolicyCount"),
+        F.sum("PolicyPremium").cast(TOTAL).alias("PolicyPremium"),
+        F.sum("Gross_Exposed_Limit").cast(TOTAL).alias("GrossExposedLimit"),
+        F.sum("FloodAttachmentPoint_CovA").cast(TOTAL).alias("AttachmentPoint"),
+        F.sum(F.coalesce(F.col("FloodDeductible"), F.col("FloodDed_CovA"))).cast(TOTAL).alias("PolicyDeductible"),
+        F.sum("MODELED_TIV_FLOOD").cast(TOTAL).alias("PolicyLimit"),
+        F.lit(0).cast(TOTAL).alias("PolicySublimit"),
+        F.count(F.lit(1)).alias("LocationCountDistinct"),
+        F.sum(coverage_sum([F.col(f"Cov{c}Value") for c in COVERAGES] + [F.col("FloodAttachmentPoint_CovA")]))
+        .cast(TOTAL).alias("TotalReplacementValue"),
+        F.sum(flood_limits).cast(TOTAL).alias("LocationLimit"),
+        F.sum(flood_deds).cast(TOTAL).alias("LocationDeductible"),
+    )
+
+
+def working_totals_excess_checkpoint(working: DataFrame) -> DataFrame:
+    """3a for excess flood in the ten-measure form used by reconciliation."""
+    rows = working.filter(trimmed_in("ProductType", ("EF", "EG")))
+    return rows.agg(
+        F.count_distinct("AssociationName").alias("PolicyCount"),
+        F.sum("PolicyPremium").cast(TOTAL).alias("PolicyPremium"),
+        F.sum("PolicyLimit").cast(TOTAL).alias("PolicyLimit"),
+        F.lit(0).cast(TOTAL).alias("AttachmentPoint"),
+        F.lit(0).cast(TOTAL).alias("PolicyDeductible"),
+        F.lit(0).cast(TOTAL).alias("PolicySublimit"),
+        F.count(F.lit(1)).alias("LocationCountDistinct"),
+        F.sum(coverage_sum([F.col(f"Cov{c}Value") for c in COVERAGES])).cast(TOTAL).alias("TotalReplacementValue"),
+        F.sum(coverage_sum([F.col(f"Cov{c}limit_Flood") for c in COVERAGES])).cast(TOTAL).alias("LocationLimit"),
+        F.sum(F.col("FloodAttachmentPoint_CovA") + F.col("FloodAttachmentPoint_CovC")).cast(TOTAL)
+        .alias("LocationDeductible"),
+    ).select(F.lit("USFL_Excess").alias("ExposureGroup"), "*")
+
+
+def working_checkpoint(working: DataFrame, product_groups: DataFrame, associations: DataFrame) -> DataFrame:
+    """All 3a totals in the ten-measure form, one row per exposure group.
+
+    Non-flood groups use the row count for both counts, as their files hold
+    one account per location.
+    """
+    non_flood = working_totals(working, product_groups).select(
+        "ExposureGroup",
+        F.col("LocationCount").alias("PolicyCount"), "PolicyPremium", "PolicyLimit",
+        F.col("LocationCount").alias("LocationCountDistinct"),
+        "TotalReplacementValue", "LocationLimit", "LocationDeductible",
+    )
+    flood = [
+        working_totals_commercial(working, associations).drop("GrossExposedLimit"),
+        working_totals_excess_checkpoint(working),
+        working_totals_other(working).drop("GrossExposedLimit"),
+    ]
+    out = non_flood
+    for f in flood:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.select("ExposureGroup", *CONTROL_MEASURES)

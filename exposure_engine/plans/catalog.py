@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import exposure, jobs, quality, results, segmentation, store
+from exposure_engine.plans import checkpoints, exposure, jobs, quality, results, segmentation, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,4 +56,8 @@ JOBS: dict[str, Job] = {
     "extract_import_files": exposure.extract_import_files,
     "working_table_quality": quality.working_table_quality,
     "lookup_key_conflicts": quality.lookup_key_conflicts,
+    "working_totals_commercial_flood": checkpoints.working_totals_commercial_flood,
+    "working_totals_other_flood": checkpoints.working_totals_other_flood,
+    "file_control_totals": checkpoints.file_control_totals,
+    "reconcile_working_vs_files": checkpoints.reconcile_working_vs_files,
 }
