@@ -57,16 +57,26 @@ def current_databases(portfolio: DataFrame, db_filter: Column) -> DataFrame:
     )
 
 
-def memberships(portfolio: DataFrame, portacct: DataFrame, db_filter: Column) -> DataFrame:
-    """Membership rows with their portfolio name: (db_name, PORTINFOID, PORTNAME, PORTACCTID, ACCGRPID)."""
-    ports = bounded_broadcast(portfolio.filter(db_filter).select("db_name", "PORTINFOID", "PORTNAME"))
+def memberships(
+    portfolio: DataFrame, portacct: DataFrame, db_filter: Column, label: Column | None = None
+) -> DataFrame:
+    """Membership rows with their portfolio name: (db_name, PORTINFOID, PORTNAME, PORTACCTID, ACCGRPID).
+
+    ``label`` replaces the portfolio name (to fold several portfolios into one report line).
+    """
+    name = label if label is not None else F.col("PORTNAME")
+    ports = bounded_broadcast(
+        portfolio.filter(db_filter).select("db_name", "PORTINFOID", name.alias("PORTNAME"))
+    )
     return portacct.filter(db_filter).join(ports, ["db_name", "PORTINFOID"])
 
 
-def membership_counts(portfolio: DataFrame, portacct: DataFrame, db_filter: Column) -> DataFrame:
+def membership_counts(
+    portfolio: DataFrame, portacct: DataFrame, db_filter: Column, label: Column | None = None
+) -> DataFrame:
     """(db_name, PORTNAME, ACCGRPID, mult): how many membership rows list the account."""
     return (
-        memberships(portfolio, portacct, db_filter)
+        memberships(portfolio, portacct, db_filter, label)
         .groupBy("db_name", "PORTNAME", "ACCGRPID")
         .agg(F.count(F.lit(1)).alias("mult"))
     )
@@ -82,11 +92,18 @@ def location_measures(location: DataFrame) -> DataFrame:
             F.array("EQSITEDEDAMT", "HUSITEDEDAMT", "TOSITEDEDAMT", "FRSITEDEDAMT"),
             F.transform("coverages", lambda c: c["DEDUCTAMT"]),
         )).alias("Deductible"),
+        sum_present(F.transform("coverages", lambda c: c["DEDUCTAMT"])).alias("CoverageDeductible"),
+        "HUSITEDEDAMT",
     )
 
 
-def policy_totals(portfolio: DataFrame, portacct: DataFrame, policy: DataFrame, db_filter: Column) -> DataFrame:
-    """3d policy totals per (db_name, PORTNAME) with at least one joined policy."""
+def policy_totals(
+    portfolio: DataFrame, portacct: DataFrame, policy: DataFrame, db_filter: Column, label: Column | None = None
+) -> DataFrame:
+    """3d policy totals per (db_name, PORTNAME) with at least one joined policy.
+
+    ``Accounts`` (distinct accounts with a policy) is kept for the flood form.
+    """
     per_account = (
         policy.filter(db_filter)
         .groupBy("db_name", "ACCGRPID")
@@ -98,10 +115,11 @@ def policy_totals(portfolio: DataFrame, portacct: DataFrame, policy: DataFrame,
             F.sum("BLANDEDAMT").alias("ded"),
         )
     )
-    joined = membership_counts(portfolio, portacct, db_filter).join(per_account, ["db_name", "ACCGRPID"])
+    joined = membership_counts(portfolio, portacct, db_filter, label).join(per_account, ["db_name", "ACCGRPID"])
     m = F.col("mult")
     return joined.groupBy("db_name", "PORTNAME").agg(
         F.sum(m * F.col("n")).cast("bigint").alias("PolicyCount"),
+        F.count(F.lit(1)).alias("Accounts"),
         F.sum(times(F.col("lim"), m)).cast(TOTAL).alias("PolicyLimit"),
         F.sum(times(F.col("pre"), m)).cast(TOTAL).alias("PolicyPremium"),
         F.sum(times(F.col("att"), m)).cast(TOTAL).alias("Attachment"),
@@ -119,17 +137,22 @@ def _location_per_account(location: DataFrame, db_filter: Column, by: tuple[str,
             F.sum("CovValue").alias("val"),
             F.sum("CovLimit").alias("lim"),
             F.sum("Deductible").alias("ded"),
+            F.sum("CoverageDeductible").alias("cov_ded"),
+            F.sum("HUSITEDEDAMT").alias("wind_ded"),
         )
     )
 
 
-def location_totals(portfolio: DataFrame, portacct: DataFrame, location: DataFrame, db_filter: Column) -> DataFrame:
+def location_totals(
+    portfolio: DataFrame, portacct: DataFrame, location: DataFrame, db_filter: Column, label: Column | None = None
+) -> DataFrame:
     """3d location totals per (db_name, PORTNAME) with a joined location.
 
     ``DistinctLocations`` counts each location once per portfolio; the other
-    measures count it once per membership row.
+    measures count it once per membership row. ``CoverageDeductible`` (coverage
+    deductibles only) and ``WindSiteDeductible`` feed the flood form.
     """
-    joined = membership_counts(portfolio, portacct, db_filter).join(
+    joined = membership_counts(portfolio, portacct, db_filter, label).join(
         _location_per_account(location, db_filter), ["db_name", "ACCGRPID"]
     )
     m = F.col("mult")
@@ -138,6 +161,9 @@ def location_totals(portfolio: DataFrame, portacct: DataFrame, location: DataFra
         F.sum(m * F.col("n_rows")).cast("bigint").alias("LocationRows"),
         F.sum(times(F.col("val"), m)).cast(TOTAL).alias("TotalValue"),
         F.sum(times(F.col("lim"), m)).cast(TOTAL).alias("TotalLimit"),
+        F.sum(times(F.col("ded"), m)).cast(TOTAL).alias("Deductible"),
+        F.sum(times(F.col("cov_ded"), m)).cast(TOTAL).alias("CoverageDeductible"),
+        F.sum(times(F.col("wind_ded"), m)).cast(TOTAL).alias("WindSiteDeductible"),
     )
 
 
@@ -222,3 +248,95 @@ def distribution_check(
         upper.alias("Upper"),
         share.between(lower, upper).alias("Passed"),
     )
+
+
+FLOOD_MARKER = "USFL"
+FOLDED_CLIENT_PORTFOLIO = "USFL_Other_Clayton"
+
+
+def flood_label() -> Column:
+    """Flood databases report every portfolio whose name mentions Clay as one line."""
+    return F.when(F.col("PORTNAME").ilike("%clay%"), F.lit(FOLDED_CLIENT_PORTFOLIO)).otherwise(F.col("PORTNAME"))
+
+
+def _merge(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Outer-merge frames keyed alike with disjoint measures: union, then one aggregate per key."""
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p, allowMissingColumns=True)
+    return merged.groupBy(*keys).agg(*[F.max(c).alias(c) for c in merged.columns if c not in keys])
+
+
+STORE_MEASURES = (
+    "PolicyCount", "PolicyPremium", "PolicyLimit", "AttachmentPoint", "PolicyDeductible", "PolicySublimit",
+    "LocationCountDistinct", "LocationCountCampus", "TotalReplacementValue", "LocationLimit", "LocationDeductible",
+)
+
+
+def store_checkpoint(
+    portfolio: DataFrame, portacct: DataFrame, policy: DataFrame, location: DataFrame, db_filter: Column
+) -> DataFrame:
+    """3d merged: one row per (db_name, PORTNAME) with eleven measures.
+
+    Non-flood databases count joined policy rows and add site and coverage
+    deductibles. Flood databases fold Clay portfolios into one line, count
+    distinct accounts, and take coverage deductibles only, except commercial
+    portfolios, which add the wind site deductible. Measures a side lacks are 0.
+    """
+    flood_db = F.col("db_name").contains(FLOOD_MARKER)
+    parts = []
+    for is_flood in (False, True):
+        dbf = db_filter & (flood_db if is_flood else ~flood_db)
+        label = flood_label() if is_flood else None
+        pol = policy_totals(portfolio, portacct, policy, dbf, label)
+        loc = location_totals(portfolio, portacct, location, dbf, label)
+        commercial = F.col("PORTNAME").ilike("%commercial%")
+        pol = pol.select(
+            "db_name", "PORTNAME",
+            (F.col("Accounts") if is_flood else F.col("PolicyCount")).alias("PolicyCount"),
+            "PolicyPremium", "PolicyLimit", F.col("Attachment").alias("AttachmentPoint"), "PolicyDeductible",
+        )
+        loc_ded = (
+            F.when(commercial, F.coalesce(F.col("CoverageDeductible"), F.lit(0)) + F.coalesce(F.col("WindSiteDeductible"), F.lit(0)))
+            .otherwise(F.col("CoverageDeductible"))
+            if is_flood else F.col("Deductible")
+        )
+        loc = loc.select(
+            "db_name", "PORTNAME", F.col("DistinctLocations").alias("LocationCountDistinct"),
+            F.col("LocationRows").alias("LocationCountCampus"), F.col("TotalValue").alias("TotalReplacementValue"),
+            F.col("TotalLimit").alias("LocationLimit"), loc_ded.cast(TOTAL).alias("LocationDeductible"),
+        )
+        parts.append(_merge([pol, loc], ["db_name", "PORTNAME"]))
+    merged = parts[0].unionByName(parts[1])
+    zero = F.lit(0)
+    return merged.select(
+        "db_name", "PORTNAME",
+        *[F.coalesce(F.col(c), zero).cast("bigint" if c.startswith(("PolicyCount", "LocationCount")) else TOTAL)
+          .alias(c) if c in merged.columns else F.lit(None).cast(TOTAL).alias(c) for c in STORE_MEASURES],
+    )
+
+
+def commercial_terms(
+    portfolio: DataFrame, portacct: DataFrame, policy: DataFrame, location: DataFrame, db_filter: Column
+) -> DataFrame:
+    """3d commercial flood terms per commercial portfolio of the flood databases.
+
+    Blanket limit, coverage deductibles plus the wind site deductible. The
+    policy-coverage limits and policy conditions (sublimits) are not part of
+    the store extract, so ``PolicyCoverageLimit`` and ``PolicySublimit`` are NULL.
+    """
+    dbf = db_filter & F.col("db_name").contains(FLOOD_MARKER)
+    commercial = portfolio.filter(F.col("PORTNAME").ilike("%commercial%"))
+    pol = policy_totals(commercial, portacct, policy, dbf)
+    loc = location_totals(commercial, portacct, location, dbf)
+    merged = _merge([
+        pol.select("db_name", "PORTNAME", F.col("PolicyLimit").alias("BlanketLimit")),
+        loc.select("db_name", "PORTNAME", "CoverageDeductible", "WindSiteDeductible"),
+    ], ["db_name", "PORTNAME"])
+    return merged.select(
+        "db_name", "PORTNAME", "BlanketLimit",
+        F.lit(None).cast(TOTAL).alias("PolicyCoverageLimit"),
+        F.lit(None).cast(TOTAL).alias("PolicySublimit"),
+        (F.coalesce(F.col("CoverageDeductible"), F.lit(0)) + F.coalesce(F.col("WindSiteDeductible"), F.lit(0)))
+        .cast(TOTAL).alias("LocationDeductible"),
+    )

@@ -60,4 +60,8 @@ JOBS: dict[str, Job] = {
     "working_totals_other_flood": checkpoints.working_totals_other_flood,
     "file_control_totals": checkpoints.file_control_totals,
     "reconcile_working_vs_files": checkpoints.reconcile_working_vs_files,
+    "reconcile_files_vs_store": checkpoints.reconcile_files_vs_store,
+    "control_totals_checkpoint": checkpoints.control_totals_checkpoint,
+    "store_control_totals": store.store_control_totals,
+    "store_commercial_terms": store.store_commercial_terms,
 }

@@ -76,3 +76,96 @@ def reconcile_working_vs_files(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     left = wt.working_checkpoint(t.exposure_working, t.product_group_lookup, t.association_lookup)
     return reconcile_checkpoints(left, file_checkpoint(t))
+
+
+# Profiles whose file groups are named "<profile>_<label>", longest first so
+# that "USFL_Other" wins over a shorter prefix.
+GROUP_PROFILES = tuple(sorted(
+    FILE_TOTAL_PROFILES + ("USFL_Commercial", "USFL_Excess", "USFL_Other"), key=len, reverse=True
+))
+
+
+def group_profile(group: F.Column) -> F.Column:
+    expr = None
+    for p in GROUP_PROFILES:
+        cond = (group == p) | group.startswith(f"{p}_")
+        expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
+    return expr
+
+
+def files_by_portfolio(files: DataFrame, name_map: DataFrame | None = None) -> DataFrame:
+    """3b rolled up to the store's portfolio names.
+
+    With a name map (ExposureGroup, Portname) groups are renamed and unmapped
+    ones pass through; without one each group rolls up to its profile, which
+    is the name of the profile's base portfolio in the store.
+    """
+    if name_map is not None:
+        mapped = files.join(F.broadcast(name_map.select("ExposureGroup", "Portname")), "ExposureGroup", "left")
+        name = F.coalesce(F.col("Portname"), F.col("ExposureGroup"))
+    else:
+        mapped = files
+        name = group_profile(F.col("ExposureGroup"))
+    return mapped.groupBy(name.alias("PORTNAME")).agg(*[F.sum(c).alias(c) for c in wt.CONTROL_MEASURES])
+
+
+def reconcile_files_vs_store(
+    spark: SparkSession, base_dir: str, name_map: DataFrame | None = None, period: str = "202512",
+    cycle_type: str = "Quarterly",
+) -> DataFrame:
+    """3d minus 3b per portfolio name: ten measures for flood portfolios, seven otherwise."""
+    from exposure_engine.operators import store
+
+    t = Tables(spark, base_dir)
+    files = files_by_portfolio(file_checkpoint(t), name_map)
+    stores = store.store_checkpoint(
+        t.edm_portfolio, t.edm_portacct, t.edm_policy, t.edm_location, store.store_filter(period, cycle_type)
+    )
+    if name_map is None:
+        base = t.edm_portfolio.filter(F.col("PORTINFOID") == 1).select("db_name", "PORTNAME")
+        stores = stores.join(base, ["db_name", "PORTNAME"], "left_semi")
+    store_side = stores.groupBy("PORTNAME").agg(*[F.sum(c).alias(c) for c in wt.CONTROL_MEASURES])
+    return reconcile_checkpoints(
+        files.withColumnRenamed("PORTNAME", "ExposureGroup"), store_side.withColumnRenamed("PORTNAME", "ExposureGroup")
+    ).withColumnRenamed("ExposureGroup", "PORTNAME")
+
+
+def control_totals_checkpoint(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, period: str = "202512",
+    cycle_type: str = "Quarterly",
+) -> DataFrame:
+    """Checkpoints 3b, 3d and 3e compared, geocode thresholds tested, reports written.
+
+    Writes the long and wide reports of 3b-vs-3d and 3d-vs-3e and the geocode
+    distribution test under ``out_dir`` (a fresh folder under the checkpoint
+    folder when not given) and returns one verdict row per report and segment.
+    """
+    from exposure_engine.operators import store
+    from exposure_engine.plans import store as store_jobs
+    from exposure_engine.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "control-totals")
+    files_vs_store = reconcile_files_vs_store(spark, base_dir, period=period, cycle_type=cycle_type)
+    store_vs_geo = store_jobs.reconcile_store_vs_geocode(spark, base_dir, period, cycle_type)
+    distribution = store_jobs.geocode_distribution_check(spark, base_dir, period, cycle_type)
+    files_vs_store.write.mode("overwrite").parquet(f"{out_dir}/files_vs_store")
+    store_vs_geo.write.mode("overwrite").parquet(f"{out_dir}/store_vs_geocode")
+    distribution.write.mode("overwrite").parquet(f"{out_dir}/geocode_distribution")
+    written_fs = spark.read.parquet(f"{out_dir}/files_vs_store")
+    written_sg = spark.read.parquet(f"{out_dir}/store_vs_geocode")
+    written_gd = spark.read.parquet(f"{out_dir}/geocode_distribution")
+    fs_wide = rec.wide_report(written_fs.withColumn("db_name", F.col("PORTNAME")), ["db_name", "PORTNAME"],
+                              list(wt.CONTROL_MEASURES))
+    sg_wide = rec.wide_report(written_sg, ["db_name", "PORTNAME"], store_jobs.STORE_VS_GEOCODE_MEASURES)
+    verdicts = [
+        rec.summary(fs_wide, store.FLOOD_MARKER).select(F.lit("files_vs_store").alias("report"), "*"),
+        rec.summary(sg_wide, store.FLOOD_MARKER).select(F.lit("store_vs_geocode").alias("report"), "*"),
+        written_gd.agg(
+            F.count_if("Passed").alias("matched"), F.count_if(~F.col("Passed")).alias("unmatched")
+        ).select(F.lit("geocode_distribution").alias("report"), F.lit("all").alias("segment"), "matched",
+                 "unmatched", (F.col("unmatched") == 0).alias("passed")),
+    ]
+    out = verdicts[0]
+    for v in verdicts[1:]:
+        out = out.unionByName(v)
+    return out

@@ -114,3 +114,19 @@ def store_children_checks(spark: SparkSession, base_dir: str, period: str = P, c
     t = Tables(spark, base_dir)
     dbs = select_current_stores(spark, base_dir, period, cycle_type)
     return children_checks(dbs, t.edm_portfolio, t.edm_portacct, t.edm_location)
+
+
+def store_control_totals(spark: SparkSession, base_dir: str, period: str = P, cycle_type: str = C) -> DataFrame:
+    """3d merged per portfolio: eleven measures, flood databases folded and overridden."""
+    t = Tables(spark, base_dir)
+    return store.store_checkpoint(
+        t.edm_portfolio, t.edm_portacct, t.edm_policy, t.edm_location, store.store_filter(period, cycle_type)
+    )
+
+
+def store_commercial_terms(spark: SparkSession, base_dir: str, period: str = P, cycle_type: str = C) -> DataFrame:
+    """3d commercial flood terms: blanket limit and coverage plus wind site deductible."""
+    t = Tables(spark, base_dir)
+    return store.commercial_terms(
+        t.edm_portfolio, t.edm_portacct, t.edm_policy, t.edm_location, store.store_filter(period, cycle_type)
+    )
