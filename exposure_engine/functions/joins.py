@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,22 @@ from pyspark.sql import functions as F
 # join falls back to a shuffle join (and AQE may still broadcast it at run time).
 MAX_BROADCAST_ROWS = 1_000_000
 
+_checked: dict[tuple[str, int, int], bool] = {}
+_lock = threading.Lock()
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint only when ``df`` is proven to hold at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small, dimension) side.
-    A larger side is returned unhinted and joins by shuffle.
+    The check reads at most ``max_rows + 1`` rows of the (small, dimension)
+    side, once per distinct plan and application; a larger side is returned
+    unhinted and joins by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    with _lock:
+        small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        with _lock:
+            _checked[key] = small
+    return F.broadcast(df) if small else df

@@ -61,57 +61,64 @@ def account_file(
     p = PROFILES[profile] if isinstance(profile, str) else profile
     if p.is_flood and p.flood_kind != "other":
         raise ValueError(f"{p.name} accounts are rolled up by association; use the flood operators")
-    rows = profile_rows(working, p)
-    clay = F.col("BusinessUnit") == F.lit("Clay")
-    cols = {
-        "ACCNTNUM": F.col("LocationID"),
-        "ACCNTNAME": F.col("Product_Group_ROE"),
-        "ACCGRPNAME": F.col("Product_Group_ROE"),
-        "UWRITRNAME": _text(""),
-        "PRODID": _text(""),
-        "BRANCHNAME": F.col("PolicyNumber"),
-        "PRODNAME": _text(""),
-        "CEDANTID": _text(cedant),
-        "CEDANTNAME": _text(cedant),
-        "POLICYNUM": F.col("LocationID"),
-        "LOBNAME": p.lob_name(),
-        "INCEPTDATE": F.col("EffectiveDate"),
-        "EXPIREDATE": F.col("ExpirationDate"),
-        "UNDCOVAMT": _zero(),
-        "PARTOF": F.col("PolicyLimit"),
-        "POLICYTYPE": F.lit(p.policy_type),
-        "POLICYSTRUCTURE": F.lit(1),
-        "MINDEDAMT": _zero(),
-        "MAXDEDAMT": _zero(),
-        "BLANDEDAMT": _zero(),
-        "BLANLIMAMT": F.col("PolicyLimit"),
-        "BLANPREAMT": F.col("PolicyPremium"),
-        "COMBINEDLIM": _zero(),
-        "COMBINEDDED": _zero(),
-        "COMBINEDPREM": _zero(),
-        "COVBASE": F.lit(0),
-        "LIMITGU": F.lit(0),
-        "USERDEF1": F.col(p.bucket),
-        "USERDEF2": F.col("FHCFIndicator"),
-        "USERDEF3": F.col("QS_Indicator"),
-        "USERDEF4": F.col("ProductType"),
-        "USERTXT1": F.col("QEM_Product_Group"),
-        "USERTXT2": F.col("BusinessUnit"),
-        "POLICYUSERTXT1": F.when(clay, F.col("ClientName")).otherwise(F.col("AccountNumber")),
-        "POLICYUSERTXT2": F.col("GroupedLOB"),
-        "POLICYUSERTXT3": F.col("NetLegalEntity"),
-        "POLICYUSERTXT4": F.col("LegalEntity"),
+    names = tuple(n for n in ACCOUNT_COLUMNS if n not in p.drop_account_columns)
+    cols = account_columns(p, cedant, overrides, tuple(n for n in names if not n.endswith("CUR")))
+    out = [(_text(CURRENCY) if n.endswith("CUR") else cols[n]).alias(n) for n in names]
+    return profile_rows(working, p).select(*out)
+
+
+def account_columns(
+    p: Profile, cedant: str = "CEDANT", overrides: dict[str, Column] | None = None,
+    names: tuple[str, ...] | None = None,
+) -> dict[str, Column]:
+    """Expressions of the account-file columns of a profile (currency columns excluded).
+
+    ``names`` limits which expressions are built; plans that only total a few
+    columns then stay small.
+    """
+    rules = {
+        "ACCNTNUM": lambda: F.col("LocationID"),
+        "ACCNTNAME": lambda: F.col("Product_Group_ROE"),
+        "ACCGRPNAME": lambda: F.col("Product_Group_ROE"),
+        "UWRITRNAME": lambda: _text(""),
+        "PRODID": lambda: _text(""),
+        "BRANCHNAME": lambda: F.col("PolicyNumber"),
+        "PRODNAME": lambda: _text(""),
+        "CEDANTID": lambda: _text(cedant),
+        "CEDANTNAME": lambda: _text(cedant),
+        "POLICYNUM": lambda: F.col("LocationID"),
+        "LOBNAME": p.lob_name,
+        "INCEPTDATE": lambda: F.col("EffectiveDate"),
+        "EXPIREDATE": lambda: F.col("ExpirationDate"),
+        "UNDCOVAMT": _zero,
+        "PARTOF": lambda: F.col("PolicyLimit"),
+        "POLICYTYPE": lambda: F.lit(p.policy_type),
+        "POLICYSTRUCTURE": lambda: F.lit(1),
+        "MINDEDAMT": _zero,
+        "MAXDEDAMT": _zero,
+        "BLANDEDAMT": _zero,
+        "BLANLIMAMT": lambda: F.col("PolicyLimit"),
+        "BLANPREAMT": lambda: F.col("PolicyPremium"),
+        "COMBINEDLIM": _zero,
+        "COMBINEDDED": _zero,
+        "COMBINEDPREM": _zero,
+        "COVBASE": lambda: F.lit(0),
+        "LIMITGU": lambda: F.lit(0),
+        "USERDEF1": lambda: F.col(p.bucket),
+        "USERDEF2": lambda: F.col("FHCFIndicator"),
+        "USERDEF3": lambda: F.col("QS_Indicator"),
+        "USERDEF4": lambda: F.col("ProductType"),
+        "USERTXT1": lambda: F.col("QEM_Product_Group"),
+        "USERTXT2": lambda: F.col("BusinessUnit"),
+        "POLICYUSERTXT1": lambda: F.when(F.col("BusinessUnit") == F.lit("Clay"), F.col("ClientName"))
+        .otherwise(F.col("AccountNumber")),
+        "POLICYUSERTXT2": lambda: F.col("GroupedLOB"),
+        "POLICYUSERTXT3": lambda: F.col("NetLegalEntity"),
+        "POLICYUSERTXT4": lambda: F.col("LegalEntity"),
     }
-    cols.update(overrides or {})
-    out = []
-    for name in ACCOUNT_COLUMNS:
-        if name in p.drop_account_columns:
-            continue
-        if name.endswith("CUR"):
-            out.append(_text(CURRENCY).alias(name))
-        else:
-            out.append(cols[name].alias(name))
-    return rows.select(*out)
+    overrides = overrides or {}
+    wanted = names if names is not None else tuple(rules)
+    return {n: overrides[n] if n in overrides else rules[n]() for n in wanted}
 
 
 def wildfire_suppression(

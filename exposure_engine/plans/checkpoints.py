@@ -9,7 +9,6 @@ from exposure_engine.operators import file_totals as ft
 from exposure_engine.operators import flood
 from exposure_engine.operators import reconcile as rec
 from exposure_engine.operators import working_totals as wt
-from exposure_engine.operators.extract import account_file, location_file
 from exposure_engine.sources.tables import Tables
 
 # Profiles with a 3b section: the non-flood files totalled per exposure group.
@@ -36,10 +35,7 @@ def working_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_checkpoint(t: Tables) -> DataFrame:
     """All 3b totals in the ten-measure form, computed from the files' plans."""
     w = t.exposure_working
-    parts = [
-        ft.file_totals(p, account_file(w, p), location_file(w, p), t.product_group_lookup)
-        for p in FILE_TOTAL_PROFILES
-    ]
+    parts = [ft.stacked_file_totals(w, t.product_group_lookup, FILE_TOTAL_PROFILES)]
     parts.append(ft.flood_file_totals(
         "commercial", flood.commercial_accounts(w, t.association_lookup),
         flood.flood_locations(w, t.association_lookup, t.location_elevation, "USFL_Commercial"),

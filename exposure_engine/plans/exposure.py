@@ -135,7 +135,7 @@ def other_flood_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_import_files(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, period: str = "202512",
-    cycle_type: str = "Quarterly", vendor: str = "Vendor",
+    cycle_type: str = "Quarterly", vendor: str = "Vendor", parallel_files: int = 4,
 ) -> DataFrame:
     """Write account and location files of all fifteen profiles; return (profile, kind, path, rows).
 
@@ -144,15 +144,23 @@ def extract_import_files(
     from exposure_engine.session import scratch_path
     from exposure_engine.sources.import_files import import_file_name, write_import_file
 
+    from concurrent.futures import ThreadPoolExecutor
+
     t = Tables(spark, base_dir)
     out_dir = out_dir or scratch_path(spark, "import-files")
-    written = []
-    for name in resolve_profile_set(cycle_type):
-        files = _profile_files(t, name)
-        for kind, df in files.items():
+
+    def write_profile(name: str) -> list[tuple[str, str, str, int]]:
+        rows = []
+        for kind, df in _profile_files(t, name).items():
             path = f"{out_dir}/{import_file_name(period, name, kind, vendor, cycle_type)}"
             w = write_import_file(df, path)
-            written.append((name, kind, w.path, w.rows))
+            rows.append((name, kind, w.path, w.rows))
+        return rows
+
+    # Profiles are independent jobs; submitting them from several threads lets
+    # the scheduler run them side by side instead of one file at a time.
+    with ThreadPoolExecutor(max_workers=parallel_files) as pool:
+        written = [r for rows in pool.map(write_profile, resolve_profile_set(cycle_type)) for r in rows]
     return spark.createDataFrame(written, "profile string, kind string, path string, rows bigint")
 
 
