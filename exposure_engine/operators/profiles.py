@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.text import in_caribbean, in_us, is_no, is_yes, norm_equals, trimmed_in
+from exposure_engine.functions.text import in_caribbean, in_us, is_no, is_yes, norm, norm_equals, trimmed_in
 
 # Hurricane reporting-bucket patterns (SQL LIKE, case-insensitive) and the line
 # of business each gives; the first match wins, in this order.
@@ -74,7 +74,7 @@ class Profile:
                 in_caribbean()
                 & is_yes(cover)
                 & F.coalesce(bucket != F.lit("NULL"), F.lit(False))
-                & F.coalesce(~norm_equals("Main_BU", "clay"), F.lit(False))
+                & F.coalesce(norm("Main_BU") != F.lit("clay"), F.lit(False))
             )
         if self.flood_kind == "commercial":
             return trimmed_in("ProductType", ("FB",))
