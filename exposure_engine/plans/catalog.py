@@ -64,4 +64,7 @@ JOBS: dict[str, Job] = {
     "control_totals_checkpoint": checkpoints.control_totals_checkpoint,
     "store_control_totals": store.store_control_totals,
     "store_commercial_terms": store.store_commercial_terms,
+    "exceedance_curves": results.exceedance_curves,
+    "compare_ep_curves": results.compare_ep_curves,
+    "compare_statistics_and_settings": results.compare_statistics_and_settings,
 }

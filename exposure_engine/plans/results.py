@@ -55,3 +55,32 @@ def validate_analysis_pairs(spark: SparkSession, base_dir: str, tol: Tolerance =
 def results_scorecard(spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """One row per pair with a cell per perspective and an overall pass flag."""
     return ld.scorecard(validate_analysis_pairs(spark, base_dir, tol))
+
+
+def _pairs(t: Tables) -> DataFrame:
+    return accepted_pairs(load_pairs(t.analysis_pairs))
+
+
+def exceedance_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrence exceedance curve of every analysis and perspective at standard return periods."""
+    from exposure_engine.operators import loss_curves as lc
+
+    return lc.occurrence_curves(lc.latest_events(Tables(spark, base_dir).event_losses))
+
+
+def compare_ep_curves(spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """Baseline against candidate exceedance curves per pair, perspective and curve type."""
+    from exposure_engine.operators import loss_curves as lc
+
+    t = Tables(spark, base_dir)
+    curves = lc.occurrence_curves(lc.latest_events(t.event_losses))
+    return lc.compare_curves(curves, _pairs(t), tol)
+
+
+def compare_statistics_and_settings(spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """Baseline against candidate portfolio statistics per pair and perspective (differing fields only)."""
+    from exposure_engine.operators import loss_curves as lc
+
+    t = Tables(spark, base_dir)
+    stats = lc.portfolio_statistics(lc.latest_events(t.event_losses))
+    return lc.compare_statistics(stats, _pairs(t), tol)
