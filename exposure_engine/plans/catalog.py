@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import checkpoints, exposure, jobs, quality, results, segmentation, store
+from exposure_engine.plans import checkpoints, exposure, jobs, ledger, quality, results, segmentation, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -67,4 +67,7 @@ JOBS: dict[str, Job] = {
     "exceedance_curves": results.exceedance_curves,
     "compare_ep_curves": results.compare_ep_curves,
     "compare_statistics_and_settings": results.compare_statistics_and_settings,
+    "job_report": ledger.job_report,
+    "batch_report": ledger.batch_report,
+    "pending_work": ledger.pending_work,
 }
