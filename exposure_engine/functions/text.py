@@ -26,12 +26,15 @@ def norm(c: str | Column) -> Column:
 
 
 def is_yes(c: str | Column) -> Column:
-    """Flag equal to Y, trimmed and case-insensitive (NULL is not yes)."""
-    return F.coalesce(norm(c) == F.lit("y"), F.lit(False))
+    """Flag equal to Y, trimmed and case-insensitive (NULL is not yes).
+
+    Written as ``c IS NOT NULL AND ...`` so the null test reaches the Parquet scan.
+    """
+    return col_of(c).isNotNull() & (norm(c) == F.lit("y"))
 
 
 def is_no(c: str | Column) -> Column:
-    return F.coalesce(norm(c) == F.lit("n"), F.lit(False))
+    return col_of(c).isNotNull() & (norm(c) == F.lit("n"))
 
 
 def norm_equals(c: str | Column, value: str) -> Column:

@@ -37,15 +37,16 @@ def align(
     Output columns: pair, ``perspective``, keys, ``b`` and ``c`` (structs of
     ``fields``, NULL when that side lacks the key).
     """
-    p = bounded_broadcast(pairs.select(*PAIR))
+    # Each pair contributes two (analysis_id, side) rows; one broadcast join tags
+    # every result row with the pairs it belongs to, so the results are scanned once.
+    sides = pairs.select(*PAIR, F.explode(F.array(
+        F.struct(F.col("baseline_id").alias("analysis_id"), F.lit(True).alias("is_b")),
+        F.struct(F.col("candidate_id").alias("analysis_id"), F.lit(False).alias("is_b")),
+    )).alias("s")).select(*PAIR, "s.analysis_id", "s.is_b")
     rec = F.struct(*[F.col(f) for f in fields])
-    base = results.join(p, results["analysis_id"] == p["baseline_id"]).select(
-        *PAIR, "perspective", *keys, F.lit(True).alias("is_b"), F.col(order).alias("_o"), rec.alias("r")
+    both = results.join(bounded_broadcast(sides), "analysis_id").select(
+        *PAIR, "perspective", *keys, "is_b", F.col(order).alias("_o"), rec.alias("r")
     )
-    cand = results.join(p, results["analysis_id"] == p["candidate_id"]).select(
-        *PAIR, "perspective", *keys, F.lit(False).alias("is_b"), F.col(order).alias("_o"), rec.alias("r")
-    )
-    both = base.unionByName(cand)
     return both.groupBy(*PAIR, "perspective", *keys).agg(
         F.max_by("r", F.when(F.col("is_b"), F.col("_o"))).alias("b"),
         F.max_by("r", F.when(~F.col("is_b"), F.col("_o"))).alias("c"),

@@ -125,14 +125,16 @@ def number_members(members: DataFrame, portacct: DataFrame, bucket_size: int = I
     """
     top = portacct.groupBy("db_name").agg(F.max("PORTACCTID").alias("max_acct"))
     rows = members.withColumn("bucket", F.floor(F.col("ACCGRPID") / F.lit(bucket_size)))
-    counts = rows.groupBy("db_name", "rule_pos", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy("db_name", "rule_pos", "bucket").orderBy("ACCGRPID")
+    numbered = rows.withColumn("k", F.row_number().over(within))
+    # Bucket sizes come from the numbered rows, which are already partitioned by
+    # bucket: the members are shuffled once.
+    counts = numbered.groupBy("db_name", "rule_pos", "bucket").agg(F.max("k").alias("n"))
     running = Window.partitionBy("db_name").orderBy("rule_pos", "bucket") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
         "db_name", "rule_pos", "bucket", (F.sum("n").over(running) - F.col("n")).alias("offset")
     )
-    within = Window.partitionBy("db_name", "rule_pos", "bucket").orderBy("ACCGRPID")
-    numbered = rows.withColumn("k", F.row_number().over(within))
     return (
         numbered.join(offsets, ["db_name", "rule_pos", "bucket"])
         .join(top, "db_name", "left")

@@ -152,9 +152,12 @@ def location_totals(
     measures count it once per membership row. ``CoverageDeductible`` (coverage
     deductibles only) and ``WindSiteDeductible`` feed the flood form.
     """
-    joined = membership_counts(portfolio, portacct, db_filter, label).join(
-        _location_per_account(location, db_filter), ["db_name", "ACCGRPID"]
-    )
+    # Built from the per-(account, geocode level) aggregate that the geocode
+    # summary also uses, so a plan holding both aggregates locations once.
+    per_account = _location_per_account(location, db_filter, by=("GeoResolutionCode",)).groupBy(
+        "db_name", "ACCGRPID"
+    ).agg(*[F.sum(c).alias(c) for c in ("n_loc", "n_rows", "val", "lim", "ded", "cov_ded", "wind_ded")])
+    joined = membership_counts(portfolio, portacct, db_filter, label).join(per_account, ["db_name", "ACCGRPID"])
     m = F.col("mult")
     return joined.groupBy("db_name", "PORTNAME").agg(
         F.sum("n_loc").cast("bigint").alias("DistinctLocations"),

@@ -22,13 +22,17 @@ def select_current_stores(spark: SparkSession, base_dir: str, period: str = P, c
 def store_policy_totals(spark: SparkSession, base_dir: str, period: str = P, cycle_type: str = C) -> DataFrame:
     """3d policy totals per portfolio of the current databases."""
     t = Tables(spark, base_dir)
-    return store.policy_totals(t.edm_portfolio, t.edm_portacct, t.edm_policy, store.store_filter(period, cycle_type))
+    totals = store.policy_totals(t.edm_portfolio, t.edm_portacct, t.edm_policy, store.store_filter(period, cycle_type))
+    return totals.select(
+        "db_name", "PORTNAME", "PolicyCount", "PolicyLimit", "PolicyPremium", "Attachment", "PolicyDeductible"
+    )
 
 
 def store_location_totals(spark: SparkSession, base_dir: str, period: str = P, cycle_type: str = C) -> DataFrame:
     """3d location totals per portfolio of the current databases."""
     t = Tables(spark, base_dir)
-    return store.location_totals(t.edm_portfolio, t.edm_portacct, t.edm_location, store.store_filter(period, cycle_type))
+    totals = store.location_totals(t.edm_portfolio, t.edm_portacct, t.edm_location, store.store_filter(period, cycle_type))
+    return totals.select("db_name", "PORTNAME", "DistinctLocations", "LocationRows", "TotalValue", "TotalLimit")
 
 
 def store_deductibles(spark: SparkSession, base_dir: str, period: str = P, cycle_type: str = C) -> DataFrame:
