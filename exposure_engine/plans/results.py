@@ -84,3 +84,19 @@ def compare_statistics_and_settings(spark: SparkSession, base_dir: str, tol: Tol
     t = Tables(spark, base_dir)
     stats = lc.portfolio_statistics(lc.latest_events(t.event_losses))
     return lc.compare_statistics(stats, _pairs(t), tol)
+
+
+def write_validation_reports(
+    spark: SparkSession, base_dir: str, out_dir: str, tol: Tolerance = DEFAULT_TOLERANCE
+) -> dict[str, str]:
+    """Write the pair lists, the scorecard with its pass rate and the nested failure samples."""
+    from exposure_engine.sources.reports import write_failures, write_pairs, write_scorecard
+
+    t = Tables(spark, base_dir)
+    pairs = load_pairs(t.analysis_pairs)
+    diffs = _event_diffs(spark, base_dir, tol)
+    outcomes = ld.pair_outcomes(accepted_pairs(pairs), t.event_losses, diffs)
+    paths = write_pairs(pairs, out_dir)
+    paths["scorecard"] = write_scorecard(ld.scorecard(outcomes), out_dir)
+    paths["failures"] = write_failures(diffs, outcomes, out_dir)
+    return paths

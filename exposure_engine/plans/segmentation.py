@@ -68,3 +68,43 @@ def segment_by_inception(
     db_filter = store.store_filter(period, cycle_type)
     candidates = seg.located_base_accounts(t.edm_portacct, t.edm_location, db_filter)
     return seg.inception_sides(candidates, t.edm_policy.filter(db_filter), cutoff)
+
+
+class SubPortfoliosExist(RuntimeError):
+    """Sub-portfolios of these names are already in the store."""
+
+
+def apply_sub_portfolios(
+    spark: SparkSession, base_dir: str, out_dir: str, period: str = P, cycle_type: str = C,
+    client_patterns: tuple[str, str] = seg.DEFAULT_CLIENT_PATTERNS, created_at=None,
+) -> dict[str, str]:
+    """Write a new snapshot of the portfolio and membership tables with the sub-portfolios appended.
+
+    Refuses (raises ``SubPortfoliosExist``) when any new name already exists in
+    its database. Also writes the advanced id seeds (highest portfolio and
+    membership id per database). The input tables are never overwritten.
+    """
+    t = Tables(spark, base_dir)
+    ports, members = _plan(t, period, cycle_type, seg.default_rules(client_patterns))
+    clash = ports.join(t.edm_portfolio.select("db_name", "PORTNAME"), ["db_name", "PORTNAME"], "left_semi")
+    if clash.limit(1).count():
+        raise SubPortfoliosExist("sub-portfolios already exist; remove them before segmenting again")
+    stamp = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
+    new_ports = ports.select(
+        "db_name", "PORTINFOID", F.col("PORTNAME").alias("PORTNUM"), "PORTNAME", stamp.alias("CREATEDATE"),
+        F.lit("Sub-portfolio").alias("DESCRIPT"),
+    )
+    new_members = members.join(ports, ["db_name", "rule_pos"]).select("db_name", "PORTACCTID", "PORTINFOID", "ACCGRPID")
+    portfolio = t.edm_portfolio.unionByName(new_ports)
+    portacct = t.edm_portacct.unionByName(new_members)
+    paths = {"edm_portfolio": f"{out_dir}/edm_portfolio.parquet", "edm_portacct": f"{out_dir}/edm_portacct.parquet",
+             "seeds": f"{out_dir}/seeds.parquet"}
+    portfolio.write.mode("errorifexists").parquet(paths["edm_portfolio"])
+    portacct.write.mode("errorifexists").parquet(paths["edm_portacct"])
+    written_ports = spark.read.parquet(paths["edm_portfolio"])
+    written_members = spark.read.parquet(paths["edm_portacct"])
+    seeds = written_ports.groupBy("db_name").agg(F.max("PORTINFOID").alias("portinfo_seed")).join(
+        written_members.groupBy("db_name").agg(F.max("PORTACCTID").alias("portacct_seed")), "db_name", "left"
+    )
+    seeds.write.mode("errorifexists").parquet(paths["seeds"])
+    return paths
