@@ -59,12 +59,11 @@ def file_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_checkpoints(left: DataFrame, right: DataFrame) -> DataFrame:
     """Right minus left per exposure group: ten measures for USFL groups, seven otherwise."""
+    # One full outer join over all ten measures; the flood-only measures are
+    # then dropped for non-flood groups.
+    long = rec.reconcile(left, right, ["ExposureGroup"], list(wt.CONTROL_MEASURES))
     is_flood = F.col("ExposureGroup").startswith("USFL_")
-    flood_part = rec.reconcile(left.filter(is_flood), right.filter(is_flood), ["ExposureGroup"],
-                               list(wt.CONTROL_MEASURES))
-    other_part = rec.reconcile(left.filter(~is_flood), right.filter(~is_flood), ["ExposureGroup"],
-                               list(wt.NON_FLOOD_MEASURES))
-    return flood_part.unionByName(other_part)
+    return long.filter(is_flood | F.col("measure").isin(*wt.NON_FLOOD_MEASURES))
 
 
 def reconcile_working_vs_files(spark: SparkSession, base_dir: str) -> DataFrame:
