@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import checkpoints, exposure, jobs, ledger, quality, results, segmentation, store
+from exposure_engine.plans import checkpoints, exposure, jobs, ledger, publish, quality, results, segmentation, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,4 +70,5 @@ JOBS: dict[str, Job] = {
     "job_report": ledger.job_report,
     "batch_report": ledger.batch_report,
     "pending_work": ledger.pending_work,
+    "publish_period_variables": publish.publish_period_variables,
 }
