@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import checkpoints, exposure, jobs, ledger, publish, quality, results, segmentation, store
+from exposure_engine.plans import checkpoints, exposure, jobs, ledger, publish, quality, results, segmentation, store, store_validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,4 +71,6 @@ JOBS: dict[str, Job] = {
     "batch_report": ledger.batch_report,
     "pending_work": ledger.pending_work,
     "publish_period_variables": publish.publish_period_variables,
+    "store_validation_report": store_validation.store_validation_report,
+    "store_violation_counts": store_validation.store_violation_counts,
 }
