@@ -147,26 +147,40 @@ def wildfire_suppression(
 Named = list[tuple[str, Column]]
 
 
-def location_terms(p: Profile) -> Named:
-    """Per-coverage value, limit and deductible columns under the profile's prefix."""
+def location_terms(p: Profile, names: tuple[str, ...] | None = None) -> Named:
+    """Per-coverage value, limit and deductible columns under the profile's prefix.
+
+    ``names`` limits which expressions are built.
+    """
     terms = p.terms
+    pre = p.prefix
     cov_deds = [f"{terms}Ded_Cov{c}" for c in COVERAGES]
-    ded_cols, site = split_deductible(cov_deds, PERIL_SITE_DEDUCTIBLE[terms])
-    cur = _text(CURRENCY)
-    out: Named = []
+    split: dict[str, tuple[list[Column], Column]] = {}
+
+    def deductibles() -> tuple[list[Column], Column]:
+        if "d" not in split:
+            split["d"] = split_deductible(cov_deds, PERIL_SITE_DEDUCTIBLE[terms])
+        return split["d"]
+
+    rules: list[tuple[str, object]] = []
     for num, c in zip(COVERAGE_NUMBERS, COVERAGES):
-        out += [(f"{p.prefix}CV{num}VAL", F.col(f"Cov{c}Value")), (f"{p.prefix}CV{num}VCUR", cur)]
+        rules += [(f"{pre}CV{num}VAL", lambda c=c: F.col(f"Cov{c}Value")), (f"{pre}CV{num}VCUR", None)]
     for num, c in zip(COVERAGE_NUMBERS, COVERAGES):
-        out += [(f"{p.prefix}CV{num}LIMIT", F.col(f"Cov{c}limit_{terms}")), (f"{p.prefix}CV{num}LCUR", cur)]
-    for num, ded in zip(COVERAGE_NUMBERS, ded_cols):
-        out += [(f"{p.prefix}CV{num}DED", ded), (f"{p.prefix}CV{num}DCUR", cur)]
-    out += [
-        (f"{p.prefix}SITELIM", _zero()), (f"{p.prefix}SITELCUR", cur),
-        (f"{p.prefix}SITEDED", site), (f"{p.prefix}SITEDCUR", cur),
-        (f"{p.prefix}COMBINEDLIM", _zero()), (f"{p.prefix}COMBINEDLCUR", cur),
-        (f"{p.prefix}COMBINEDDED", _zero()), (f"{p.prefix}COMBINEDDCUR", cur),
+        rules += [(f"{pre}CV{num}LIMIT", lambda c=c: F.col(f"Cov{c}limit_{terms}")), (f"{pre}CV{num}LCUR", None)]
+    for i, num in enumerate(COVERAGE_NUMBERS):
+        rules += [(f"{pre}CV{num}DED", lambda i=i: deductibles()[0][i]), (f"{pre}CV{num}DCUR", None)]
+    rules += [
+        (f"{pre}SITELIM", _zero), (f"{pre}SITELCUR", None),
+        (f"{pre}SITEDED", lambda: deductibles()[1]), (f"{pre}SITEDCUR", None),
+        (f"{pre}COMBINEDLIM", _zero), (f"{pre}COMBINEDLCUR", None),
+        (f"{pre}COMBINEDDED", _zero), (f"{pre}COMBINEDDCUR", None),
+    ]
+    wanted = set(names) if names is not None else None
+    return [
+        (n, _text(CURRENCY) if build is None else build())
+        for n, build in rules
+        if wanted is None or n in wanted
     ]
-    return out
 
 
 def location_header(p: Profile) -> Named:

@@ -151,7 +151,11 @@ def stacked_file_totals(working: DataFrame, product_groups: DataFrame, profiles:
 
     needed = ("ACCNTNUM", "ACCNTNAME", "USERTXT2", "POLICYUSERTXT1", "BLANPREAMT", "BLANLIMAMT")
     account_exprs = {p: account_columns(PROFILES[p], names=needed) for p in profiles}
-    term_exprs = {p: dict(location_terms(PROFILES[p])) for p in profiles}
+    def term_names(p: str) -> tuple[str, ...]:
+        pre = PROFILES[p].prefix
+        return tuple(f"{pre}CV{n}{k}" for k in ("VAL", "LIMIT", "DED") for n in NUMBERS) + (f"{pre}SITEDED",)
+
+    term_exprs = {p: dict(location_terms(PROFILES[p], term_names(p))) for p in profiles}
 
     def account(col: str) -> Column:
         return _per_profile(profiles, lambda p: account_exprs[p.name][col])
