@@ -137,15 +137,19 @@ def compare_statistics(stats: DataFrame, pairs: DataFrame, tol: Tolerance = DEFA
     j = b.join(c, [*PAIR, "perspective"], "full")
     entries = F.array_compact(F.array(*[
         F.when(~numbers_match(F.col(f"b.{s}"), F.col(f"c.{s}"), tol), F.struct(
-            F.lit(s).alias("field"), double_text(F.col(f"b.{s}")).alias("baseline_value"),
-            double_text(F.col(f"c.{s}")).alias("candidate_value"),
+            F.lit(s).alias("field"), F.col(f"b.{s}").cast("double").alias("bv"),
+            F.col(f"c.{s}").cast("double").alias("cv"),
         )) for s in STATISTICS
     ]))
-    none = F.lit(None).cast("string")
-    lone = F.array(F.struct(none.alias("field"), none.alias("baseline_value"), none.alias("candidate_value")))
+    none = F.lit(None)
+    lone = F.array(F.struct(none.cast("string").alias("field"), none.cast("double").alias("bv"),
+                            none.cast("double").alias("cv")))
     kind = F.when(F.col("c").isNull(), F.lit("missing")).when(F.col("b").isNull(), F.lit("extra")) \
         .otherwise(F.lit("changed"))
     return j.select(
         *PAIR, "perspective", kind.alias("kind"),
         F.explode(F.when(F.col("b").isNull() | F.col("c").isNull(), lone).otherwise(entries)).alias("d"),
-    ).select(*PAIR, "perspective", "kind", "d.*")
+    ).select(
+        *PAIR, "perspective", "kind", F.col("d.field").alias("field"),
+        double_text(F.col("d.bv")).alias("baseline_value"), double_text(F.col("d.cv")).alias("candidate_value"),
+    )

@@ -68,11 +68,12 @@ def differences(
     def entry(f: str, is_numeric: bool) -> Column:
         b, c = F.col(f"b.{f}"), F.col(f"c.{f}")
         same = numbers_match(b, c, tol) if is_numeric else text_match(b, c)
-        to_text = (lambda x: x.cast("string")) if not is_numeric or f == "sourceId" else double_text
+        # Doubles are rendered once, after the explode; integers and text are kept as text here.
+        as_text = not is_numeric or f == "sourceId"
         return F.when(~same, F.struct(
             F.lit(f).alias("field"),
-            to_text(b).alias("baseline_value"),
-            to_text(c).alias("candidate_value"),
+            (b.cast("string") if as_text else F.lit(None).cast("string")).alias("b_text"),
+            (c.cast("string") if as_text else F.lit(None).cast("string")).alias("c_text"),
             (b.cast("double") if is_numeric else F.lit(None).cast("double")).alias("baseline_num"),
             (c.cast("double") if is_numeric else F.lit(None).cast("double")).alias("candidate_num"),
         ))
@@ -82,8 +83,8 @@ def differences(
     ))
     none = F.lit(None)
     lone = F.array(F.struct(
-        none.cast("string").alias("field"), none.cast("string").alias("baseline_value"),
-        none.cast("string").alias("candidate_value"), none.cast("double").alias("baseline_num"),
+        none.cast("string").alias("field"), none.cast("string").alias("b_text"),
+        none.cast("string").alias("c_text"), none.cast("double").alias("baseline_num"),
         none.cast("double").alias("candidate_num"),
     ))
     kind = (
@@ -91,10 +92,16 @@ def differences(
         .when(F.col("b").isNull(), F.lit("extra"))
         .otherwise(F.lit("changed"))
     )
-    return aligned.select(
+    exploded = aligned.select(
         *PAIR, "perspective", *keys, kind.alias("kind"),
         F.explode(F.when(F.col("b").isNull() | F.col("c").isNull(), lone).otherwise(changed)).alias("d"),
     ).select(*PAIR, "perspective", *keys, "kind", "d.*")
+    return exploded.select(
+        *PAIR, "perspective", *keys, "kind", "field",
+        F.coalesce(F.col("b_text"), double_text(F.col("baseline_num"))).alias("baseline_value"),
+        F.coalesce(F.col("c_text"), double_text(F.col("candidate_num"))).alias("candidate_value"),
+        "baseline_num", "candidate_num",
+    )
 
 
 def first_events(aligned: DataFrame, n: int, key: str = "eventId") -> DataFrame:
