@@ -144,7 +144,8 @@ def _location_per_account(location: DataFrame, db_filter: Column, by: tuple[str,
 
 
 def location_totals(
-    portfolio: DataFrame, portacct: DataFrame, location: DataFrame, db_filter: Column, label: Column | None = None
+    portfolio: DataFrame, portacct: DataFrame, location: DataFrame, db_filter: Column, label: Column | None = None,
+    per_account_level: DataFrame | None = None,
 ) -> DataFrame:
     """3d location totals per (db_name, PORTNAME) with a joined location.
 
@@ -154,7 +155,9 @@ def location_totals(
     """
     # Built from the per-(account, geocode level) aggregate that the geocode
     # summary also uses, so a plan holding both aggregates locations once.
-    per_account = _location_per_account(location, db_filter, by=("GeoResolutionCode",)).groupBy(
+    if per_account_level is None:
+        per_account_level = location_per_account_level(location, db_filter)
+    per_account = per_account_level.groupBy(
         "db_name", "ACCGRPID"
     ).agg(*[F.sum(c).alias(c) for c in ("n_loc", "n_rows", "val", "lim", "ded", "cov_ded", "wind_ded")])
     joined = membership_counts(portfolio, portacct, db_filter, label).join(per_account, ["db_name", "ACCGRPID"])
@@ -186,11 +189,19 @@ def geocode_description(code: Column) -> Column:
     return F.when(known, F.element_at(labels, code)).otherwise(F.lit("Null"))
 
 
-def geocode_summary(portfolio: DataFrame, portacct: DataFrame, location: DataFrame, db_filter: Column) -> DataFrame:
+def location_per_account_level(location: DataFrame, db_filter: Column) -> DataFrame:
+    """Location measures aggregated per (db_name, ACCGRPID, GeoResolutionCode); shared by 3d and 3e."""
+    return _location_per_account(location, db_filter, by=("GeoResolutionCode",))
+
+
+def geocode_summary(
+    portfolio: DataFrame, portacct: DataFrame, location: DataFrame, db_filter: Column,
+    per_account_level: DataFrame | None = None,
+) -> DataFrame:
     """3e per (db_name, PORTNAME, GeoResolutionCode): distinct locations, TIV (limits), TRV (values)."""
-    joined = membership_counts(portfolio, portacct, db_filter).join(
-        _location_per_account(location, db_filter, by=("GeoResolutionCode",)), ["db_name", "ACCGRPID"]
-    )
+    if per_account_level is None:
+        per_account_level = location_per_account_level(location, db_filter)
+    joined = membership_counts(portfolio, portacct, db_filter).join(per_account_level, ["db_name", "ACCGRPID"])
     m = F.col("mult")
     return (
         joined.groupBy("db_name", "PORTNAME", "GeoResolutionCode")

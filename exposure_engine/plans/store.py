@@ -62,11 +62,14 @@ def reconcile_store_vs_geocode(spark: SparkSession, base_dir: str, period: str =
     t = Tables(spark, base_dir)
     db_filter = store.store_filter(period, cycle_type)
     base = t.edm_portfolio.filter(db_filter & (F.col("PORTINFOID") == BASE_PORTFOLIO_ID)).select("db_name", "PORTNAME")
-    left = store.location_totals(t.edm_portfolio, t.edm_portacct, t.edm_location, db_filter).join(
+    # One location aggregate and one membership count feed both checkpoints.
+    portfolio, portacct, location = t.edm_portfolio, t.edm_portacct, t.edm_location
+    shared = store.location_per_account_level(location, db_filter)
+    left = store.location_totals(portfolio, portacct, location, db_filter, per_account_level=shared).join(
         base, ["db_name", "PORTNAME"], "left_semi"
     )
     right = (
-        store.geocode_summary(t.edm_portfolio, t.edm_portacct, t.edm_location, db_filter)
+        store.geocode_summary(portfolio, portacct, location, db_filter, per_account_level=shared)
         .groupBy("db_name", "PORTNAME")
         .agg(F.sum("RiskCount").alias("RiskCount"), F.sum("TIV").alias("TIV"), F.sum("TRV").alias("TRV"))
         .join(base, ["db_name", "PORTNAME"], "left_semi")
