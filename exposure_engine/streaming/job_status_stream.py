@@ -242,3 +242,100 @@ def read_reconciliation_log(spark: SparkSession, reconciliation_dir: str) -> Dat
     return spark.read.parquet(reconciliation_dir).select(
         "stream_batch", "as_of", "batch_id", "status", "jobs", "finished", "failed", "errors", "cancelled"
     )
+
+
+TRANSITION_SCHEMA = T.StructType([
+    T.StructField("job_id", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("old_status", T.StringType()),
+    T.StructField("new_status", T.StringType()),
+    T.StructField("tracked_ts", T.TimestampType()),
+    # final: the row left the lateness window and the transition can no longer change;
+    # marker: one row per job and micro-batch, so a job's newest batch is known even when it
+    # has no open transitions.
+    T.StructField("final", T.BooleanType()),
+    T.StructField("marker", T.BooleanType()),
+])
+
+
+def _advance_transitions(
+    job_id: tuple, rows: Iterator[pd.DataFrame], state: GroupState, lateness_us: int
+) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        p_ts, p_id, p_status, p_run_ts, p_count, p_batch, ts, ids, statuses, batches = state.get
+        recent = list(zip(ts or [], ids or [], statuses or [], batches or []))
+    else:
+        p_ts = p_id = p_status = p_run_ts = p_batch = None
+        p_count = 0
+        recent = []
+    for pdf in rows:
+        recent += list(zip(
+            _micros(pdf["tracked_ts"]), pdf["id"].astype("int64").tolist(), pdf["job_status"].tolist(),
+            [None] * len(pdf),
+        ))
+    recent.sort(key=lambda r: (r[0], r[1]))
+    if p_ts is not None:
+        too_late = [r for r in recent if (r[0], r[1]) <= (p_ts, p_id)]
+        p_count += len(too_late)
+        recent = [r for r in recent if (r[0], r[1]) > (p_ts, p_id)]
+    key = int(job_id[0])
+    out: list[tuple] = []
+    last_ts = recent[-1][0] if recent else p_ts
+    horizon = (last_ts or 0) - lateness_us
+    keep_from = 0
+    for i, (r_ts, r_id, r_status, _b) in enumerate(recent):
+        if r_ts >= horizon:
+            break
+        if r_status != p_status:
+            out.append((key, r_id, p_status, r_status, _ts(r_ts), True, False))
+            p_run_ts = r_ts
+        p_ts, p_id, p_status = r_ts, r_id, r_status
+        p_count += 1
+        keep_from = i + 1
+    recent = recent[keep_from:]
+    prev = p_status
+    for r_ts, r_id, r_status, _b in recent:
+        if r_status != prev:
+            out.append((key, r_id, prev, r_status, _ts(r_ts), False, False))
+        prev = r_status
+    out.append((key, None, None, None, None, False, True))
+    state.update((
+        p_ts, p_id, p_status, p_run_ts, p_count, p_batch,
+        [r[0] for r in recent], [r[1] for r in recent], [r[2] for r in recent], [r[3] for r in recent],
+    ))
+    yield pd.DataFrame(out, columns=[f.name for f in TRANSITION_SCHEMA.fields]).astype({"id": "Int64"})
+
+
+def transition_updates(log_stream: DataFrame, lateness: pd.Timedelta = DEFAULT_LATENESS) -> DataFrame:
+    """Streaming DataFrame of transition rows (final, open, and one marker per job and micro-batch)."""
+    lateness_us = int(lateness / pd.Timedelta(microseconds=1))
+
+    def fn(key, rows, state):
+        return _advance_transitions(key, rows, state, lateness_us)
+
+    return log_stream.select("job_id", "id", "tracked_ts", "job_status").groupBy("job_id").applyInPandasWithState(
+        fn, TRANSITION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_transitions_stream(
+    spark: SparkSession, log_dir: str, table_dir: str, checkpoint_dir: str,
+    lateness: pd.Timedelta = DEFAULT_LATENESS, available_now: bool = True, processing_time: str = "10 minutes",
+    file_pattern: str | None = None,
+) -> StreamingQuery:
+    """Keep the status-transition table of every job current from the status log."""
+    updates = transition_updates(read_log_stream(spark, log_dir, None, file_pattern), lateness)
+    writer = updates.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir) \
+        .foreachBatch(_write_batch(table_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_transitions_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Final transitions of every batch plus the open ones of each job's newest batch."""
+    rows = spark.read.parquet(table_dir)
+    newest = rows.groupBy("job_id").agg(F.max("stream_batch").alias("newest"))
+    kept = rows.join(newest, "job_id").filter(
+        ~F.col("marker") & (F.col("final") | (F.col("stream_batch") == F.col("newest")))
+    )
+    return kept.select("job_id", "id", "old_status", "new_status", "tracked_ts")

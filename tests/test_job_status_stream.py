@@ -60,3 +60,28 @@ def test_monitor_reconciles_touched_batches(spark, odd_dir, scratch):
     for e in expected:
         got = outcomes[e.batch_id]
         assert (got.status, got.jobs, got.finished, got.failed, got.errors, got.cancelled) == tuple(e[1:])
+
+
+def test_transitions_stream_equals_batch_across_restart(spark, odd_dir, scratch):
+    import pandas as pd
+
+    from exposure_engine.operators.job_status import status_transitions
+    from exposure_engine.streaming.job_status_stream import read_transitions_table, start_transitions_stream
+
+    log = read_table(spark, odd_dir, "job_status_log")
+    ids = log.agg(F.min("id"), F.max("id")).first()
+    lo, hi = ids[0], ids[1]
+    cuts = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("log", "transitions", "ckpt"))
+    drops = [F.col("id") <= cuts[0], (F.col("id") > cuts[0]) & (F.col("id") <= cuts[1]), F.col("id") > cuts[1]]
+    # A short lateness window (longer than any late arrival in the log) makes rows leave the
+    # window between drops, so final and open transitions are both exercised.
+    lateness = pd.Timedelta(minutes=30)
+    for i, cond in enumerate(drops, start=1):
+        _land(log.filter(cond), src, i)
+        start_transitions_stream(spark, src, table, ckpt, lateness=lateness).awaitTermination()
+    assert spark.read.parquet(table).filter("final").count() > 0
+    streamed = sorted(map(tuple, read_transitions_table(spark, table).collect()))
+    expected = sorted(map(tuple, status_transitions(log).select(
+        "job_id", "id", "old_status", "new_status", "tracked_ts").collect()))
+    assert streamed == expected
