@@ -230,13 +230,20 @@ DEFAULT_GEOCODE_THRESHOLDS = (
 
 def distribution_check(
     summary: DataFrame,
-    thresholds: tuple[tuple[str, float, float], ...] = DEFAULT_GEOCODE_THRESHOLDS,
+    thresholds: tuple[tuple[str, float, float], ...] | DataFrame = DEFAULT_GEOCODE_THRESHOLDS,
+    import_file: Column | None = None,
 ) -> DataFrame:
     """Each listed level's share of a portfolio's risks within expected +/- threshold.
 
     Bounds are clamped to 0-100 and inclusive; an absent level has share 0;
     portfolios without risks are skipped. The test uses the exact share, the
     reported ``Share`` is rounded to 3 places afterwards.
+
+    ``thresholds`` is either one list for every portfolio or a table
+    ``(import_file, GeocodeDescription, expected, threshold)``; with a table,
+    each portfolio uses the rows of its import file (``import_file``, by
+    default the profile part of its database name) and portfolios whose file
+    has no thresholds are skipped.
     """
     per_level = summary.groupBy("db_name", "PORTNAME", "GeocodeDescription").agg(
         F.sum("RiskCount").alias("n")
@@ -245,11 +252,21 @@ def distribution_check(
         F.sum("n").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("GeocodeDescription", "n"))).alias("levels"),
     ).filter(F.col("total") > 0)
-    rules = F.array(*[
-        F.struct(F.lit(d).alias("d"), F.lit(float(e)).alias("e"), F.lit(float(t)).alias("t"))
-        for d, e, t in thresholds
-    ])
-    exploded = per_portfolio.select("db_name", "PORTNAME", "total", "levels", F.explode(rules).alias("r"))
+    if isinstance(thresholds, DataFrame):
+        file_col = import_file if import_file is not None else F.regexp_extract(
+            F.col("db_name"), r"^EDM_[0-9]{6}_[^_]+_(.+)$", 1)
+        rules = thresholds.groupBy("import_file").agg(F.collect_list(F.struct(
+            F.col("GeocodeDescription").alias("d"), F.col("expected").cast("double").alias("e"),
+            F.col("threshold").cast("double").alias("t"))).alias("rules"))
+        exploded = per_portfolio.withColumn("import_file", file_col).join(
+            bounded_broadcast(rules), "import_file"
+        ).select("db_name", "PORTNAME", "total", "levels", F.explode("rules").alias("r"))
+    else:
+        fixed = F.array(*[
+            F.struct(F.lit(d).alias("d"), F.lit(float(e)).alias("e"), F.lit(float(t)).alias("t"))
+            for d, e, t in thresholds
+        ])
+        exploded = per_portfolio.select("db_name", "PORTNAME", "total", "levels", F.explode(fixed).alias("r"))
     count = F.coalesce(F.try_element_at(F.col("levels"), F.col("r.d")), F.lit(0))
     share = F.lit(100.0) * count.cast("double") / F.col("total").cast("double")
     lower = F.greatest(F.lit(0.0), F.col("r.e") - F.col("r.t"))
@@ -262,95 +279,3 @@ def distribution_check(
         upper.alias("Upper"),
         share.between(lower, upper).alias("Passed"),
     )
-
-
-FLOOD_MARKER = "USFL"
-FOLDED_CLIENT_PORTFOLIO = "USFL_Other_Clayton"
-
-
-def flood_label() -> Column:
-    """Flood databases report every portfolio whose name mentions Clay as one line."""
-    return F.when(F.col("PORTNAME").ilike("%clay%"), F.lit(FOLDED_CLIENT_PORTFOLIO)).otherwise(F.col("PORTNAME"))
-
-
-def _merge(parts: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Outer-merge frames keyed alike with disjoint measures: union, then one aggregate per key."""
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    return merged.groupBy(*keys).agg(*[F.max(c).alias(c) for c in merged.columns if c not in keys])
-
-
-STORE_MEASURES = (
-    "PolicyCount", "PolicyPremium", "PolicyLimit", "AttachmentPoint", "PolicyDeductible", "PolicySublimit",
-    "LocationCountDistinct", "LocationCountCampus", "TotalReplacementValue", "LocationLimit", "LocationDeductible",
-)
-
-
-def store_checkpoint(
-    portfolio: DataFrame, portacct: DataFrame, policy: DataFrame, location: DataFrame, db_filter: Column
-) -> DataFrame:
-    """3d merged: one row per (db_name, PORTNAME) with eleven measures.
-
-    Non-flood databases count joined policy rows and add site and coverage
-    deductibles. Flood databases fold Clay portfolios into one line, count
-    distinct accounts, and take coverage deductibles only, except commercial
-    portfolios, which add the wind site deductible. Measures a side lacks are 0.
-    """
-    flood_db = F.col("db_name").contains(FLOOD_MARKER)
-    parts = []
-    for is_flood in (False, True):
-        dbf = db_filter & (flood_db if is_flood else ~flood_db)
-        label = flood_label() if is_flood else None
-        pol = policy_totals(portfolio, portacct, policy, dbf, label)
-        loc = location_totals(portfolio, portacct, location, dbf, label)
-        commercial = F.col("PORTNAME").ilike("%commercial%")
-        pol = pol.select(
-            "db_name", "PORTNAME",
-            (F.col("Accounts") if is_flood else F.col("PolicyCount")).alias("PolicyCount"),
-            "PolicyPremium", "PolicyLimit", F.col("Attachment").alias("AttachmentPoint"), "PolicyDeductible",
-        )
-        loc_ded = (
-            F.when(commercial, F.coalesce(F.col("CoverageDeductible"), F.lit(0)) + F.coalesce(F.col("WindSiteDeductible"), F.lit(0)))
-            .otherwise(F.col("CoverageDeductible"))
-            if is_flood else F.col("Deductible")
-        )
-        loc = loc.select(
-            "db_name", "PORTNAME", F.col("DistinctLocations").alias("LocationCountDistinct"),
-            F.col("LocationRows").alias("LocationCountCampus"), F.col("TotalValue").alias("TotalReplacementValue"),
-            F.col("TotalLimit").alias("LocationLimit"), loc_ded.cast(TOTAL).alias("LocationDeductible"),
-        )
-        parts.append(_merge([pol, loc], ["db_name", "PORTNAME"]))
-    merged = parts[0].unionByName(parts[1])
-    zero = F.lit(0)
-    return merged.select(
-        "db_name", "PORTNAME",
-        *[F.coalesce(F.col(c), zero).cast("bigint" if c.startswith(("PolicyCount", "LocationCount")) else TOTAL)
-          .alias(c) if c in merged.columns else F.lit(None).cast(TOTAL).alias(c) for c in STORE_MEASURES],
-    )
-
-
-def commercial_terms(
-    portfolio: DataFrame, portacct: DataFrame, policy: DataFrame, location: DataFrame, db_filter: Column
-) -> DataFrame:
-    """3d commercial flood terms per commercial portfolio of the flood databases.
-
-    Blanket limit, coverage deductibles plus the wind site deductible. The
-    policy-coverage limits and policy conditions (sublimits) are not part of
-    the store extract, so ``PolicyCoverageLimit`` and ``PolicySublimit`` are NULL.
-    """
-    dbf = db_filter & F.col("db_name").contains(FLOOD_MARKER)
-    commercial = portfolio.filter(F.col("PORTNAME").ilike("%commercial%"))
-    pol = policy_totals(commercial, portacct, policy, dbf)
-    loc = location_totals(commercial, portacct, location, dbf)
-    merged = _merge([
-        pol.select("db_name", "PORTNAME", F.col("PolicyLimit").alias("BlanketLimit")),
-        loc.select("db_name", "PORTNAME", "CoverageDeductible", "WindSiteDeductible"),
-    ], ["db_name", "PORTNAME"])
-    return merged.select(
-        "db_name", "PORTNAME", "BlanketLimit",
-        F.lit(None).cast(TOTAL).alias("PolicyCoverageLimit"),
-        F.lit(None).cast(TOTAL).alias("PolicySublimit"),
-        (F.coalesce(F.col("CoverageDeductible"), F.lit(0)) + F.coalesce(F.col("WindSiteDeductible"), F.lit(0)))
-        .cast(TOTAL).alias("LocationDeductible"),
-    )
