@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: ANSI semantics, UTC timestamps,
 # adaptive execution (partition coalescing and skew-join splitting at run time).
@@ -67,12 +67,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for one job's output."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
+    """A new path below the checkpoint folder for one job's output; Spark creates it when it writes there."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    What follows doesn't compute it again, nor lose it with an executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
