@@ -20,7 +20,7 @@ from exposure_engine.llm.training import fit_platt, labelled_sample, prior_logit
 from exposure_engine.llm.words import MIX_LEFT, MIX_RIGHT, Words, distinct_pairs, follows, slices, split_words
 
 BUCKETS = 1 << 17
-MAX_EXAMPLES = 4000
+MAX_EXAMPLES = 2500
 KEEP_SCORE = 0.3
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -105,7 +105,8 @@ def fit(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, label: np.ndarra
         return RuleModel(nothing, prior_logit(label))
     common = np.bincount(bucket, minlength=BUCKETS * 3)[bucket] >= 3
     row, bucket, value = row[common], bucket[common], value[common]
-    columns, bucket = np.unique(bucket, return_inverse=True)
+    used = np.bincount(bucket, minlength=BUCKETS * 3) > 0
+    columns, bucket = np.flatnonzero(used), (np.cumsum(used) - 1).astype(np.int32)[bucket]
     held = np.arange(len(label)) % 5 == 4
     if len({*label[held]}) < 2 or len({*label[~held]}) < 2:
         held = np.zeros(len(label), bool)
@@ -140,8 +141,8 @@ def train_rule_model(documents: DataFrame, labels: DataFrame, max_examples: int
     sample = labelled_sample(documents, labels, "quality", max_examples)
     table = sample.mapInArrow(extract, "label int, ngrams array<int>, shares array<float>").toArrow().combine_chunks()
     ngrams, shares = table["ngrams"].combine_chunks(), table["shares"].combine_chunks()
-    row = np.repeat(np.arange(len(table)), ngrams.value_lengths().to_numpy(zero_copy_only=False)) if len(table) else np.zeros(0, np.int64)
-    return fit(row, ngrams.flatten().to_numpy().astype(np.int64), shares.flatten().to_numpy().astype(float), table["label"].to_numpy().astype(int))
+    row = np.repeat(np.arange(len(table), dtype=np.int32), ngrams.value_lengths().to_numpy(zero_copy_only=False)) if len(table) else np.zeros(0, np.int32)
+    return fit(row, ngrams.flatten().to_numpy(), shares.flatten().to_numpy(), table["label"].to_numpy().astype(int))
 
 
 def repeated_words(words: Words) -> np.ndarray:

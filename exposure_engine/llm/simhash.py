@@ -21,6 +21,8 @@ MAX_BITS = 2
 HASH_SEED = 42
 BLOCK_BITS = 16
 REFERENCES = 16
+# Each shingle takes some hundred bytes of memory while its text is at hand.
+SLICE_BYTES = 1 << 20
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -66,7 +68,7 @@ def with_fingerprint(documents: DataFrame, name: str, shingle_words: int = SHING
     """``documents`` with the fingerprint of their text as a signed 64-bit column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, limit=SLICE_BYTES):
             own = pa.array(fingerprints(piece.column("text"), shingle_words).view(np.int64))
             yield pa.RecordBatch.from_arrays([*piece.columns, own], [*piece.schema.names, name])
 
