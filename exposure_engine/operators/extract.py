@@ -128,7 +128,7 @@ def wildfire_suppression(
     """1 (active suppression) for eligible California dwellings, else 0 (unknown).
 
     Eligible: California, fire-following cover, mobile home or single-family
-    dwelling, product not 09/69, policy not excluded; business unit Clay also
+    dwelling, product not 09/69, policy not excluded, business unit known; Clay also
     needs an effective date on or after ``clay_effective_from``.
     """
     base = (
@@ -139,6 +139,7 @@ def wildfire_suppression(
     )
     if excluded_policies:
         base = base & F.coalesce(~F.col("PolicyNumber").isin(*excluded_policies), F.lit(False))
+    base = base & F.col("BusinessUnit").isNotNull()
     clay = norm_equals("BusinessUnit", "clay")
     dated = F.coalesce(F.col("EffectiveDate") >= F.lit(clay_effective_from), F.lit(False))
     return F.when(base & (~clay | dated), F.lit(1)).otherwise(F.lit(0))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.joins import bounded_broadcast
 from exposure_engine.functions.terms import coverage_sum
 from exposure_engine.functions.text import norm
 from exposure_engine.operators.extract import account_columns, location_terms
@@ -51,7 +50,7 @@ def file_totals(
     joined = accounts.select("ACCNTNUM", "ACCNTNAME", "USERTXT2", "POLICYUSERTXT1", "BLANPREAMT", "BLANLIMAMT").join(
         loc, F.col("ACCNTNUM") == F.col("LOC_ACCNTNUM"), "left"
     )
-    lookup = bounded_broadcast(product_groups.select(norm("product_group_roe").alias("k"), "Product_group"))
+    lookup = product_groups.select(norm("product_group_roe").alias("k"), "Product_group")
     clay = F.coalesce(F.col("USERTXT2") == "Clay", F.lit(False))
     not_clay = F.coalesce(F.col("USERTXT2") != "Clay", F.lit(False))
     keyed = joined.withColumn("k", F.when(not_clay, norm("ACCNTNAME")))
@@ -184,7 +183,7 @@ def stacked_file_totals(working: DataFrame, product_groups: DataFrame, profiles:
         locations, (accounts["profile"] == locations["profile"]) & (F.col("ACCNTNUM") == F.col("LOC_ACCNTNUM")),
         "left",
     ).drop(locations["profile"])
-    lookup = bounded_broadcast(product_groups.select(norm("product_group_roe").alias("k"), "Product_group"))
+    lookup = product_groups.select(norm("product_group_roe").alias("k"), "Product_group")
     clay = F.coalesce(F.col("USERTXT2") == "Clay", F.lit(False))
     not_clay = F.coalesce(F.col("USERTXT2") != "Clay", F.lit(False))
     us_profiles = [p for p in profiles if PROFILES[p].territory == "US"]

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.joins import bounded_broadcast
 from exposure_engine.functions.terms import coverage_sum, year_built
 from exposure_engine.functions.text import trimmed_in
 from exposure_engine.operators.extract import account_file, location_file
@@ -45,7 +44,7 @@ def association_rows(working: DataFrame, associations: DataFrame, product_types:
     Names match exactly; a name listed twice in the lookup yields both numbers,
     an unlisted name drops the row.
     """
-    lookup = bounded_broadcast(associations.select("AssociationName", "AssociationAcctNum"))
+    lookup = associations.select("AssociationName", "AssociationAcctNum")
     return working.filter(trimmed_in("ProductType", product_types)).join(lookup, "AssociationName")
 
 

@@ -15,31 +15,8 @@ from pyspark.sql import functions as F
 
 from exposure_engine.operators.job_status import ACTIVE_STATUSES, TRACKING_SCHEMA, current_status
 
-# Reporting rule per (skipped, status): report status, how age is measured,
-# next action and whether the job is terminal.
-SKIPPED_ACTION = "Recon Batch OR Check for Manually Completed Job on the platform"
-JOB_STATUS_RULES = (
-    (False, "INITIATED", "UNSUBMITTED", "now - created", "Submit Batch", False),
-    (False, "SUBMITTED", "ACTIVE", "now - submitted", "Track Batch", False),
-    (False, "QUEUED", "ACTIVE", "now - submitted", "Track Batch", False),
-    (False, "PENDING", "ACTIVE", "now - submitted", "Track Batch", False),
-    (False, "RUNNING", "ACTIVE", "now - submitted", "Track Batch", False),
-    (False, "CANCEL_REQUESTED", "ACTIVE", "now - submitted", "Track Batch", False),
-    (False, "CANCELLING", "ACTIVE", "now - submitted", "Track Batch", False),
-    (False, "FINISHED", "FINISHED", "completed - submitted", "", True),
-    (False, "FAILED", "FAILED", "completed - submitted", "Resubmit OR Skip after Manual Operation on the platform", True),
-    (False, "CANCELLED", "CANCELLED", "completed - submitted", "Skip Configuration OR Resubmit", True),
-    (False, "ERROR", "ERROR", "updated - created", "Resubmit OR Skip after Manual Operation on the platform", True),
-    (True, "INITIATED", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "SUBMITTED", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "QUEUED", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "PENDING", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "RUNNING", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "FINISHED", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "FAILED", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "CANCELLED", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-    (True, "ERROR", "SKIPPED", "updated - created", SKIPPED_ACTION, True),
-)
+# What the operator of a batch does about an unskipped job, by its status. Jobs in flight are only watched.
+NEXT_ACTIONS = {"INITIATED": "submit", "FINISHED": "none", "FAILED": "repair", "ERROR": "repair", "CANCELLED": "decide"}
 
 
 def jobs_from_status_log(log: DataFrame) -> DataFrame:
@@ -66,24 +43,21 @@ def _hours(later: Column, earlier: Column) -> Column:
 
 def job_report(jobs: DataFrame, as_of) -> DataFrame:
     """Per job: report status, next action, terminal flag, age in hours, success and attention flags."""
-    spark = jobs.sparkSession
-    rules = F.broadcast(spark.createDataFrame(
-        list(JOB_STATUS_RULES),
-        "skipped boolean, status string, report_status string, age_rule string, next_best_action string, "
-        "is_terminal boolean",
-    ))
-    now = F.lit(as_of).cast("timestamp")
-    age = (
-        F.when(F.col("age_rule") == "now - created", _hours(now, F.col("created_ts")))
-        .when(F.col("age_rule") == "now - submitted", _hours(now, F.col("submitted_ts")))
-        .when(F.col("age_rule") == "completed - submitted", _hours(F.col("completed_ts"), F.col("submitted_ts")))
-        .when(F.col("age_rule") == "updated - created", _hours(F.col("updated_ts"), F.col("created_ts")))
-    )
-    return jobs.join(rules, ["skipped", "status"], "left").select(
-        "job_id", "batch_id", "job_type", "status", "skipped", "report_status", "next_best_action", "is_terminal",
-        F.round(age, 4).alias("age_hours"),
-        ((F.col("status") == "FINISHED") & ~F.col("skipped")).alias("is_successful"),
-        F.col("status").isin("FAILED", "CANCELLED", "ERROR").alias("needs_attention"),
+    status, skipped = F.col("status"), F.col("skipped")
+    moving = status.isin(*ACTIVE_STATUSES)
+    over = skipped | ~(moving | (status == "INITIATED"))
+    # A job's age runs from its submission, or creation, to its end, or the last that was seen of it.
+    begin = F.coalesce("submitted_ts", "created_ts")
+    end = F.when(over, F.coalesce("completed_ts", "updated_ts")).otherwise(F.lit(as_of).cast("timestamp"))
+    action = F.when(skipped, "none").when(moving, "watch")
+    for known, what in NEXT_ACTIONS.items():
+        action = action.when(status == known, what)
+    return jobs.select(
+        *[c for c in jobs.columns if c in ("configuration_id", "cycle_id")], "job_id", "batch_id", "job_type", "status", "skipped",
+        F.when(skipped, "SKIPPED").when(moving, "ACTIVE").when(status == "INITIATED", "UNSUBMITTED").otherwise(status).alias("report_status"),
+        action.alias("next_best_action"), over.alias("is_terminal"), F.round(_hours(end, begin), 4).alias("age_hours"),
+        ((status == "FINISHED") & ~skipped).alias("is_successful"),
+        status.isin("FAILED", "CANCELLED", "ERROR").alias("needs_attention"),
         "created_ts", "submitted_ts", "completed_ts", "updated_ts",
     )
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from exposure_engine.functions.render import double_text
 from exposure_engine.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, numbers_match
 from exposure_engine.operators.loss_diff import PAIR
-from exposure_engine.functions.joins import bounded_broadcast
 
 RETURN_PERIODS = (2.0, 5.0, 10.0, 25.0, 50.0, 100.0, 200.0, 250.0, 500.0, 1000.0, 5000.0, 10000.0)
 BUCKETS_PER_DECADE = 20
@@ -53,21 +52,13 @@ def occurrence_curves(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = rows.withColumn("within", F.sum("rate").over(inside)).join(offsets, [*KEY, "bucket"]) \
         .withColumn("cum", F.col("offset") + F.col("within"))
-    targets = F.array(*[
-        F.struct(F.lit(t).alias("t"), F.lit(-math.log1p(-1.0 / t)).alias("r")) for t in return_periods
-    ])
-    crossing = running.select(
-        *KEY, "loss",
-        F.filter(targets, lambda x: (x["r"] > F.col("cum") - F.col("rate")) & (x["r"] <= F.col("cum"))).alias("hit"),
-    ).filter(F.size("hit") > 0).select(*KEY, "loss", F.explode("hit").alias("h"))
-    points = crossing.groupBy(*KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("h.t"), F.col("loss")))).alias("m")
-    )
+    # Of all losses whose running rate reaches a target, the largest is the curve's point.
+    points = [F.max(F.when(F.col("cum") >= -math.log1p(-1.0 / t), F.col("loss"))) for t in return_periods]
+    reached = running.groupBy(*KEY).agg(F.array(*[F.coalesce(x, F.lit(0.0)) for x in points]).alias("positionValues"))
     grid = F.array(*[F.lit(t) for t in return_periods])
-    return points.select(
-        *KEY, F.lit("OEP").alias("epType"), grid.alias("returnPeriods"),
-        F.transform(grid, lambda t: F.coalesce(F.try_element_at(F.col("m"), t), F.lit(0.0))).alias("positionValues"),
-    )
+    analyses = events.select(*KEY).distinct().join(reached, KEY, "left")
+    nothing = F.array(*[F.lit(0.0) for _ in return_periods])
+    return analyses.select(*KEY, F.lit("OEP").alias("epType"), grid.alias("returnPeriods"), F.coalesce("positionValues", nothing).alias("positionValues"))
 
 
 def portfolio_statistics(events: DataFrame) -> DataFrame:
@@ -87,7 +78,7 @@ def portfolio_statistics(events: DataFrame) -> DataFrame:
 
 
 def _tag(frame: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    p = bounded_broadcast(pairs.select(*PAIR))
+    p = pairs.select(*PAIR)
     base = frame.join(p, frame["analysis_id"] == p["baseline_id"]).drop("analysis_id")
     cand = frame.join(p, frame["analysis_id"] == p["candidate_id"]).drop("analysis_id")
     return base, cand

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.joins import bounded_broadcast
 from exposure_engine.functions.render import double_text
 from exposure_engine.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, numbers_match, text_match
 
@@ -44,7 +43,7 @@ def align(
         F.struct(F.col("candidate_id").alias("analysis_id"), F.lit(False).alias("is_b")),
     )).alias("s")).select(*PAIR, "s.analysis_id", "s.is_b")
     rec = F.struct(*[F.col(f) for f in fields])
-    both = results.join(bounded_broadcast(sides), "analysis_id").select(
+    both = results.join(sides, "analysis_id").select(
         *PAIR, "perspective", *keys, "is_b", F.col(order).alias("_o"), rec.alias("r")
     )
     return both.groupBy(*PAIR, "perspective", *keys).agg(

@@ -14,26 +14,6 @@ from pyspark.sql import functions as F
 
 from exposure_engine.functions.text import in_caribbean, in_us, is_no, is_yes, norm, norm_equals, trimmed_in
 
-# Hurricane reporting-bucket patterns (SQL LIKE, case-insensitive) and the line
-# of business each gives; the first match wins, in this order.
-HURRICANE_LOB_PATTERNS = (
-    ("%ABIC%", "ABIC"),
-    ("%ASIC%", "ASIC"),
-    ("%GH - HU - FLxFHCF%", "GH FLxFHCF"),
-    ("%GH - HU - xFL%", "GH xFL"),
-    ("%Geico HO - GH - HU - xFL%", "GH xFL GCO"),
-    ("%GS - HU - FLxFHCF%", "GS FLxFHCF"),
-    ("%GS - HU - xFL%", "GS xFL"),
-)
-# Caribbean reporting-bucket patterns and their line of business; else "LOB".
-CARIBBEAN_LOB_PATTERNS = (
-    ("%Banco%", "Banco Popular"),
-    ("%First%", "First Bank"),
-    ("%Oriental%", "Oriental"),
-    ("%lend%", "xScotia xLending"),
-)
-
-
 @dataclass(frozen=True)
 class Profile:
     name: str
@@ -42,12 +22,14 @@ class Profile:
     prefix: str  # vendor file column prefix: EQ, FR, TO, WS or FL
     policy_type: int
     bucket: str  # reporting bucket column written to USERDEF1
-    lob: str  # "business_unit", "hurricane", "caribbean", "territory_unit" or "constant"
+    lob: str  # "business_unit", "bucket", "territory_unit" or "constant"
     construction: str = "ConstCode_EQ"
     extra_location: tuple[tuple[str, str], ...] = ()
     flood_kind: str | None = None  # None, "commercial", "excess", "other"
     drop_account_columns: tuple[str, ...] = field(default=())
     wildfire_suppression: bool = False
+    # For lob "bucket": (SQL LIKE pattern of the reporting bucket, line of business); the first match wins.
+    lob_patterns: tuple[tuple[str, str], ...] = ()
 
     @property
     def is_flood(self) -> bool:
@@ -65,8 +47,8 @@ class Profile:
         if n in ("USHU_Full", "USIF_Full"):
             return in_us() & is_yes("HUModeled") & is_yes("Flood_Flag_Total")
         if n == "USHU_Leak":
-            # Everything hurricane-modelled that is not flagged full flood (NULL included).
-            return in_us() & is_yes("HUModeled") & ~is_yes("Flood_Flag_Total")
+            # Hurricane-modelled and flagged as other than full flood; without a flag a row is in neither file.
+            return in_us() & is_yes("HUModeled") & F.col("Flood_Flag_Total").isNotNull() & ~is_yes("Flood_Flag_Total")
         if n in ("CBEQ", "CBHU"):
             cover = "EarthquakeCoverage" if n == "CBEQ" else "HurricaneCoverage"
             bucket = F.col(self.bucket)
@@ -88,14 +70,8 @@ class Profile:
         if self.lob == "business_unit":
             bu = F.col("BusinessUnit")
             return F.when(bu == "Lend", "Lend").when(bu == "Prop", "Prop").otherwise("LOB")
-        if self.lob in ("hurricane", "caribbean"):
-            patterns = HURRICANE_LOB_PATTERNS if self.lob == "hurricane" else CARIBBEAN_LOB_PATTERNS
-            expr = None
-            for pattern, label in patterns:
-                cond = F.col(self.bucket).ilike(pattern)
-                expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-            default = F.lit(None).cast("string") if self.lob == "hurricane" else F.lit("LOB")
-            return expr.otherwise(default)
+        if self.lob == "bucket":
+            return F.coalesce(*[F.when(F.col(self.bucket).ilike(pattern), label) for pattern, label in self.lob_patterns], F.lit("LOB"))
         if self.lob == "territory_unit":
             return (
                 F.when(in_caribbean(), F.lit("FLD Other CB"))
@@ -121,15 +97,15 @@ PROFILES: dict[str, Profile] = {
                 wildfire_suppression=True),
         Profile("USOW", "US", "TH", "TO", 3, "OW_Bucket", "business_unit", construction="ConstCode_HU",
                 extra_location=_ROOF + (("CLADSYS", "CladCode_HU"), ("SKYLIGHTS", "Skylight_Code"))),
-        Profile("USHU_Full", "US", "HU", "WS", 2, "HU_Bucket", "hurricane", construction="ConstCode_HU",
+        Profile("USHU_Full", "US", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU",
                 extra_location=_ROOF + (("CLADSYS", "CladCode_HU"),),
                 drop_account_columns=("POLICYUSERTXT2",)),
-        Profile("USHU_Leak", "US", "HU", "WS", 2, "HU_Bucket", "hurricane", construction="ConstCode_HU"),
-        Profile("USIF_Full", "US", "HU", "FL", 4, "HU_Bucket", "hurricane", construction="ConstCode_HU",
+        Profile("USHU_Leak", "US", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU"),
+        Profile("USIF_Full", "US", "HU", "FL", 4, "HU_Bucket", "bucket", construction="ConstCode_HU",
                 extra_location=_ROOF + (("CLADSYS", "CladCode_HU"),),
                 drop_account_columns=("POLICYUSERTXT2",)),
-        Profile("CBEQ", "CB", "EQ", "EQ", 1, "EQ_Bucket", "caribbean"),
-        Profile("CBHU", "CB", "HU", "WS", 2, "HU_Bucket", "caribbean", construction="ConstCode_HU",
+        Profile("CBEQ", "CB", "EQ", "EQ", 1, "EQ_Bucket", "bucket"),
+        Profile("CBHU", "CB", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU",
                 extra_location=_ROOF + (("CLADSYS", "CladCode_HU"),)),
         Profile("USFL_Commercial", "ANY", "Flood", "WS", 2, "FLD_Bucket", "constant",
                 construction="ConstCode_HU", flood_kind="commercial"),

@@ -43,8 +43,8 @@ class Rule:
     client: str | None = None
 
 
-# Client-name patterns of the two client sub-portfolios.
-DEFAULT_CLIENT_PATTERNS = ("21st Mort", "Homes")
+# Client-name patterns of the two client sub-portfolios: placeholders, to be given for each cycle.
+DEFAULT_CLIENT_PATTERNS = ("client a", "client b")
 
 
 def default_rules(client_patterns: tuple[str, str] = DEFAULT_CLIENT_PATTERNS) -> tuple[Rule, ...]:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.joins import bounded_broadcast
 from exposure_engine.functions.money import TOTAL, sum_present, times
 
 DEFAULT_PERIOD = "202512"
@@ -65,7 +64,7 @@ def memberships(
     ``label`` replaces the portfolio name (to fold several portfolios into one report line).
     """
     name = label if label is not None else F.col("PORTNAME")
-    ports = bounded_broadcast(
+    ports = (
         portfolio.filter(db_filter).select("db_name", "PORTINFOID", name.alias("PORTNAME"))
     )
     return portacct.filter(db_filter).join(ports, ["db_name", "PORTINFOID"])
@@ -259,7 +258,7 @@ def distribution_check(
             F.col("GeocodeDescription").alias("d"), F.col("expected").cast("double").alias("e"),
             F.col("threshold").cast("double").alias("t"))).alias("rules"))
         exploded = per_portfolio.withColumn("import_file", file_col).join(
-            bounded_broadcast(rules), "import_file"
+            rules, "import_file"
         ).select("db_name", "PORTNAME", "total", "levels", F.explode("rules").alias("r"))
     else:
         fixed = F.array(*[
@@ -282,7 +281,7 @@ def distribution_check(
 
 
 FLOOD_MARKER = "USFL"
-FOLDED_CLIENT_PORTFOLIO = "USFL_Other_Clayton"
+FOLDED_CLIENT_PORTFOLIO = "USFL_Other_Clay"
 
 
 def flood_label() -> Column:
@@ -343,7 +342,7 @@ def store_checkpoint(
     return merged.select(
         "db_name", "PORTNAME",
         *[F.coalesce(F.col(c), zero).cast("bigint" if c.startswith(("PolicyCount", "LocationCount")) else TOTAL)
-          .alias(c) if c in merged.columns else F.lit(None).cast(TOTAL).alias(c) for c in STORE_MEASURES],
+          .alias(c) if c in merged.columns else zero.cast(TOTAL).alias(c) for c in STORE_MEASURES],
     )
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.joins import bounded_broadcast
 
 REF_MISSING_PARENT = "REF-001"
 
@@ -67,7 +66,7 @@ def children_checks(
         .groupBy("db_name")
         .agg(F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("has_loc").isNull()).alias("no_loc"))
     )
-    per_db = bounded_broadcast(dbs).join(base_count, "db_name", "left").join(member_stats, "db_name", "left")
+    per_db = dbs.join(base_count, "db_name", "left").join(member_stats, "db_name", "left")
     bases = F.coalesce(F.col("bases"), F.lit(0))
     accounts = F.coalesce(F.col("accounts"), F.lit(0))
     no_loc = F.coalesce(F.col("no_loc"), F.lit(0))

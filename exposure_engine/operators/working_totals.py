@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposure_engine.functions.joins import bounded_broadcast
 from exposure_engine.functions.terms import coverage_sum, limit_with_fallback, total_deductible
 from exposure_engine.functions.text import in_caribbean, in_us, is_no, is_yes, norm, norm_equals, trimmed_in
 from exposure_engine.sources.schemas import COVERAGES, PERIL_SITE_DEDUCTIBLE
@@ -79,7 +78,7 @@ def working_totals(
         *[f"{p}Ded_Cov{c}" for p in ("EQ", "FF", "HU", "TH") for c in COVERAGES],
         *[PERIL_SITE_DEDUCTIBLE[p] for p in ("EQ", "FF", "HU", "TH")],
     )
-    lookup = bounded_broadcast(
+    lookup = (
         product_groups.select(norm("product_group_roe").alias("group_key"), F.col("Product_group"))
     )
     labelled = tagged.join(lookup, "group_key", "left").filter(
@@ -163,7 +162,7 @@ def working_totals_commercial(working: DataFrame, associations: DataFrame) -> Da
     location file writes them; the policy count is distinct associations.
     """
     fb = working.filter(trimmed_in("ProductType", ("FB",)))
-    lookup = bounded_broadcast(associations.select("AssociationName", "AssociationAcctNum"))
+    lookup = associations.select("AssociationName", "AssociationAcctNum")
     limit_type = F.col("BLANKET_LIMIT_TYPE")
     separate = F.col("SEPERATE_BLANKET_BUILDING_AND_CONTENT")
     per_occ = F.coalesce(limit_type == "Policy Level Per Occurrence", F.lit(False))

@@ -1,76 +1,25 @@
-"""Name -> job function, for the command line and for cross-checking jobs."""
+"""Job name -> function, for the command line.
+
+Every public function of the job modules that takes ``(spark, base_dir)`` is a job.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.plans import checkpoints, exposure, jobs, ledger, publish, quality, results, segmentation, store, store_validation
+from exposure_engine.plans import checkpoints, cycles, exposure, jobs, ledger, publish, quality, results, segmentation, store, store_validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    "earthquake_account_file": exposure.earthquake_account_file,
-    "earthquake_location_file": exposure.earthquake_location_file,
-    "working_control_totals": exposure.working_control_totals,
-    "working_totals_excess_flood": exposure.working_totals_excess_flood,
-    "select_current_stores": store.select_current_stores,
-    "store_policy_totals": store.store_policy_totals,
-    "store_location_totals": store.store_location_totals,
-    "store_deductibles": store.store_deductibles,
-    "geocode_summary": store.geocode_summary,
-    "geocode_distribution_check": store.geocode_distribution_check,
-    "reconcile_store_vs_geocode": store.reconcile_store_vs_geocode,
-    "reconciliation_wide_report": store.reconciliation_wide_report,
-    "reconciliation_summary": store.reconciliation_summary,
-    "reconcile_store_periods": store.reconcile_store_periods,
-    "store_reference_checks": store.store_reference_checks,
-    "store_children_checks": store.store_children_checks,
-    "load_analysis_pairs": results.load_analysis_pairs,
-    "compare_event_losses": results.compare_event_losses,
-    "compare_event_losses_sampled": results.compare_event_losses_sampled,
-    "largest_event_loss_difference": results.largest_event_loss_difference,
-    "validate_analysis_pairs": results.validate_analysis_pairs,
-    "results_scorecard": results.results_scorecard,
-    "job_status_transitions": jobs.job_status_transitions,
-    "current_job_status": jobs.current_job_status,
-    "job_durations": jobs.job_durations,
-    "batch_status_rollup": jobs.batch_status_rollup,
-    "monitor_active_batches": jobs.monitor_active_batches,
-    "create_sub_portfolios": segmentation.create_sub_portfolios,
-    "sub_portfolio_summary": segmentation.sub_portfolio_summary,
-    "segment_by_inception": segmentation.segment_by_inception,
-    "commercial_flood_accounts": exposure.commercial_flood_accounts,
-    "excess_flood_accounts": exposure.excess_flood_accounts,
-    "attach_elevation": exposure.attach_elevation,
-    "commercial_flood_locations": exposure.commercial_flood_locations,
-    "excess_flood_locations": exposure.excess_flood_locations,
-    "split_campus_locations": exposure.split_campus_locations,
-    "fire_following_extract": exposure.fire_following_extract,
-    "wildfire_extract": exposure.wildfire_extract,
-    "other_wind_extract": exposure.other_wind_extract,
-    "hurricane_extract": exposure.hurricane_extract,
-    "caribbean_extract": exposure.caribbean_extract,
-    "other_flood_extract": exposure.other_flood_extract,
-    "extract_import_files": exposure.extract_import_files,
-    "working_table_quality": quality.working_table_quality,
-    "lookup_key_conflicts": quality.lookup_key_conflicts,
-    "working_totals_commercial_flood": checkpoints.working_totals_commercial_flood,
-    "working_totals_other_flood": checkpoints.working_totals_other_flood,
-    "file_control_totals": checkpoints.file_control_totals,
-    "reconcile_working_vs_files": checkpoints.reconcile_working_vs_files,
-    "reconcile_files_vs_store": checkpoints.reconcile_files_vs_store,
-    "control_totals_checkpoint": checkpoints.control_totals_checkpoint,
-    "store_control_totals": store.store_control_totals,
-    "store_commercial_terms": store.store_commercial_terms,
-    "exceedance_curves": results.exceedance_curves,
-    "compare_ep_curves": results.compare_ep_curves,
-    "compare_statistics_and_settings": results.compare_statistics_and_settings,
-    "job_report": ledger.job_report,
-    "batch_report": ledger.batch_report,
-    "pending_work": ledger.pending_work,
-    "publish_period_variables": publish.publish_period_variables,
-    "store_validation_report": store_validation.store_validation_report,
-    "store_violation_counts": store_validation.store_violation_counts,
-}
+MODULES = (exposure, checkpoints, store, segmentation, results, quality, store_validation, jobs, ledger, cycles, publish)
+
+
+def _is_job(module, name: str, value) -> bool:
+    own = inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    return own and list(inspect.signature(value).parameters)[:2] == ["spark", "base_dir"]
+
+
+JOBS: dict[str, Job] = {name: value for module in MODULES for name, value in vars(module).items() if _is_job(module, name, value)}

@@ -11,9 +11,9 @@ cand AS (
 acct AS (
     SELECT c.db_name, c.ACCGRPID, lower(trim(x.USERTXT1)) AS t1, lower(trim(x.USERTXT2)) AS t2,
            EXISTS (SELECT 1 FROM edm_policy p WHERE p.db_name = c.db_name AND p.ACCGRPID = c.ACCGRPID
-                   AND lower(trim(p.USERIDTXT1)) LIKE '%21st mort%') AS client_a,
+                   AND lower(trim(p.USERIDTXT1)) LIKE '%client a%') AS client_a,
            EXISTS (SELECT 1 FROM edm_policy p WHERE p.db_name = c.db_name AND p.ACCGRPID = c.ACCGRPID
-                   AND lower(trim(p.USERIDTXT1)) LIKE '%homes%') AS client_b
+                   AND lower(trim(p.USERIDTXT1)) LIKE '%client b%') AS client_b
     FROM cand c JOIN edm_account x ON x.db_name = c.db_name AND x.ACCGRPID = c.ACCGRPID
 ),
 rules(pos, rule) AS (

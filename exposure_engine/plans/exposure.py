@@ -94,43 +94,45 @@ def split_campus_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _profile_locations(spark: SparkSession, base_dir: str, profiles: tuple[str, ...]) -> DataFrame:
+def _profile_extract(spark: SparkSession, base_dir: str, profiles: tuple[str, ...]) -> DataFrame:
+    """Rows of the profiles' account and location files, told apart by ``profile`` and ``file``.
+
+    Columns that only one of the files has are NULL in the other's rows.
+    """
     t = Tables(spark, base_dir)
     return _union([
-        location_file(t.exposure_working, p).select(F.lit(p).alias("profile"), "*") for p in profiles
+        df.select(F.lit(p).alias("profile"), F.lit(kind).alias("file"), "*") for p in profiles for kind, df in _profile_files(t, p).items()
     ])
 
 
 def fire_following_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """US fire-following location file: FF terms under the earthquake prefix."""
-    return _profile_locations(spark, base_dir, ("USFF",))
+    """US fire-following files: FF terms under the earthquake prefix."""
+    return _profile_extract(spark, base_dir, ("USFF",))
 
 
 def wildfire_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """US wildfire location file: FR prefix, roof and skylight columns, California suppression flag."""
-    return _profile_locations(spark, base_dir, ("USWF",))
+    """US wildfire files: FR prefix, roof and skylight columns, California suppression flag."""
+    return _profile_extract(spark, base_dir, ("USWF",))
 
 
 def other_wind_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """US tornado/hail location file under the TO prefix."""
-    return _profile_locations(spark, base_dir, ("USOW",))
+    """US tornado and hail files under the TO prefix."""
+    return _profile_extract(spark, base_dir, ("USOW",))
 
 
 def hurricane_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """US hurricane location files: full-flood, leak, and the inland-flood twin of full."""
-    return _profile_locations(spark, base_dir, ("USHU_Full", "USHU_Leak", "USIF_Full"))
+    """US hurricane files: full-flood, leak, and the inland-flood twin of full."""
+    return _profile_extract(spark, base_dir, ("USHU_Full", "USHU_Leak", "USIF_Full"))
 
 
 def caribbean_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Caribbean earthquake and hurricane location files (PR gives PRI, VI gives VIR)."""
-    return _profile_locations(spark, base_dir, ("CBEQ", "CBHU"))
+    """Caribbean earthquake and hurricane files (PR gives PRI, VI gives VIR)."""
+    return _profile_extract(spark, base_dir, ("CBEQ", "CBHU"))
 
 
 def other_flood_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Other-flood account file: limit from modelled flood value, attachment, deductible fallback."""
-    t = Tables(spark, base_dir)
-    accounts, _ = flood.other_flood_files(t.exposure_working, "USFL_Other")
-    return accounts
+    """Other-flood files: limit from modelled flood value, attachment, deductible fallback."""
+    return _profile_extract(spark, base_dir, ("USFL_Other",))
 
 
 def extract_import_files(

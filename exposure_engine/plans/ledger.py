@@ -1,4 +1,4 @@
-"""Run-ledger reports: jobs and batches as derived from the status log."""
+"""Reports over the jobs and batches of the run ledger, and the poller's pending work."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_engine.operators import ledger
+from exposure_engine.operators.cycles import ledger_jobs
 from exposure_engine.sources.tables import Tables
 
 
 def _jobs_and_as_of(spark: SparkSession, base_dir: str, as_of):
-    log = Tables(spark, base_dir).job_status_log
-    jobs = ledger.jobs_from_status_log(log)
+    entries = Tables(spark, base_dir).ledger_entries
     if as_of is None:
-        # Reports are as of the newest observation, so a rerun gives the same ages.
-        as_of = log.agg(F.max("tracked_ts")).first()[0]
-    return jobs, as_of
+        # Reports are as of the newest entry, so a rerun gives the same ages.
+        as_of = entries.agg(F.max(F.greatest("created_ts", "submitted_ts", "completed_ts"))).first()[0]
+    return ledger_jobs(entries), as_of
 
 
 def job_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

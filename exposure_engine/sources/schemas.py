@@ -120,7 +120,14 @@ JOB_STATUS_LOG = _struct([
     ("job_status", T.StringType()), ("tracking_data", T.StringType()),
 ])
 
+LEDGER_ENTRIES = _struct([
+    ("entry_id", T.LongType()), ("kind", T.StringType()), ("parent_id", T.LongType()), ("name", T.StringType()), ("num", T.IntegerType()),
+    ("stage_num", T.IntegerType()), ("stage_name", T.StringType()), ("status", T.StringType()), ("skipped", T.BooleanType()), ("override_id", T.LongType()),
+    ("created_ts", T.TimestampType()), ("submitted_ts", T.TimestampType()), ("completed_ts", T.TimestampType()), ("output_data", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
+    "ledger_entries": LEDGER_ENTRIES,
     "exposure_working": WORKING,
     "product_group_lookup": PRODUCT_GROUP_LOOKUP,
     "association_lookup": ASSOCIATION_LOOKUP,

@@ -1,341 +1,136 @@
-"""Current job status maintained from the status log as a stream.
-
-The log is read with ``readStream`` from a folder that the poller appends
-Parquet files to. A stateful operator keyed by ``job_id``
-(``applyInPandasWithState``) keeps, per job:
-
-* the rows observed within ``lateness`` of the job's newest observation,
-  sorted by ``(tracked_ts, id)``, and
-* a summary of everything older: the last of those rows, its status, where
-  its run of equal statuses started, and how many rows were folded in.
-
-Late rows are placed by ``tracked_ts``, not by arrival, so as long as no row
-arrives more than ``lateness`` after a newer row of the same job, the
-streamed table equals the batch result over the whole log. State per job is
-bounded by the lateness window, not by the job's age.
-
-Each micro-batch's updated rows are written by ``foreachBatch`` to
-``<table>/stream_batch=<n>``, overwriting that folder, so a batch replayed after a
-failure replaces its own output. The status table is the newest row per
-``job_id`` across batches (:func:`read_status_table`). The checkpoint lets a
-restarted query resume without losing or double-counting rows.
+"""Tables of job status kept current from the status log as a stream.
+
+A micro-batch only says which jobs have news. These jobs are computed again
+from the whole log with the batch operators, and replace their rows in the
+table. However late a row arrives, the table therefore equals the batch result,
+and no state has to be kept between micro-batches.
+
+Tables are partitioned by a hash of the job, so that a micro-batch rewrites only the parts with
+jobs it touches. A micro-batch that is replayed after a failure writes the same rows again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from exposure_engine.operators.job_status import FINAL_STATUSES, TRACKING_SCHEMA, batch_rollup
+from exposure_engine.operators.job_status import batch_rollup, current_status, job_batches, status_transitions
+from exposure_engine.session import materialize
 from exposure_engine.sources.schemas import JOB_STATUS_LOG
 
-DEFAULT_LATENESS = pd.Timedelta(days=7)
-
-STATUS_SCHEMA = T.StructType([
-    T.StructField("job_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("last_ts", T.TimestampType()),
-    T.StructField("completed_ts", T.TimestampType()),
-    T.StructField("observations", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
 STATUS_COLUMNS = ["job_id", "status", "last_ts", "completed_ts", "observations"]
+PARTS = 32
 
-STATE_SCHEMA = T.StructType([
-    # folded prefix: last row key and status, start of its run, rows folded
-    T.StructField("p_ts", T.LongType()),
-    T.StructField("p_id", T.LongType()),
-    T.StructField("p_status", T.StringType()),
-    T.StructField("p_run_ts", T.LongType()),
-    T.StructField("p_count", T.LongType()),
-    T.StructField("p_batch", T.LongType()),
-    # recent rows, sorted by (ts, id)
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("statuses", T.ArrayType(T.StringType())),
-    T.StructField("batches", T.ArrayType(T.LongType())),
-])
-
-
-def _micros(s: pd.Series) -> list[int]:
-    return (pd.to_datetime(s).astype("datetime64[us]").astype("int64")).tolist()
-
-
-def _ts(micros: int | None) -> pd.Timestamp | None:
-    return None if micros is None else pd.Timestamp(micros, unit="us")
-
-
-def _advance(job_id: int, rows: Iterator[pd.DataFrame], state: GroupState, lateness_us: int) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        p_ts, p_id, p_status, p_run_ts, p_count, p_batch, ts, ids, statuses, batches = state.get
-        recent = list(zip(ts or [], ids or [], statuses or [], batches or []))
-    else:
-        p_ts = p_id = p_status = p_run_ts = p_batch = None
-        p_count = 0
-        recent = []
-    for pdf in rows:
-        batch = [None if pd.isna(b) else int(b) for b in pdf["batch"]]
-        recent += list(zip(
-            _micros(pdf["tracked_ts"]), pdf["id"].astype("int64").tolist(), pdf["job_status"].tolist(), batch
-        ))
-    recent.sort(key=lambda r: (r[0], r[1]))
-
-    # Rows at or before the folded prefix can no longer be ordered exactly;
-    # they still count as observations.
-    if p_ts is not None:
-        too_late = [r for r in recent if (r[0], r[1]) <= (p_ts, p_id)]
-        p_count += len(too_late)
-        recent = [r for r in recent if (r[0], r[1]) > (p_ts, p_id)]
-
-    # Walk prefix + recent rows: current status and the start of its run.
-    status, run_ts, batch_id = p_status, p_run_ts, p_batch
-    for r_ts, _r_id, r_status, r_batch in recent:
-        if r_status != status:
-            status, run_ts = r_status, r_ts
-        if r_batch is not None:
-            batch_id = r_batch
-    last_ts = recent[-1][0] if recent else p_ts
-    observations = p_count + len(recent)
-
-    # Fold rows that fell out of the lateness window into the prefix.
-    horizon = (last_ts or 0) - lateness_us
-    keep_from = 0
-    for i, (r_ts, r_id, r_status, r_batch) in enumerate(recent):
-        if r_ts >= horizon:
-            break
-        if r_status != p_status:
-            p_run_ts = r_ts
-        p_ts, p_id, p_status = r_ts, r_id, r_status
-        p_batch = r_batch if r_batch is not None else p_batch
-        p_count += 1
-        keep_from = i + 1
-    recent = recent[keep_from:]
-    state.update((
-        p_ts, p_id, p_status, p_run_ts, p_count, p_batch,
-        [r[0] for r in recent], [r[1] for r in recent], [r[2] for r in recent], [r[3] for r in recent],
-    ))
-    completed = _ts(run_ts) if status in FINAL_STATUSES else None
-    yield pd.DataFrame({
-        "job_id": [int(job_id[0])],
-        "status": [status],
-        "last_ts": [_ts(last_ts)],
-        "completed_ts": [completed],
-        "observations": [observations],
-        "batch_id": [batch_id],
-    })
-
-
-def status_updates(log_stream: DataFrame, lateness: pd.Timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming DataFrame of (job_id, status, last_ts, completed_ts, observations) updates."""
-    lateness_us = int(lateness / pd.Timedelta(microseconds=1))
-
-    def fn(key, rows, state):
-        return _advance(key, rows, state, lateness_us)
-
-    rows = log_stream.select(
-        "job_id", "id", "tracked_ts", "job_status",
-        F.from_json("tracking_data", TRACKING_SCHEMA)["batchId"].alias("batch"),
-    )
-    return rows.groupBy("job_id").applyInPandasWithState(
-        fn, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
-
-def read_log_stream(
-    spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
-) -> DataFrame:
-    """Stream the Parquet files of ``log_dir`` (only names matching ``file_pattern`` if given)."""
+def read_log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log's Parquet data, be it one file or a folder that files are added to."""
     reader = spark.readStream.schema(JOB_STATUS_LOG)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(log_dir)
+    # Streams take folders only, but a pattern may match a file as well. Then the folder above has to be named.
+    log_path = log_path.rstrip("/")
+    return reader.option("basePath", log_path.rpartition("/")[0]).parquet(f"{log_path[:-1]}[{log_path[-1]}]")
+
+
+def read_table_if_any(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def replace_jobs(table_dir: str, jobs: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in place of all rows of ``jobs`` (job_id) in the table."""
+    spark = jobs.sparkSession
+    part = F.pmod(F.xxhash64("job_id"), F.lit(PARTS)).cast("int")
+    rows = rows.withColumn("part", part)
+    old = read_table_if_any(spark, table_dir)
+    if old is not None:
+        touched = jobs.select(part.alias("part")).distinct()
+        others = old.join(touched, "part", "left_semi").join(jobs, "job_id", "left_anti")
+        # The table can't be read while it is written.
+        rows = materialize(rows.unionByName(others.select(*rows.columns)), "job-rows")
+    rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_dir)
+
+
+def _follow(
+    spark: SparkSession, log_path: str, checkpoint_dir: str, update: Callable[[DataFrame, DataFrame, int], None],
+    available_now: bool, processing_time: str, max_files_per_trigger: int | None,
+) -> StreamingQuery:
+    """Call ``update`` with the touched jobs (job_id, as_of), their whole log and the micro-batch's number."""
 
+    def run(batch: DataFrame, number: int) -> None:
+        touched = materialize(batch.groupBy("job_id").agg(F.max("tracked_ts").alias("as_of")), "touched-jobs")
+        log = batch.sparkSession.read.schema(JOB_STATUS_LOG).parquet(log_path)
+        update(touched, log.join(touched.select("job_id"), "job_id", "left_semi"), number)
 
-def _write_batch(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/stream_batch={batch_id}")
+    writer = read_log_stream(spark, log_path, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(run)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-    return write
+
+def _update_status(table_dir: str, jobs: DataFrame, log: DataFrame) -> None:
+    replace_jobs(table_dir, jobs.select("job_id"), current_status(log).join(job_batches(log), "job_id", "left"))
 
 
 def start_status_stream(
-    spark: SparkSession,
-    log_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    lateness: pd.Timedelta = DEFAULT_LATENESS,
-    available_now: bool = True,
-    processing_time: str = "10 minutes",
-    max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
+    spark: SparkSession, log_path: str, table_dir: str, checkpoint_dir: str,
+    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps the job status table current.
+    """Keep the table of each job's current status up to date.
 
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query triggers every ``processing_time``.
     """
-    updates = status_updates(read_log_stream(spark, log_dir, max_files_per_trigger, file_pattern), lateness)
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_write_batch(table_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    update = lambda jobs, log, number: _update_status(table_dir, jobs, log)
+    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger)
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The status table: each job's row from the newest batch that updated it."""
-    updates = spark.read.parquet(table_dir)
-    return updates.groupBy("job_id").agg(
-        F.max_by(F.struct(*[c for c in STATUS_SCHEMA.fieldNames() if c != "job_id"]), "stream_batch").alias("s")
-    ).select("job_id", "s.*")
+    return spark.read.parquet(table_dir).drop("part")
+
 
+def start_transitions_stream(
+    spark: SparkSession, log_path: str, table_dir: str, checkpoint_dir: str,
+    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the table of status changes up to date."""
+    update = lambda jobs, log, number: replace_jobs(table_dir, jobs.select("job_id"), status_transitions(log))
+    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger)
 
-def _monitor_batch(table_dir: str, log_dir: str):
-    def run(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates.write.mode("overwrite").parquet(f"{table_dir}/stream_batch={batch_id}")
-        touched = updates.filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
-        current = read_status_table(spark, table_dir)
-        jobs = current.join(touched, "batch_id", "left_semi")
-        as_of = updates.agg(F.max("last_ts")).first()[0]
-        rollup = batch_rollup(jobs.select(*STATUS_COLUMNS), jobs.select("job_id", "batch_id"))
-        rollup.select(
-            F.lit(batch_id).cast("bigint").alias("stream_batch"), F.lit(as_of).cast("timestamp").alias("as_of"), "*"
-        ).write.mode("overwrite").parquet(f"{log_dir}/stream_batch={batch_id}")
 
-    return run
+def read_transitions_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_dir).select("job_id", "id", "old_status", "new_status", "tracked_ts")
 
 
 def start_batch_monitor(
-    spark: SparkSession,
-    log_dir: str,
-    table_dir: str,
-    reconciliation_dir: str,
-    checkpoint_dir: str,
-    lateness: pd.Timedelta = DEFAULT_LATENESS,
-    available_now: bool = True,
-    processing_time: str = "10 minutes",
-    max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
+    spark: SparkSession, log_path: str, table_dir: str, reconciliation_dir: str, checkpoint_dir: str,
+    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the status table current and, per micro-batch, re-reconcile the batches it touched.
+    """Keep the status table up to date and reconcile the batches that each micro-batch touches.
 
-    Each outcome (batch status and histogram as of the newest observation in
-    the micro-batch) is appended to ``reconciliation_dir`` under its stream
-    batch id; replaying a micro-batch overwrites its own outcome.
+    Each outcome, as of the newest observation in the micro-batch, is added to
+    ``reconciliation_dir`` under the micro-batch's number; a replay replaces it.
     """
-    updates = status_updates(read_log_stream(spark, log_dir, max_files_per_trigger, file_pattern), lateness)
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_monitor_batch(table_dir, reconciliation_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def read_reconciliation_log(spark: SparkSession, reconciliation_dir: str) -> DataFrame:
-    return spark.read.parquet(reconciliation_dir).select(
-        "stream_batch", "as_of", "batch_id", "status", "jobs", "finished", "failed", "errors", "cancelled"
-    )
-
-
-TRANSITION_SCHEMA = T.StructType([
-    T.StructField("job_id", T.LongType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("old_status", T.StringType()),
-    T.StructField("new_status", T.StringType()),
-    T.StructField("tracked_ts", T.TimestampType()),
-    # final: the row left the lateness window and the transition can no longer change;
-    # marker: one row per job and micro-batch, so a job's newest batch is known even when it
-    # has no open transitions.
-    T.StructField("final", T.BooleanType()),
-    T.StructField("marker", T.BooleanType()),
-])
-
-
-def _advance_transitions(
-    job_id: tuple, rows: Iterator[pd.DataFrame], state: GroupState, lateness_us: int
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        p_ts, p_id, p_status, p_run_ts, p_count, p_batch, ts, ids, statuses, batches = state.get
-        recent = list(zip(ts or [], ids or [], statuses or [], batches or []))
-    else:
-        p_ts = p_id = p_status = p_run_ts = p_batch = None
-        p_count = 0
-        recent = []
-    for pdf in rows:
-        recent += list(zip(
-            _micros(pdf["tracked_ts"]), pdf["id"].astype("int64").tolist(), pdf["job_status"].tolist(),
-            [None] * len(pdf),
-        ))
-    recent.sort(key=lambda r: (r[0], r[1]))
-    if p_ts is not None:
-        too_late = [r for r in recent if (r[0], r[1]) <= (p_ts, p_id)]
-        p_count += len(too_late)
-        recent = [r for r in recent if (r[0], r[1]) > (p_ts, p_id)]
-    key = int(job_id[0])
-    out: list[tuple] = []
-    last_ts = recent[-1][0] if recent else p_ts
-    horizon = (last_ts or 0) - lateness_us
-    keep_from = 0
-    for i, (r_ts, r_id, r_status, _b) in enumerate(recent):
-        if r_ts >= horizon:
-            break
-        if r_status != p_status:
-            out.append((key, r_id, p_status, r_status, _ts(r_ts), True, False))
-            p_run_ts = r_ts
-        p_ts, p_id, p_status = r_ts, r_id, r_status
-        p_count += 1
-        keep_from = i + 1
-    recent = recent[keep_from:]
-    prev = p_status
-    for r_ts, r_id, r_status, _b in recent:
-        if r_status != prev:
-            out.append((key, r_id, prev, r_status, _ts(r_ts), False, False))
-        prev = r_status
-    out.append((key, None, None, None, None, False, True))
-    state.update((
-        p_ts, p_id, p_status, p_run_ts, p_count, p_batch,
-        [r[0] for r in recent], [r[1] for r in recent], [r[2] for r in recent], [r[3] for r in recent],
-    ))
-    yield pd.DataFrame(out, columns=[f.name for f in TRANSITION_SCHEMA.fields]).astype({"id": "Int64"})
-
-
-def transition_updates(log_stream: DataFrame, lateness: pd.Timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming DataFrame of transition rows (final, open, and one marker per job and micro-batch)."""
-    lateness_us = int(lateness / pd.Timedelta(microseconds=1))
-
-    def fn(key, rows, state):
-        return _advance_transitions(key, rows, state, lateness_us)
-
-    return log_stream.select("job_id", "id", "tracked_ts", "job_status").groupBy("job_id").applyInPandasWithState(
-        fn, TRANSITION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
+    def update(jobs: DataFrame, log: DataFrame, number: int) -> None:
+        _update_status(table_dir, jobs, log)
+        current = read_status_table(jobs.sparkSession, table_dir).where("batch_id IS NOT NULL")
+        touched = current.join(jobs, "job_id").groupBy("batch_id").agg(F.max("as_of").alias("as_of"))
+        whole = current.join(touched, "batch_id", "left_semi")
+        outcome = batch_rollup(whole.select(*STATUS_COLUMNS), whole.select("job_id", "batch_id"))
+        outcome.join(touched, "batch_id").write.mode("overwrite").parquet(f"{reconciliation_dir}/stream_batch={number}")
 
-def start_transitions_stream(
-    spark: SparkSession, log_dir: str, table_dir: str, checkpoint_dir: str,
-    lateness: pd.Timedelta = DEFAULT_LATENESS, available_now: bool = True, processing_time: str = "10 minutes",
-    file_pattern: str | None = None,
-) -> StreamingQuery:
-    """Keep the status-transition table of every job current from the status log."""
-    updates = transition_updates(read_log_stream(spark, log_dir, None, file_pattern), lateness)
-    writer = updates.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_write_batch(table_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger)
 
 
-def read_transitions_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Final transitions of every batch plus the open ones of each job's newest batch."""
-    rows = spark.read.parquet(table_dir)
-    newest = rows.groupBy("job_id").agg(F.max("stream_batch").alias("newest"))
-    kept = rows.join(newest, "job_id").filter(
-        ~F.col("marker") & (F.col("final") | (F.col("stream_batch") == F.col("newest")))
+def read_reconciliation_log(spark: SparkSession, reconciliation_dir: str) -> DataFrame:
+    return spark.read.parquet(reconciliation_dir).select(
+        F.col("stream_batch").cast("bigint"), "as_of", "batch_id", "status", "jobs", "finished", "failed", "errors", "cancelled"
     )
-    return kept.select("job_id", "id", "old_status", "new_status", "tracked_ts")

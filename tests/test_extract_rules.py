@@ -38,7 +38,7 @@ def test_us_profile_rows(spark, odd_dir, working_pd, profile, flag, extra):
     if extra == "y":
         mask &= _yes(w.Flood_Flag_Total)
     elif extra == "leak":
-        mask &= ~_yes(w.Flood_Flag_Total)
+        mask &= w.Flood_Flag_Total.notna() & ~_yes(w.Flood_Flag_Total)
     got = account_file(read_table(spark, odd_dir, "exposure_working"), profile).select("ACCNTNUM").collect()
     assert sorted(r.ACCNTNUM for r in got) == sorted(w[mask].LocationID)
 
@@ -53,14 +53,17 @@ def test_caribbean_country_codes_and_exclusions(spark, odd_dir, working_pd):
     assert sorted(map(tuple, got.collect())) == expected
 
 
-def test_hurricane_line_of_business_first_pattern_wins(spark):
-    # Made-up bucket texts; the fifth pattern is shadowed by the fourth.
-    rows = [("A", "x ABIC y"), ("B", "GH - HU - xFL"), ("C", "Geico HO - GH - HU - xFL"), ("D", "other"), ("E", None)]
-    df = spark.createDataFrame(rows, "LocationID string, HU_Bucket string")
+def test_line_of_business_by_bucket_first_pattern_wins(spark):
+    # Made-up bucket texts and patterns; the third pattern is shadowed by the second.
+    from dataclasses import replace
+
     from exposure_engine.operators.profiles import PROFILES
 
-    got = dict(df.select("LocationID", PROFILES["USHU_Full"].lob_name().alias("l")).collect())
-    assert got == {"A": "ABIC", "B": "GH xFL", "C": "GH xFL", "D": None, "E": None}
+    rows = [("A", "x North y"), ("B", "south 1"), ("C", "deep South 1"), ("D", "other"), ("E", None)]
+    df = spark.createDataFrame(rows, "LocationID string, HU_Bucket string")
+    own = replace(PROFILES["USHU_Full"], lob_patterns=(("%north%", "N"), ("%south%", "S"), ("deep south%", "D")))
+    assert dict(df.select("LocationID", own.lob_name()).collect()) == {"A": "N", "B": "S", "C": "S", "D": "LOB", "E": "LOB"}
+    assert {r[0] for r in df.select(PROFILES["CBHU"].lob_name()).collect()} == {"LOB"}
 
 
 def test_wildfire_suppression_flag(spark, odd_dir, working_pd):
@@ -70,7 +73,7 @@ def test_wildfire_suppression_flag(spark, odd_dir, working_pd):
     eligible = (
         (_norm(sub.State) == "ca") & _yes(sub.FireFollowingCoverage)
         & sub.PROPERTYTYPE_GENERAL.isin(["Mobile Home", "Single Family Dwelling"])
-        & ~sub.ProductType.str.strip().isin(["09", "69"]) & sub.ProductType.notna()
+        & ~sub.ProductType.str.strip().isin(["09", "69"]) & sub.ProductType.notna() & sub.BusinessUnit.notna()
     )
     clay = (_norm(sub.BusinessUnit) == "clay").fillna(False)
     dated = (pd.to_datetime(sub.EffectiveDate) >= pd.Timestamp("2025-02-01")).fillna(False)

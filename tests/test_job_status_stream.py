@@ -62,26 +62,29 @@ def test_monitor_reconciles_touched_batches(spark, odd_dir, scratch):
         assert (got.status, got.jobs, got.finished, got.failed, got.errors, got.cancelled) == tuple(e[1:])
 
 
-def test_transitions_stream_equals_batch_across_restart(spark, odd_dir, scratch):
-    import pandas as pd
-
+def test_tables_equal_batch_with_rows_weeks_late_and_restarts(spark, odd_dir, scratch):
     from exposure_engine.operators.job_status import status_transitions
     from exposure_engine.streaming.job_status_stream import read_transitions_table, start_transitions_stream
 
     log = read_table(spark, odd_dir, "job_status_log")
-    ids = log.agg(F.min("id"), F.max("id")).first()
-    lo, hi = ids[0], ids[1]
-    cuts = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
-    src, table, ckpt = (os.path.join(scratch, n) for n in ("log", "transitions", "ckpt"))
-    drops = [F.col("id") <= cuts[0], (F.col("id") > cuts[0]) & (F.col("id") <= cuts[1]), F.col("id") > cuts[1]]
-    # A short lateness window (longer than any late arrival in the log) makes rows leave the
-    # window between drops, so final and open transitions are both exercised.
-    lateness = pd.Timedelta(minutes=30)
-    for i, cond in enumerate(drops, start=1):
+    days = F.to_date("tracked_ts")
+    # The oldest rows come last, weeks after newer ones of the same jobs.
+    first = log.agg(F.min(days)).first()[0]
+    early = days < F.date_add(F.lit(first), 12)
+    src = os.path.join(scratch, "log")
+    for i, cond in enumerate([~early & (F.col("id") % 2 == 0), ~early & (F.col("id") % 2 == 1), early], start=1):
         _land(log.filter(cond), src, i)
-        start_transitions_stream(spark, src, table, ckpt, lateness=lateness).awaitTermination()
-    assert spark.read.parquet(table).filter("final").count() > 0
-    streamed = sorted(map(tuple, read_transitions_table(spark, table).collect()))
-    expected = sorted(map(tuple, status_transitions(log).select(
-        "job_id", "id", "old_status", "new_status", "tracked_ts").collect()))
-    assert streamed == expected
+        start_status_stream(spark, src, f"{scratch}/status", f"{scratch}/p1").awaitTermination()
+        start_transitions_stream(spark, src, f"{scratch}/changes", f"{scratch}/p2").awaitTermination()
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(read_status_table(spark, f"{scratch}/status").select(*STATUS_COLUMNS)) == rows(current_status(log))
+    assert rows(read_transitions_table(spark, f"{scratch}/changes")) == rows(status_transitions(log))
+
+
+def test_monitor_job_takes_a_log_of_several_files(spark, small_dir, scratch):
+    from exposure_engine.plans.jobs import current_job_status, monitor_active_batches
+
+    log = read_table(spark, small_dir, "job_status_log")
+    log.repartition(3).write.parquet(os.path.join(scratch, "job_status_log.parquet"))
+    assert monitor_active_batches(spark, scratch).count() == monitor_active_batches(spark, small_dir).count() > 0
+    assert current_job_status(spark, scratch).count() == log.select("job_id").distinct().count()
