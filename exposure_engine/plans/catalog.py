@@ -1,6 +1,6 @@
 """Job name -> function, for the command line.
 
-Every public function of the job modules that takes ``(spark, base_dir)`` is a job.
+Every public function of the job modules that takes ``(spark, base_dir)`` and returns a DataFrame is a job.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ MODULES = (exposure, checkpoints, store, segmentation, results, quality, store_v
 
 def _is_job(module, name: str, value) -> bool:
     own = inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
-    return own and list(inspect.signature(value).parameters)[:2] == ["spark", "base_dir"]
+    if not own:
+        return False
+    signature = inspect.signature(value)
+    return list(signature.parameters)[:2] == ["spark", "base_dir"] and signature.return_annotation == "DataFrame"
 
 
 JOBS: dict[str, Job] = {name: value for module in MODULES for name, value in vars(module).items() if _is_job(module, name, value)}
