@@ -25,6 +25,8 @@ END_ID = 1
 DIMENSIONS = 4
 LEVELS = 8
 CACHED_WORDS = 400_000
+# Larger slices repeat more of their rare words, each of which is tokenised once a slice.
+SLICE_BYTES = 8 << 20
 
 
 class WordTokenizer:
@@ -122,7 +124,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
         tokenizer = TOKENIZERS.setdefault(tokenizer_path, None) or WordTokenizer(tokenizer_path)
         TOKENIZERS[tokenizer_path] = tokenizer
         width = 2 if tokenizer.full.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
-        for piece in slices(batches):
+        for piece in slices(batches, limit=SLICE_BYTES):
             ids, sizes = tokenizer.encode(piece.column("text"), end_id)
             ends = np.concatenate([[0], np.cumsum(sizes)]) * width
             packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids.astype(f"<u{width}"))])
