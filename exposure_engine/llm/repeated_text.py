@@ -7,7 +7,9 @@ with the least hash. Equal strings have equal anchors, so only strings around an
 anchor that occurs twice are looked at:
 
 1. All strings with one anchor in a text form one extent. Equal extents are repeated as a whole.
-2. Extents that share an anchor but differ are compared string by string.
+2. Extents that share an anchor but differ are sorted column by column: each round adds one symbol of every
+   extent and updates their Burrows-Wheeler transform and common prefixes. Neighbours with a
+   common prefix of ``length`` bytes hold a repeated string. Extents are short, so the rounds are few, however long the texts.
 3. The repeated bytes are cut out of the texts.
 """
 
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure_engine.llm.words import slices
@@ -25,6 +27,10 @@ from exposure_engine.session import materialize
 
 LENGTH = 200
 ANCHOR = 64
+# Extents of one anchor that are compared in one go.
+BLOCK_SIZE = 8192
+# A byte that UTF-8 never uses.
+NO_SYMBOL = 255
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -71,11 +77,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def extents(hashes: RunHashes, offsets: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """(row, first, last, anchor hash, extent hash): each anchor with the starts of all strings it stands for."""
+    """(row, place, first, last, anchor hash, extent hash): each anchor with the starts of all strings it stands for."""
     size = np.diff(offsets)
     row = np.repeat(np.arange(len(size)), np.maximum(size - length + 1, 0))
     if not len(row):
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     # The least hash with its place; of equal ones the first.
     own = hashes.of_all(anchor)
     least = (own & ~PLACE_MASK) | np.arange(len(own), dtype=np.uint64)
@@ -90,7 +96,7 @@ def extents(hashes: RunHashes, offsets: np.ndarray, length: int, anchor: int) ->
     place = (least[start] & PLACE_MASK).astype(np.int64)
     begins = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (row[1:] != row[:-1])]))
     ends = np.append(begins[1:], len(row)) - 1
-    return row[begins], start[begins], start[ends], own[place[begins]], hashes.of(start[begins], start[ends] + length)
+    return row[begins], place[begins], start[begins], start[ends], own[place[begins]], hashes.of(start[begins], start[ends] + length)
 
 
 def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,39 +110,62 @@ def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return row[fresh], start[fresh], furthest[np.append(np.flatnonzero(fresh)[1:], len(row)) - 1]
 
 
-FOUND = "kind string, anchor long, extent long, text_key long, first int, last int"
+FOUND = "seen boolean, known boolean, anchor long, extent long, text_key long, place int, first int, last int"
 
 
 def find_extents(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     """Extents to compare, and those known to be repeated since their slice of texts has them twice.
 
-    ``kind`` is ``open`` for one occurrence, ``seen`` for one of several in the slice. The
-    others of these need no comparison and are merged to rows ``repeated``, spread by a key of their own.
+    One of each kind of extent in a slice goes on, ``seen`` if the slice has several. The others need
+    no comparison and are merged to rows that are ``known``, spread by a key of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             data, offsets = text_bytes(piece.column("text"))
-            row, first, last, anchors, whole = extents(RunHashes(data), offsets, length, anchor)
+            row, place, first, last, anchors, whole = extents(RunHashes(data), offsets, length, anchor)
             if not len(row):
                 continue
             key = piece.column("text_key").to_numpy()
             _, one, group, count = np.unique(anchors * BASE + whole, return_index=True, return_inverse=True, return_counts=True)
-            seen = count[group] > 1
-            again_row, again_first, again_end = merged(row[seen], first[seen], last[seen] + length)
+            again = count[group] > 1
+            again_row, again_first, again_end = merged(row[again], first[again], last[again] + length)
+            base, again_base = offsets[row[one]], offsets[again_row]
             columns = [
-                np.concatenate([np.where(seen[one], "seen", "open"), np.full(len(again_row), "repeated")]),
+                np.concatenate([again[one], np.ones(len(again_row), bool)]),
+                np.repeat([False, True], [len(one), len(again_row)]),
                 np.concatenate([anchors[one].view(np.int64), key[again_row] + again_first]),
                 np.concatenate([whole[one].view(np.int64), np.zeros(len(again_row), np.int64)]),
                 np.concatenate([key[row[one]], key[again_row]]),
-                np.concatenate([first[one] - offsets[row[one]], again_first - offsets[again_row]]).astype(np.int32),
-                np.concatenate([last[one] - offsets[row[one]], again_end - length - offsets[again_row]]).astype(np.int32),
+                np.concatenate([place[one] - base, again_first - again_base]).astype(np.int32),
+                np.concatenate([first[one] - base, again_first - again_base]).astype(np.int32),
+                np.concatenate([last[one] - base, again_end - length - again_base]).astype(np.int32),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["kind", "anchor", "extent", "text_key", "first", "last"])
+            names = ["seen", "known", "anchor", "extent", "text_key", "place", "first", "last"]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
     return texts.mapInArrow(run, FOUND)
 
 
+def compare_extents(found: DataFrame, block_size: int) -> DataFrame:
+    """Which extents are ``repeated`` as a whole, and which are a ``part`` to compare: one of each that shares its anchor with others.
+
+    The parts of an anchor are numbered in blocks of ``block_size``; ``divided`` tells that there may be more than one.
+    """
+    same_anchor = Window.partitionBy("anchor", "known")
+    ordered = same_anchor.orderBy("extent")
+    new = ~F.col("extent").eqNullSafe(F.lag("extent").over(ordered))
+    last = ~F.col("extent").eqNullSafe(F.lead("extent").over(ordered))
+    judged = found.select(
+        "anchor", "text_key", "place", "first", "last",
+        (F.col("known") | (~F.col("seen") & ~(new & last))).alias("repeated"),
+        (new & ~F.col("known") & (F.min("extent").over(same_anchor) != F.max("extent").over(same_anchor))).alias("part"),
+        F.floor((F.dense_rank().over(ordered) - 1) / block_size).alias("block"),
+        (F.count("*").over(same_anchor) > block_size).alias("divided"),
+    )
+    return judged.where("repeated OR part")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut ordered batches anew so that the rows of a key stay together."""
     waiting: list[pa.RecordBatch] = []
@@ -153,57 +182,87 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
-def compare_extents(found: DataFrame) -> DataFrame:
-    """Which extents are ``repeated`` as a whole, and one of each that must be compared in ``part``."""
+def insert_columns(symbols: np.ndarray, group: np.ndarray, length: int, starts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings of ``length`` symbols occur twice in one column of a group, and which are the first of their kind there.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
-            kind = table["kind"].to_numpy()
-            anchor, extent = table["anchor"].to_numpy(), table["extent"].to_numpy()
-            known = kind == "repeated"
-            same_anchor = (anchor[1:] == anchor[:-1]) & ~known[1:] & ~known[:-1]
-            same = same_anchor & (extent[1:] == extent[:-1])
-            twice = np.zeros(len(anchor), bool)
-            twice[1:] |= same
-            twice[:-1] |= same
-            # Extents of an anchor are in order: another one exists if the first and the last differ.
-            head = np.concatenate([[True], ~same_anchor])
-            group = np.cumsum(head) - 1
-            ends = np.append(np.flatnonzero(head)[1:], len(head)) - 1
-            several = (extent[np.flatnonzero(head)] != extent[ends])[group]
-            part = several & np.concatenate([[True], ~same]) & ~known
-            for name, chosen in (("repeated", known | (twice & (kind == "open"))), ("part", part)):
-                rows = table.filter(pa.array(chosen)).drop_columns("kind")
-                yield from rows.add_column(0, "kind", pa.array(np.full(len(rows), name), pa.string())).to_batches()
-
-    ordered = found.repartition("anchor").sortWithinPartitions("anchor", (F.col("kind") == "repeated"), "extent")
-    return ordered.mapInArrow(run, FOUND)
-
-
-def compare_strings(parts: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """(text_key, first, last) of the strings that differing extents of one anchor share."""
-    wanted = parts.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+    ``symbols`` has a row for each column and a place for each piece, ``NO_SYMBOL`` where a piece has
+    none; pieces are ordered by ``group``. From the last column to the first, each round puts one symbol in front of every piece.
+    Sorting these symbols in the order of the round before (the transform of this column) gives the
+    order of the longer suffixes. What two neighbours have in common is one symbol more than the least
+    common prefix between them a round ago. Both results cover the first ``starts`` columns.
+    """
+    order = np.arange(len(group))
+    common = np.zeros(len(group), np.int32)
+    twice, heads = np.zeros((2, starts, len(group)), bool)
+    group = group.astype(np.int64) << 8
+    for column in range(len(symbols) - 1, -1, -1):
+        transform = group | symbols[column, order]
+        moved = np.argsort(transform, kind="stable")
+        order, transform = order[moved], transform[moved]
+        common = np.minimum.reduceat(common, moved) + 1
+        common[:-1][transform[1:] != transform[:-1]] = 0
+        common[-1] = 0
+        common[transform & 255 == NO_SYMBOL] = 0
+        if column < starts:
+            with_next = common >= length
+            with_last = np.concatenate([[False], with_next[:-1]])
+            twice[column, order] = with_next | with_last
+            heads[column, order] = ~with_last
+    return twice, heads
+
+
+def compare_strings(parts: DataFrame, texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """(text_key, first, last) of the strings that differing extents of one anchor share.
+
+    The pieces of a block are laid one below the other with their anchors in one column, where equal strings then stand
+    too. If an anchor has several blocks, each also gives one of each of its strings, with its hash as ``string``.
+    """
+    wanted = parts.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "block", "divided", "place", "first", "last")).alias("wanted"))
     # Equal rows share a key; one of them will do.
     chosen = texts.join(wanted, "text_key").select("text_key", F.encode("text", "utf-8").alias("bytes"), F.explode("wanted").alias("part"))
-    cut = chosen.select("text_key", "part.anchor", "part.first", F.substring("bytes", F.col("part.first") + 1, F.col("part.last") - F.col("part.first") + length).alias("piece"))
+    piece = F.substring("bytes", F.col("part.first") + 1, F.col("part.last") - F.col("part.first") + length)
+    cut = chosen.select("text_key", "part.*", F.xxhash64("part.anchor", "part.block").alias("group"), piece.alias("piece")).drop("block")
+    starts = length - anchor + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
+        for table in whole_groups(batches, "group"):
+            if not len(table):
+                continue
             data, offsets = text_bytes(table["piece"].combine_chunks())
-            count = np.diff(offsets) - length + 1
-            row = np.repeat(np.arange(len(table)), count)
-            start = np.arange(len(row)) + np.repeat(offsets[:-1] - (np.cumsum(count) - count), count)
-            own = RunHashes(data).of(start, start + length) + table["anchor"].to_numpy().view(np.uint64)[row] * BASE
-            _, group, times = np.unique(own, return_inverse=True, return_counts=True)
-            again = times[group] > 1
-            row, first, end = merged(row[again], start[again], start[again] + 1)
-            base = table["first"].to_numpy()[row] - offsets[row]
-            yield pa.RecordBatch.from_arrays([pa.array(table["text_key"].to_numpy()[row]), pa.array((first + base).astype(np.int32)), pa.array((end - 1 + base).astype(np.int32))], ["text_key", "first", "last"])
-
-    return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "text_key long, first int, last int")
-
-
-def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+            key, anchors, groups, place, first, last = (table[x].to_numpy() for x in ("text_key", "anchor", "group", "place", "first", "last"))
+            # Column of the first byte of each piece: the anchor is at column starts - 1 in all of them.
+            left = starts - 1 - (place - first)
+            row = np.repeat(np.arange(len(table)), np.diff(offsets))
+            symbols = np.full((starts - 1 + length, len(table)), NO_SYMBOL, np.uint8)
+            symbols[np.arange(len(data)) - offsets[row] + left[row], row] = data
+            twice, heads = insert_columns(symbols, np.cumsum(np.concatenate([[0], groups[1:] != groups[:-1]])), length, starts)
+
+            edge = np.diff(np.pad(twice.T.astype(np.int8), ((0, 0), (1, 1))))
+            row, begin = np.nonzero(edge == 1)
+            end = np.nonzero(edge == -1)[1] - 1
+            yield spans_of(key[row], first[row] + begin - left[row], first[row] + end - left[row], anchors[row], None)
+
+            column = np.arange(starts)[:, None]
+            begin, row = np.nonzero(heads & (column >= left) & (column <= left + last - first) & table["divided"].to_numpy())
+            if len(row):
+                at = offsets[row] + begin - left[row]
+                start = first[row] + begin - left[row]
+                yield spans_of(key[row], start, start, anchors[row], RunHashes(data).of(at, at + length).view(np.int64))
+
+    compared = cut.repartition("group").sortWithinPartitions("group").mapInArrow(run, "text_key long, first int, last int, anchor long, string long")
+    compared = materialize(compared, "strings")
+    blocks = F.count("*").over(Window.partitionBy("anchor", "string"))
+    across = compared.where("string IS NOT NULL").withColumn("blocks", blocks).where("blocks > 1")
+    return compared.where("string IS NULL").unionByName(across.drop("blocks")).select("text_key", "first", "last")
+
+
+def spans_of(key: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, string: np.ndarray | None) -> pa.RecordBatch:
+    strings = pa.nulls(len(key), pa.int64()) if string is None else pa.array(string)
+    columns = [pa.array(key), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(anchor), strings]
+    return pa.RecordBatch.from_arrays(columns, ["text_key", "first", "last", "anchor", "string"])
+
+
+def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row.
 
     ``kept`` holds the bytes of the text that no repeated string covers, joined. Null texts are
@@ -213,9 +272,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
         raise ValueError("anchor must be from 1 to length")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("doc_id", text).alias("text_key"))
-    judged = materialize(compare_extents(find_extents(texts.select("text_key", "text"), length, anchor)), "extents")
-    shared = compare_strings(judged.where("kind = 'part'"), texts.select("text_key", "text"), length)
-    spans = judged.where("kind = 'repeated'").select("text_key", "first", "last").unionByName(shared)
+    judged = materialize(compare_extents(find_extents(texts.select("text_key", "text"), length, anchor), block_size), "extents")
+    shared = compare_strings(judged.where("part"), texts.select("text_key", "text"), length, anchor)
+    spans = judged.where("repeated").select("text_key", "first", "last").unionByName(shared)
     by_text = spans.groupBy("text_key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from exposure_engine.llm import components, repeated_text, simhash, vector_links
@@ -37,15 +38,17 @@ def test_components_of_chains_stars_and_lone_pairs(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_repeated_bytes_are_removed_exactly(spark):
+@pytest.mark.parametrize("block_size", [repeated_text.BLOCK_SIZE, 2])
+def test_repeated_bytes_are_removed_exactly(spark, block_size):
     passage, other = words(1, 60), words(2, 30)
     texts = [
         words(3, 40) + passage + words(4, 20), passage[20:] + words(5, 30), "é" + passage[:150], other, other, "ab " * 150,
         words(6, 20) + other + "\n" + other, "", None, passage[:90] + "X" + passage[91:], words(7, 5),
+        *(words(20 + i, 9) + passage[i:120] + words(40 + i // 3, 9) for i in range(12)),
     ]
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(1, texts[1], 2)], "doc_id long, text string, kept int")
     length = 60
-    rows = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeated_text.remove_repeats(table, length, 16).collect()]
+    rows = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeated_text.remove_repeats(table, length, 16, block_size).collect()]
     data = [(i, (t or "").encode()) for i, t in enumerate(texts)] + [(1, texts[1].encode())]
     seen: dict[bytes, int] = {}
     for _, b in data:
