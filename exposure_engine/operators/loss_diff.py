@@ -22,6 +22,10 @@ PERSPECTIVES = ("GR", "GU", "RL")
 ELT_NUMERIC = ("sourceId", "positionValue", "stdDevI", "stdDevC", "expValue", "rate", "oepWUC")
 ELT_TEXT = ("peril", "region")
 ELT_KEY = ("eventId",)
+# Period loss table.
+PLT_NUMERIC = ("weight", "positionValue")
+PLT_TEXT = ("peril", "region")
+PLT_KEY = ("eventId", "periodId", "eventDate", "lossDate")
 
 
 def align(

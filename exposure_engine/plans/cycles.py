@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.operators import cycles, loss_groups
+from exposure_engine.operators import cycles, loss_groups, workbook
 from exposure_engine.sources.tables import Tables
 
 
@@ -49,3 +49,31 @@ def group_event_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event losses of each analysis group."""
     t = Tables(spark, base_dir)
     return loss_groups.group_event_losses(t.platform_catalogue, t.event_losses)
+
+
+def build_job_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The jobs each cycle's workbook asks for, with import file names and target versions."""
+    return workbook.job_manifests(Tables(spark, base_dir).config_rows)
+
+
+def treaty_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Treaties to create in each database, with their terms in the platform's codes."""
+    return workbook.treaty_assignments(Tables(spark, base_dir).config_rows)
+
+
+def check_reference_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles and rate schemes that workbooks name but the platform lacks."""
+    t = Tables(spark, base_dir)
+    return workbook.reference_problems(t.config_rows, t.platform_catalogue)
+
+
+def preflight_batch_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stands in the way of batches that still have jobs to submit."""
+    t = Tables(spark, base_dir)
+    return workbook.preflight(t.config_rows, t.platform_catalogue, t.ledger_entries)
+
+
+def validate_configuration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything wrong with the configuration workbooks, by sheet and row."""
+    t = Tables(spark, base_dir)
+    return workbook.configuration_violations(t.config_rows, t.platform_catalogue)

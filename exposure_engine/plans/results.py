@@ -33,6 +33,17 @@ def compare_event_losses(spark: SparkSession, base_dir: str, tol: Tolerance = DE
     return _event_diffs(spark, base_dir, tol).select(*DIFF_COLUMNS)
 
 
+def compare_period_losses(spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """Missing, extra and changed period losses of every accepted pair.
+
+    An event counts once for each period, event date and loss date, so a moved loss date gives one missing and one extra row.
+    """
+    t = Tables(spark, base_dir)
+    aligned = ld.align(t.period_losses, accepted_pairs(load_pairs(t.analysis_pairs)), ld.PLT_KEY, ld.PLT_NUMERIC + ld.PLT_TEXT)
+    diffs = ld.differences(aligned, ld.PLT_KEY, ld.PLT_NUMERIC, ld.PLT_TEXT, tol)
+    return diffs.select(*ld.PAIR, "perspective", *ld.PLT_KEY, "kind", "field", "baseline_value", "candidate_value")
+
+
 def compare_event_losses_sampled(
     spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE, events: int = QUICK_CHECK_EVENTS
 ) -> DataFrame:
