@@ -1,7 +1,6 @@
 """Checkpoint 3b: control totals of the written import files.
 
-Works on the account and location frames of a profile, whether built in the
-same plan or read back from the written files. Non-flood files are joined on
+Works on the account and location files of a profile as they read back. Non-flood files are joined on
 ``ACCNTNUM`` as written (a location repeated in the working table appears
 repeated in both files and multiplies in the join, exactly as the files would
 be totalled downstream); flood files are totalled one file at a time and the
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from exposure_engine.functions.terms import coverage_sum
 from exposure_engine.functions.text import norm
-from exposure_engine.operators.extract import account_columns, location_terms
 from exposure_engine.operators.profiles import PROFILES
 from exposure_engine.operators.working_totals import CONTROL_MEASURES, TOTAL, _combine_rows
 
@@ -41,7 +39,7 @@ def file_totals(
     """3b of one non-flood profile per exposure group (ten-measure form).
 
     Accounts of business unit Clay are labelled by their client
-    (POLICYUSERTXT1, US profiles); other accounts by the reporting group of
+    (POLICYUSERTXT1, US profiles; without one the label is empty); other accounts by the reporting group of
     their product (ACCNTNAME, matched trimmed and case-insensitive).
     """
     p = PROFILES[profile]
@@ -56,7 +54,7 @@ def file_totals(
     keyed = joined.withColumn("k", F.when(not_clay, norm("ACCNTNAME")))
     labelled = keyed.join(lookup, "k", "left").withColumn(
         "label",
-        F.when(clay & F.lit(p.territory == "US"), F.col("POLICYUSERTXT1")).when(not_clay, F.col("Product_group")),
+        F.when(clay & F.lit(p.territory == "US"), F.coalesce("POLICYUSERTXT1", F.lit(""))).when(not_clay, F.col("Product_group")),
     ).filter(F.col("label").isNotNull())
     return labelled.groupBy(F.concat(F.lit(f"{p.name}_"), F.col("label")).alias("ExposureGroup")).agg(
         F.count(F.lit(1)).alias("PolicyCount"),
@@ -121,83 +119,3 @@ def other_flood_file_totals(accounts: DataFrame, locations: DataFrame, prefix: s
         F.sum("lim").cast(TOTAL).alias("LocationLimit"),
         F.sum("ded").cast(TOTAL).alias("LocationDeductible"),
     )
-
-
-def _per_profile(profiles: tuple[str, ...], build) -> Column:
-    """``build(profile)`` chosen by the row's profile; one expression when all profiles agree."""
-    exprs = {p: build(PROFILES[p]) for p in profiles}
-    texts = {str(e) for e in exprs.values()}
-    if len(texts) == 1:
-        return next(iter(exprs.values()))
-    out = None
-    for p, e in exprs.items():
-        cond = F.col("profile") == p
-        out = F.when(cond, e) if out is None else out.when(cond, e)
-    return out
-
-
-def stacked_file_totals(working: DataFrame, product_groups: DataFrame, profiles: tuple[str, ...]) -> DataFrame:
-    """3b of several non-flood profiles in one pass (ten-measure form).
-
-    Each working row is tagged with the profiles whose files it goes to; the
-    account and location columns are the extract's own expressions for that
-    profile. The two sides are joined on (profile, ACCNTNUM) as the written
-    files would be, so a location repeated in the working table multiplies
-    just as it does when the files are joined.
-    """
-    tags = F.array_compact(F.array(*[F.when(PROFILES[p].row_filter(), F.lit(p)) for p in profiles]))
-    tagged = working.select("*", F.explode(tags).alias("profile"))
-
-    needed = ("ACCNTNUM", "ACCNTNAME", "USERTXT2", "POLICYUSERTXT1", "BLANPREAMT", "BLANLIMAMT")
-    account_exprs = {p: account_columns(PROFILES[p], names=needed) for p in profiles}
-    def term_names(p: str) -> tuple[str, ...]:
-        pre = PROFILES[p].prefix
-        return tuple(f"{pre}CV{n}{k}" for k in ("VAL", "LIMIT", "DED") for n in NUMBERS) + (f"{pre}SITEDED",)
-
-    term_exprs = {p: dict(location_terms(PROFILES[p], term_names(p))) for p in profiles}
-
-    def account(col: str) -> Column:
-        return _per_profile(profiles, lambda p: account_exprs[p.name][col])
-
-    def terms(p, kinds: tuple[str, ...]) -> Column:
-        named = term_exprs[p.name]
-        cols = [named[f"{p.prefix}CV{n}{k}"] for k in kinds for n in NUMBERS if k != "SITEDED"]
-        if "SITEDED" in kinds:
-            cols.append(named[f"{p.prefix}SITEDED"])
-        return coverage_sum(cols)
-
-    accounts = tagged.select(
-        "profile",
-        account("ACCNTNUM").alias("ACCNTNUM"), account("ACCNTNAME").alias("ACCNTNAME"),
-        account("USERTXT2").alias("USERTXT2"), account("POLICYUSERTXT1").alias("POLICYUSERTXT1"),
-        account("BLANPREAMT").alias("BLANPREAMT"), account("BLANLIMAMT").alias("BLANLIMAMT"),
-    )
-    locations = tagged.select(
-        "profile",
-        F.col("LocationID").alias("LOC_ACCNTNUM"),
-        _per_profile(profiles, lambda p: terms(p, ("VAL",))).alias("trv"),
-        _per_profile(profiles, lambda p: terms(p, ("LIMIT",))).alias("lim"),
-        _per_profile(profiles, lambda p: terms(p, ("DED", "SITEDED"))).alias("ded"),
-    )
-    joined = accounts.join(
-        locations, (accounts["profile"] == locations["profile"]) & (F.col("ACCNTNUM") == F.col("LOC_ACCNTNUM")),
-        "left",
-    ).drop(locations["profile"])
-    lookup = product_groups.select(norm("product_group_roe").alias("k"), "Product_group")
-    clay = F.coalesce(F.col("USERTXT2") == "Clay", F.lit(False))
-    not_clay = F.coalesce(F.col("USERTXT2") != "Clay", F.lit(False))
-    us_profiles = [p for p in profiles if PROFILES[p].territory == "US"]
-    labelled = joined.withColumn("k", F.when(not_clay, norm("ACCNTNAME"))).join(lookup, "k", "left").withColumn(
-        "label",
-        F.when(clay & F.col("profile").isin(*us_profiles), F.col("POLICYUSERTXT1"))
-        .when(not_clay, F.col("Product_group")),
-    ).filter(F.col("label").isNotNull())
-    return labelled.groupBy(F.concat(F.col("profile"), F.lit("_"), F.col("label")).alias("ExposureGroup")).agg(
-        F.count(F.lit(1)).alias("PolicyCount"),
-        F.sum("BLANPREAMT").cast(TOTAL).alias("PolicyPremium"),
-        F.sum("BLANLIMAMT").cast(TOTAL).alias("PolicyLimit"),
-        F.count_distinct("LOC_ACCNTNUM").alias("LocationCountDistinct"),
-        F.sum("trv").cast(TOTAL).alias("TotalReplacementValue"),
-        F.sum("lim").cast(TOTAL).alias("LocationLimit"),
-        F.sum("ded").cast(TOTAL).alias("LocationDeductible"),
-    )

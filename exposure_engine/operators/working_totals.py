@@ -280,9 +280,11 @@ def working_checkpoint(working: DataFrame, product_groups: DataFrame, associatio
     """All 3a totals in the ten-measure form, one row per exposure group.
 
     Non-flood groups use the row count for both counts, as their files hold
-    one account per location.
+    one account per location. Clients without a name form the group ``<profile>_``, as in the files.
     """
-    non_flood = working_totals(working, product_groups).select(
+    totals = working_totals(working, product_groups).groupBy(F.coalesce("ExposureGroup", F.concat("profile", F.lit("_"))).alias("ExposureGroup"))
+    summed = ("LocationCount", "PolicyPremium", "PolicyLimit", "TotalReplacementValue", "LocationLimit", "LocationDeductible")
+    non_flood = totals.agg(*[F.sum(c).alias(c) for c in summed]).select(
         "ExposureGroup",
         F.col("LocationCount").alias("PolicyCount"), "PolicyPremium", "PolicyLimit",
         F.col("LocationCount").alias("LocationCountDistinct"),

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_engine.operators import file_totals as ft
-from exposure_engine.operators import flood
 from exposure_engine.operators import reconcile as rec
 from exposure_engine.operators import working_totals as wt
+from exposure_engine.plans import exposure
+from exposure_engine.session import scratch_path
+from exposure_engine.sources.import_files import import_file_name, read_import_file
 from exposure_engine.sources.tables import Tables
 
 # Profiles with a 3b section: the non-flood files totalled per exposure group.
 FILE_TOTAL_PROFILES = ("USEQ", "USFF", "USWF", "USOW", "USHU_Full", "USHU_Leak", "CBEQ", "CBHU")
+FLOOD_TOTAL_PROFILES = ("USFL_Commercial", "USFL_Excess", "USFL_Other")
 
 
 def working_totals_commercial_flood(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,29 +37,37 @@ def working_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return wt.working_checkpoint(t.exposure_working, t.product_group_lookup, t.association_lookup)
 
 
-def file_checkpoint(t: Tables) -> DataFrame:
-    """All 3b totals in the ten-measure form, computed from the files' plans."""
-    w = t.exposure_working
-    parts = [ft.stacked_file_totals(w, t.product_group_lookup, FILE_TOTAL_PROFILES)]
-    parts.append(ft.flood_file_totals(
-        "commercial", flood.commercial_accounts(w, t.association_lookup),
-        flood.flood_locations(w, t.association_lookup, t.location_elevation, "USFL_Commercial"),
-    ))
-    parts.append(ft.flood_file_totals(
-        "excess", flood.excess_accounts(w, t.association_lookup),
-        flood.flood_locations(w, t.association_lookup, t.location_elevation, "USFL_Excess"),
-    ))
-    accounts, locations = flood.other_flood_files(w, "USFL_Other")
-    parts.append(ft.other_flood_file_totals(accounts, locations))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("ExposureGroup", *wt.CONTROL_MEASURES)
+def file_checkpoint(
+    spark: SparkSession, base_dir: str, files_dir: str | None = None, period: str = "202512", cycle_type: str = "Quarterly", vendor: str = "Vendor",
+) -> DataFrame:
+    """All 3b totals in the ten-measure form, read from the import files in ``files_dir``.
+
+    Without a folder the files are written first, to a fresh one under the checkpoint folder.
+    """
+    t = Tables(spark, base_dir)
+    if files_dir is None:
+        files_dir = scratch_path(spark, "import-files")
+        exposure.extract_import_files(spark, base_dir, files_dir, period, cycle_type, vendor, profiles=FILE_TOTAL_PROFILES + FLOOD_TOTAL_PROFILES)
+
+    def files(profile: str) -> list[DataFrame]:
+        # The plans only lend their column types.
+        return [
+            read_import_file(spark, f"{files_dir}/{import_file_name(period, profile, kind, vendor, cycle_type)}", planned.schema)
+            for kind, planned in exposure.profile_files(t, profile).items()
+        ]
+
+    parts = [ft.file_totals(p, *files(p), t.product_group_lookup) for p in FILE_TOTAL_PROFILES]
+    parts += [
+        ft.flood_file_totals("commercial", *files("USFL_Commercial")), ft.flood_file_totals("excess", *files("USFL_Excess")),
+        ft.other_flood_file_totals(*files("USFL_Other")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select("ExposureGroup", *wt.CONTROL_MEASURES)
 
 
-def file_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """3b: totals of the account and location files per exposure group."""
-    return file_checkpoint(Tables(spark, base_dir))
+def file_control_totals(spark: SparkSession, base_dir: str, files_dir: str | None = None) -> DataFrame:
+    """3b: totals of the written account and location files per exposure group."""
+    return file_checkpoint(spark, base_dir, files_dir)
 
 
 def reconcile_checkpoints(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -66,17 +79,17 @@ def reconcile_checkpoints(left: DataFrame, right: DataFrame) -> DataFrame:
     return long.filter(is_flood | F.col("measure").isin(*wt.NON_FLOOD_MEASURES))
 
 
-def reconcile_working_vs_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def reconcile_working_vs_files(spark: SparkSession, base_dir: str, files_dir: str | None = None) -> DataFrame:
     """3b minus 3a per exposure group and measure with MATCH / MISMATCH / MISSING."""
     t = Tables(spark, base_dir)
     left = wt.working_checkpoint(t.exposure_working, t.product_group_lookup, t.association_lookup)
-    return reconcile_checkpoints(left, file_checkpoint(t))
+    return reconcile_checkpoints(left, file_checkpoint(spark, base_dir, files_dir))
 
 
 # Profiles whose file groups are named "<profile>_<label>", longest first so
 # that "USFL_Other" wins over a shorter prefix.
 GROUP_PROFILES = tuple(sorted(
-    FILE_TOTAL_PROFILES + ("USFL_Commercial", "USFL_Excess", "USFL_Other"), key=len, reverse=True
+    FILE_TOTAL_PROFILES + FLOOD_TOTAL_PROFILES, key=len, reverse=True
 ))
 
 
@@ -96,7 +109,7 @@ def files_by_portfolio(files: DataFrame, name_map: DataFrame | None = None) -> D
     is the name of the profile's base portfolio in the store.
     """
     if name_map is not None:
-        mapped = files.join(F.broadcast(name_map.select("ExposureGroup", "Portname")), "ExposureGroup", "left")
+        mapped = files.join(name_map.select("ExposureGroup", "Portname"), "ExposureGroup", "left")
         name = F.coalesce(F.col("Portname"), F.col("ExposureGroup"))
     else:
         mapped = files
@@ -112,7 +125,7 @@ def reconcile_files_vs_store(
     from exposure_engine.operators import store
 
     t = Tables(spark, base_dir)
-    files = files_by_portfolio(file_checkpoint(t), name_map)
+    files = files_by_portfolio(file_checkpoint(spark, base_dir, period=period, cycle_type=cycle_type), name_map)
     stores = store.store_checkpoint(
         t.edm_portfolio, t.edm_portacct, t.edm_policy, t.edm_location, store.store_filter(period, cycle_type)
     )
@@ -137,7 +150,6 @@ def control_totals_checkpoint(
     """
     from exposure_engine.operators import store
     from exposure_engine.plans import store as store_jobs
-    from exposure_engine.session import scratch_path
 
     out_dir = out_dir or scratch_path(spark, "control-totals")
     files_vs_store = reconcile_files_vs_store(spark, base_dir, period=period, cycle_type=cycle_type)

@@ -101,7 +101,7 @@ def _profile_extract(spark: SparkSession, base_dir: str, profiles: tuple[str, ..
     """
     t = Tables(spark, base_dir)
     return _union([
-        df.select(F.lit(p).alias("profile"), F.lit(kind).alias("file"), "*") for p in profiles for kind, df in _profile_files(t, p).items()
+        df.select(F.lit(p).alias("profile"), F.lit(kind).alias("file"), "*") for p in profiles for kind, df in profile_files(t, p).items()
     ])
 
 
@@ -137,9 +137,9 @@ def other_flood_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_import_files(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, period: str = "202512",
-    cycle_type: str = "Quarterly", vendor: str = "Vendor", parallel_files: int = 4,
+    cycle_type: str = "Quarterly", vendor: str = "Vendor", parallel_files: int = 4, profiles: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Write account and location files of all fifteen profiles; return (profile, kind, path, rows).
+    """Write account and location files of the given profiles, by default all fifteen; return (profile, kind, path, rows).
 
     Files go to ``out_dir`` (a fresh folder under the checkpoint folder when not given).
     """
@@ -153,7 +153,7 @@ def extract_import_files(
 
     def write_profile(name: str) -> list[tuple[str, str, str, int]]:
         rows = []
-        for kind, df in _profile_files(t, name).items():
+        for kind, df in profile_files(t, name).items():
             path = f"{out_dir}/{import_file_name(period, name, kind, vendor, cycle_type)}"
             w = write_import_file(df, path)
             rows.append((name, kind, w.path, w.rows))
@@ -162,11 +162,12 @@ def extract_import_files(
     # Profiles are independent jobs; submitting them from several threads lets
     # the scheduler run them side by side instead of one file at a time.
     with ThreadPoolExecutor(max_workers=parallel_files) as pool:
-        written = [r for rows in pool.map(write_profile, resolve_profile_set(cycle_type)) for r in rows]
+        written = [r for rows in pool.map(write_profile, profiles or resolve_profile_set(cycle_type)) for r in rows]
     return spark.createDataFrame(written, "profile string, kind string, path string, rows bigint")
 
 
-def _profile_files(t: Tables, name: str) -> dict[str, DataFrame]:
+def profile_files(t: Tables, name: str) -> dict[str, DataFrame]:
+    """The account and location file of a profile."""
     p = PROFILES[name]
     if p.flood_kind == "commercial":
         accounts = flood.commercial_accounts(t.exposure_working, t.association_lookup)

@@ -10,7 +10,9 @@ from exposure_engine.operators import file_totals as ft
 from exposure_engine.operators import reconcile as rec
 from exposure_engine.operators import working_totals as wt
 from exposure_engine.operators.extract import account_file, location_file
-from exposure_engine.sources.import_files import read_import_file, write_import_file
+from exposure_engine.plans import checkpoints
+from exposure_engine.plans.exposure import extract_import_files
+from exposure_engine.sources.import_files import import_file_name, read_import_file, write_import_file
 from exposure_engine.sources.tables import Tables
 
 D = decimal.Decimal
@@ -26,10 +28,25 @@ def test_file_totals_equal_totals_of_files_read_back(spark, odd_dir, scratch):
         acc_back = read_import_file(spark, os.path.join(scratch, f"{profile}_a"), acc.schema)
         loc_back = read_import_file(spark, os.path.join(scratch, f"{profile}_l"), loc.schema)
         from_files = sorted(map(tuple, ft.file_totals(profile, acc_back, loc_back, t.product_group_lookup).collect()))
-        in_plan = ft.stacked_file_totals(w, t.product_group_lookup, (profile,)).collect()
+        in_plan = ft.file_totals(profile, acc, loc, t.product_group_lookup).collect()
         assert from_files == sorted(map(tuple, in_plan))
 
 
+def test_a_row_lost_from_a_written_file_is_reported(spark, odd_dir, scratch):
+    extract_import_files(spark, odd_dir, scratch, profiles=checkpoints.FILE_TOTAL_PROFILES + checkpoints.FLOOD_TOTAL_PROFILES)
+    status = lambda: {(r.ExposureGroup, r.measure): r.Status for r in checkpoints.reconcile_working_vs_files(spark, odd_dir, scratch).collect()}
+    before = status()
+    path = os.path.join(scratch, import_file_name("202512", "USEQ", "Account", cycle_type="Quarterly"))
+    accounts = read_import_file(spark, path).toPandas()
+    lost = accounts[accounts.POLICYUSERTXT1.notna() & (accounts.USERTXT2 == "Clay")].iloc[0]
+    group = f"USEQ_{lost.POLICYUSERTXT1}"
+    assert before[group, "PolicyCount"] == "MATCH"
+    write_import_file(spark.createDataFrame(accounts.drop(lost.name).astype(object).where(lambda x: x.notna(), None), ", ".join(f"`{c}` string" for c in accounts.columns)), path, "overwrite")
+    after = status()
+    assert after[group, "PolicyCount"] in ("MISMATCH", "MISSING")
+    assert {g for g, _ in before.keys() | after.keys() if any(before.get((g, m)) != after.get((g, m)) for m in wt.CONTROL_MEASURES)} == {group}
+
+
 def test_other_flood_working_totals_brute_force(spark, odd_dir):
     w = pd.read_parquet(os.path.join(odd_dir, "exposure_working.parquet"))
     sub = w[w.OTHER_FLOOD_IND.str.strip().str.lower().eq("y").fillna(False)]
