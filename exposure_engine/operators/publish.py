@@ -14,6 +14,7 @@ downstream run is using them). New rows get a NULL status.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,28 +61,17 @@ def replace_period(spark: SparkSession, rows: DataFrame, table_dir: str, period:
     """Replace the in-force date's rows in a table partitioned by ``inforce_date``.
 
     Only that date's partition is rewritten (dynamic partition overwrite);
-    other dates are untouched. Returns the table as written.
+    other dates are untouched. Rows of that date that are in use (a status other than FINISHED)
+    raise ``PeriodInUse``. Returns the table as written.
     """
-    import os
-
-    date_col = inforce_date(period)
-    exists = os.path.exists(table_dir) if "://" not in table_dir else True
-    if exists:
-        try:
-            current = spark.read.schema(VARIABLES_SCHEMA).parquet(table_dir)
-            busy = current.filter((F.col("inforce_date") == date_col)
-                                  & F.col("status").isNotNull() & (F.col("status") != "FINISHED"))
-            if busy.limit(1).count():
-                raise PeriodInUse(f"rows of period {period} are in use; not replaced")
-        except PeriodInUse:
-            raise
-        except Exception as exc:  # no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.write.mode("overwrite").partitionBy("inforce_date").parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        current = spark.read.schema(VARIABLES_SCHEMA).parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        busy = current.where((F.col("inforce_date") == inforce_date(period)) & (F.col("status") != "FINISHED"))
+        if not busy.isEmpty():
+            raise PeriodInUse(f"rows of period {period} are in use; not replaced")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("inforce_date").parquet(table_dir)
     return spark.read.schema(VARIABLES_SCHEMA).parquet(table_dir)

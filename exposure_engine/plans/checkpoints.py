@@ -144,26 +144,26 @@ def control_totals_checkpoint(
 ) -> DataFrame:
     """Checkpoints 3b, 3d and 3e compared, geocode thresholds tested, reports written.
 
-    Writes the long and wide reports of 3b-vs-3d and 3d-vs-3e and the geocode
-    distribution test under ``out_dir`` (a fresh folder under the checkpoint
-    folder when not given) and returns one verdict row per report and segment.
+    Writes the totals of 3a and 3e, the long and wide reports of 3b-vs-3d and 3d-vs-3e, the geocode
+    distribution test and the verdict under ``out_dir`` (a fresh folder under the checkpoint
+    folder when not given), and returns the verdict: one row per report and segment.
     """
     from exposure_engine.operators import store
     from exposure_engine.plans import store as store_jobs
 
     out_dir = out_dir or scratch_path(spark, "control-totals")
-    files_vs_store = reconcile_files_vs_store(spark, base_dir, period=period, cycle_type=cycle_type)
-    store_vs_geo = store_jobs.reconcile_store_vs_geocode(spark, base_dir, period, cycle_type)
-    distribution = store_jobs.geocode_distribution_check(spark, base_dir, period, cycle_type)
-    files_vs_store.write.mode("overwrite").parquet(f"{out_dir}/files_vs_store")
-    store_vs_geo.write.mode("overwrite").parquet(f"{out_dir}/store_vs_geocode")
-    distribution.write.mode("overwrite").parquet(f"{out_dir}/geocode_distribution")
-    written_fs = spark.read.parquet(f"{out_dir}/files_vs_store")
-    written_sg = spark.read.parquet(f"{out_dir}/store_vs_geocode")
-    written_gd = spark.read.parquet(f"{out_dir}/geocode_distribution")
-    fs_wide = rec.wide_report(written_fs.withColumn("db_name", F.col("PORTNAME")), ["db_name", "PORTNAME"],
-                              list(wt.CONTROL_MEASURES))
-    sg_wide = rec.wide_report(written_sg, ["db_name", "PORTNAME"], store_jobs.STORE_VS_GEOCODE_MEASURES)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    written(exposure.working_control_totals(spark, base_dir), "working_totals")
+    written(store_jobs.geocode_summary(spark, base_dir, period, cycle_type), "geocode_summary")
+    written_fs = written(reconcile_files_vs_store(spark, base_dir, period=period, cycle_type=cycle_type), "files_vs_store")
+    written_sg = written(store_jobs.reconcile_store_vs_geocode(spark, base_dir, period, cycle_type), "store_vs_geocode")
+    written_gd = written(store_jobs.geocode_distribution_check(spark, base_dir, period, cycle_type), "geocode_distribution")
+    fs_wide = written(rec.wide_report(written_fs.withColumn("db_name", F.col("PORTNAME")), ["db_name", "PORTNAME"], list(wt.CONTROL_MEASURES)), "files_vs_store_wide")
+    sg_wide = written(rec.wide_report(written_sg, ["db_name", "PORTNAME"], store_jobs.STORE_VS_GEOCODE_MEASURES), "store_vs_geocode_wide")
     verdicts = [
         rec.summary(fs_wide, store.FLOOD_MARKER).select(F.lit("files_vs_store").alias("report"), "*"),
         rec.summary(sg_wide, store.FLOOD_MARKER).select(F.lit("store_vs_geocode").alias("report"), "*"),
@@ -172,7 +172,4 @@ def control_totals_checkpoint(
         ).select(F.lit("geocode_distribution").alias("report"), F.lit("all").alias("segment"), "matched",
                  "unmatched", (F.col("unmatched") == 0).alias("passed")),
     ]
-    out = verdicts[0]
-    for v in verdicts[1:]:
-        out = out.unionByName(v)
-    return out
+    return written(reduce(DataFrame.unionByName, verdicts), "verdict")

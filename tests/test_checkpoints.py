@@ -106,3 +106,12 @@ def test_store_checkpoint_agrees_with_its_parts(spark, odd_dir):
     for r in store.location_totals(t.edm_portfolio, t.edm_portacct, t.edm_location, dbf).collect():
         m = merged[(r.db_name, r.PORTNAME)]
         assert (m.LocationCountDistinct, m.TotalReplacementValue) == (r.DistinctLocations, r.TotalValue)
+
+
+def test_the_checkpoint_writes_all_its_reports(spark, odd_dir, scratch):
+    verdict = checkpoints.control_totals_checkpoint(spark, odd_dir, scratch)
+    assert {r.report for r in verdict.collect()} == {"files_vs_store", "store_vs_geocode", "geocode_distribution"}
+    names = {n for n in os.listdir(scratch) if not n.startswith(".")}
+    assert names == {"working_totals", "geocode_summary", "files_vs_store", "files_vs_store_wide", "store_vs_geocode", "store_vs_geocode_wide", "geocode_distribution", "verdict"}
+    wide = spark.read.parquet(os.path.join(scratch, "files_vs_store_wide"))
+    assert wide.count() == spark.read.parquet(os.path.join(scratch, "files_vs_store")).select("PORTNAME").distinct().count() > 0
