@@ -28,7 +28,7 @@ from exposure_engine.session import materialize
 LENGTH = 200
 ANCHOR = 64
 # Extents of one anchor that are compared in one go.
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 8192
 # A byte that UTF-8 never uses.
 NO_SYMBOL = 255
 
