@@ -26,8 +26,12 @@ KEEP_MARK = "data-keep"
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*+>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-keep)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PART = re.compile(r"[a-z]+")
-# Elements whose content is never text of the page.
-UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "select", "option", "svg", "iframe", "object", "button"}
+# Elements whose content is never text of the page. Tags have no meaning within the first kind, which only its own end tag ends.
+RAW_TEXT = {"script", "style", "title", "textarea", "iframe"}
+UNSEEN = {"template", "noscript", "select", "option", "svg", "object", "button"}
+# Of these, the ones that hold no parts of a page, so that the start of such a part closes them.
+CONTROLS = {"select", "option", "button"}
+PAGE_PARTS = {"article", "aside", "body", "footer", "form", "header", "main", "nav", "section", "table"}
 # Elements that stand within a line of text; all others end a block. A line break is white space.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -64,6 +68,8 @@ def read_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...], bool]] = []
     pieces: list[str] = []
     linked, links, at = 0, 0, 0
+    # Where the outermost open unseen element is on the stack.
+    unseen: int | None = None
 
     def end_block() -> None:
         nonlocal linked
@@ -77,20 +83,44 @@ def read_blocks(page: str) -> list[Block]:
 
     def take(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and unseen is None:
             pieces.append(text)
             linked += len(text) if links else 0
 
+    def place_of(tag: str) -> int:
+        """The innermost open element of that name, or -1."""
+        return next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), -1)
+
     while match := TAG.search(page, at):
         take(page[at : match.start()])
         at = match.end()
         if match[2] is None:
             continue
         closing, tag = bool(match[1]), match[2].lower()
+        if tag in RAW_TEXT:
+            if not closing and not match[3].endswith("/"):
+                # Browsers that run scripts end noscript at its end tag, whatever is open in it.
+                ends = f"{tag}|noscript" if place_of("noscript") >= 0 else tag
+                end = re.compile(f"</(?:{ends})[^>]*>", re.I).search(page, at)
+                at = end.start() if end else len(page)
+            continue
+        if unseen is not None:
+            # An end tag may be missing: the end of the parent closes the element too.
+            if 0 <= place_of(tag) < unseen if closing else tag in PAGE_PARTS and stack[unseen][0] in CONTROLS:
+                del stack[unseen:]
+                unseen = None
+            else:
+                if closing:
+                    if (place := place_of(tag)) >= 0:
+                        del stack[place:]
+                        unseen = unseen if place > unseen else None
+                elif tag not in VOID and tag not in INLINE and not match[3].endswith("/") and not (tag in CONTROLS and stack[-1][0] == tag):
+                    stack.append((tag, (), False))
+                continue
         if tag in UNSEEN:
             if not closing and not match[3].endswith("/"):
-                end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                unseen = len(stack)
+                stack.append((tag, (), False))
         elif tag in INLINE:
             if tag == "br":
                 take(" ")
@@ -100,10 +130,8 @@ def read_blocks(page: str) -> list[Block]:
             end_block()
             links = 0
             if closing:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == tag:
-                        del stack[i:]
-                        break
+                if (place := place_of(tag)) >= 0:
+                    del stack[place:]
             elif tag not in VOID:
                 shut = CLOSES.get(tag, {"p"})
                 while stack and stack[-1][0] in shut and stack[-1][0] not in CONTAINERS:

@@ -106,6 +106,18 @@ def test_article_text_of_held_out_and_odd_pages(spark):
     assert len(found) == 66 and found[100]["text"] == found[101]["text"] == found[104]["text"] == found[105]["text"] == ""
 
 
+def test_unseen_elements_without_an_end_tag_hide_only_their_own_text():
+    read = lambda page: [b.text for b in html_text.read_blocks(page)]
+    rest = "<article><p>First.</p><p>Second.</p></article>"
+    for start in (
+        "<form><datalist><option value=a>One<option value=b>Two</datalist></form>", "<div><button>Go</div>", "<div><p><button>Go</p></div>", "<option value=a>One", "<button>Go",
+        "<div><noscript>Off</div>", "<div><object data=x>None</div>", "<div><select><option>One</div>", "<noscript><style>p{}</noscript>", "<div><svg><path d='x'/><title>Logo</title></div>",
+    ):
+        assert read(f"<body>{start}{rest}<select><option>Three</option></select></body>") == ["First.", "Second."], start
+    assert read("<p>One <button><div>Go</div></button>line <svg><g><text>x</text></g></svg>only.</p>") == ["One line only."]
+    assert read("<p>Text.</p><script>'<p>no text</p>'") == ["Text."]
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     pick = np.random.default_rng(3)
     for _ in range(20):
