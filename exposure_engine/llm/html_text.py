@@ -252,32 +252,71 @@ LAYOUTS = (
 TEXT_ELEMENTS = ("<h1>{}</h1>", "<p>{}</p>", "<p>{}</p>", "<ul><li>{}</li></ul>", "<p>{}</p>", "<blockquote><p>{}</p></blockquote>", "<h2>{}</h2>")
 
 
+# Pages that are always learned from, since a table may hold none that marks its article: (article, rest), made up for
+# this purpose. They are set in every layout and in some that name nothing.
+SAMPLES = (
+    (
+        ("A bridge for the old harbour", "The town will build a footbridge across the harbour next spring, the council decided on Monday after a long debate.", "Work begins in March.", "Boats can still pass, as the middle of the bridge turns aside. The harbour master expects about forty openings a day in summer and far fewer during the rest of the year, when most of the boats are ashore.", "What it costs", "Most of the money comes from the region, and the town pays the remainder over ten years."),
+        ("Home", "News", "Weather", "Sport", "Contact", "About us", "© The Harbour Post. All rights reserved."),
+    ),
+    (
+        ("Brot aus drei Zutaten", "Mehl, Wasser und Salz genügen für ein gutes Brot, wenn der Teig genug Zeit bekommt.", "Den Teig am Abend kneten und zugedeckt stehen lassen. Am Morgen ist er doppelt so hoch, voller Blasen und riecht leicht säuerlich; dann wird er noch einmal gefaltet.", "Eine Stunde backen.", "Das Brot ist fertig, wenn es beim Klopfen hohl klingt."),
+        ("Startseite", "Rezepte", "Anmelden", "Impressum", "Datenschutz", "Alle Angaben ohne Gewähr."),
+    ),
+    (
+        ("Les oiseaux du marais", "Chaque automne, des milliers d'oiseaux se posent dans le marais avant de partir vers le sud.", "Ils restent deux semaines.", "Les visiteurs les observent depuis une cabane en bois, ouverte du matin au soir. On y trouve des jumelles, un carnet où chacun note ce qu'il a vu, et une carte des sentiers."),
+        ("Accueil", "Plan du site", "Suivez-nous", "Boutique", "Mentions légales"),
+    ),
+    (
+        ("The library is closed today", "The heating has failed.", "We open again on Friday."),
+        ("Home", "Catalogue", "Opening hours", "Log in", "© Town library"),
+    ),
+    (
+        ("Lost cat", "She is grey and shy."),
+        ("Home", "Notices", "Contact", "© Village board"),
+    ),
+)
+PLAIN_LAYOUTS = (
+    "<div><ul>{menu}</ul></div><div>{line}</div><div>{text}</div><div><ul>{menu}</ul></div><div>{line}</div>",
+    "<header>{line}</header><nav><ul>{menu}</ul></nav><div>{text}</div><aside><p>{words}</p></aside><footer>{words}</footer>",
+    "<nav><ul>{menu}</ul></nav><div>{text}</div><footer>{line}</footer>",
+)
+
+
+def laid_out(layout: str, text: list[str], rest: list[str], number: int) -> list[Block]:
+    """Blocks of a page in that layout; ``number`` varies the article's elements."""
+    escape = lambda x: html.escape(x, quote=False)
+    body = f'<div {KEEP_MARK}="1">' if number % 2 else f'<section {KEEP_MARK}="1">'
+    body += "".join(TEXT_ELEMENTS[0 if i == 0 else 1 + (i + number) % 6].format(escape(x)) for i, x in enumerate(text)) + ("</div>" if number % 2 else "</section>")
+    menu = "".join(f'<li><a href="#">{escape(x)}</a></li>' for x in rest[:6])
+    # Notices and comments read like the article, so that only their place tells them apart.
+    words = escape(text[number % len(text)])
+    for name, value in (("{menu}", menu), ("{line}", escape(rest[-1])), ("{words}", words), ("{text}", body)):
+        layout = layout.replace(name, value)
+    return read_blocks(f"<html><body>{layout}</body></html>")
+
+
+def sample_pages() -> list[list[Block]]:
+    return [laid_out(layout, list(text), list(rest), i + j) for i, (text, rest) in enumerate(SAMPLES) for j, layout in enumerate(LAYOUTS + PLAIN_LAYOUTS)]
+
+
 def training_pages(page: str, number: int) -> list[list[Block]]:
     """The page's blocks, those in its only ``article`` element marked, as it is and set in one of the layouts."""
     own = read_blocks(page)
     for block in own:
         block.keep = "<article" in block.path
-    text = [b for b in own if b.keep]
+    text = [b.text for b in own if b.keep]
     rest = [b.text for b in own if not b.keep]
     if not text or not rest:
         return []
-    escape = lambda x: html.escape(x, quote=False)
-    body = f'<div {KEEP_MARK}="1">' if number % 2 else f'<section {KEEP_MARK}="1">'
-    body += "".join(TEXT_ELEMENTS[0 if i == 0 else 1 + (i + number) % 6].format(escape(b.text)) for i, b in enumerate(text)) + ("</div>" if number % 2 else "</section>")
-    menu = "".join(f'<li><a href="#">{escape(x)}</a></li>' for x in rest[:6])
-    # Notices and comments read like the article, so that only their place tells them apart.
-    words = escape(text[number % len(text)].text)
-    layout = LAYOUTS[number % len(LAYOUTS)]
-    for name, value in (("{menu}", menu), ("{line}", escape(rest[-1])), ("{words}", words), ("{text}", body)):
-        layout = layout.replace(name, value)
-    return [own, read_blocks(f"<html><body>{layout}</body></html>")]
+    return [own, laid_out(LAYOUTS[number % len(LAYOUTS)], text, rest, number)]
 
 
 def train_page_model(pages: DataFrame, max_pages: int = MAX_PAGES) -> PageModel:
-    """Learn from at most ``max_pages`` pages that mark their article by an ``article`` element."""
+    """Learn from the samples and at most ``max_pages`` pages that mark their article by an ``article`` element."""
     marked = pages.where(F.regexp_count(F.lower("html"), F.lit("<article[ >]")) == 1).select("page_id", "html")
     sample = marked.orderBy(F.xxhash64("page_id"), F.xxhash64("html")).limit(max_pages)
-    return fit_pages([blocks for i, row in enumerate(sample.collect()) for blocks in training_pages(row["html"], i)])
+    return fit_pages(sample_pages() + [blocks for i, row in enumerate(sample.collect()) for blocks in training_pages(row["html"], i)])
 
 
 def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:

@@ -106,6 +106,15 @@ def test_article_text_of_held_out_and_odd_pages(spark):
     assert len(found) == 66 and found[100]["text"] == found[101]["text"] == found[104]["text"] == found[105]["text"] == ""
 
 
+def test_articles_are_found_though_no_page_marks_one(spark):
+    pages = spark.createDataFrame([(i, "u", PAGE.format(f"topic{i} of the day").replace("article>", "div>")) for i in range(20)], "page_id long, url string, html string")
+    found = html_text.extract_text(pages, html_text.train_page_model(pages)).collect()
+    assert len(found) == 20
+    for row in found:
+        name = f"topic{row['page_id']} of the day"
+        assert f"First & {name}." in row["text"] and f"Second {name} text." in row["text"] and "menu" not in row["text"]
+
+
 def test_unseen_elements_without_an_end_tag_hide_only_their_own_text():
     read = lambda page: [b.text for b in html_text.read_blocks(page)]
     rest = "<article><p>First.</p><p>Second.</p></article>"
