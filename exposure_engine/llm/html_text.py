@@ -320,7 +320,7 @@ def train_page_model(pages: DataFrame, max_pages: int = MAX_PAGES) -> PageModel:
 
 
 def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:
-    """(page_id, url, text, n_chars) for each row; the article's blocks are joined by line feeds.
+    """(page_id, url, text, n_chars) for each row; the article's blocks are joined by two line feeds.
 
     A null page or one without an article has an empty text. Repeated rows are
     returned each; other columns are ignored.
@@ -328,7 +328,7 @@ def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:
 
     def text_of(page: str | None) -> str:
         blocks = read_blocks(page or "")
-        return "\n".join(b.text for b, keep in zip(blocks, model.decode(blocks)) if keep)
+        return "\n\n".join(b.text for b, keep in zip(blocks, model.decode(blocks)) if keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "html"):

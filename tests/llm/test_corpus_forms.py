@@ -101,7 +101,7 @@ def test_article_text_of_held_out_and_odd_pages(spark):
     model = html_text.train_page_model(pages.where("page_id < 40"))
     found = {r["page_id"]: r for r in html_text.extract_text(pages, model).collect()}
     for i in range(40, 60):
-        assert found[i]["text"] == f"{names[i]}\nFirst & {names[i]}.\nSecond {names[i]} text."
+        assert found[i]["text"] == f"{names[i]}\n\nFirst & {names[i]}.\n\nSecond {names[i]} text."
         assert found[i]["n_chars"] == len(found[i]["text"])
     assert len(found) == 66 and found[100]["text"] == found[101]["text"] == found[104]["text"] == found[105]["text"] == ""
 
