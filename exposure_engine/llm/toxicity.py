@@ -1,12 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the stems that mark toxic
-examples, with all other words as one more term, so that a stray match in a
-long text weighs little. For each document the examples with the highest cosine are found
-exactly in an inverted index that stores, for each block of examples, the
-largest weight of each term: a block is only read if these could still place
-one of its examples among the nearest. The neighbours vote with their cosine
-as weight, and are returned as evidence.
+Examples and documents are TF-IDF vectors over all their stems, with document
+frequencies of the whole corpus. For each document the examples with the highest cosine are
+found exactly: posting lists of the rarer stems are read in full; frequent stems have a column
+for each, and each block of examples stores their largest weights, so that a block is only read
+if it could still place one of its examples among the nearest.
+
+Most words of a toxic text are harmless, so near copies are all that such neighbours tell apart.
+A second vote therefore compares the stems that mark toxic examples, with all other words as one
+more term, so that a stray match in a long text weighs little. It decides as far as no example is close
+as a whole. The examples that weigh most are returned as evidence.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ BLOCK = 32
 MIN_EVIDENCE = 15.0
 COPY_SHARE = 0.5
 STEM = 5
+# Stems that have a column in the index of all stems, and texts that are compared in one go.
+COLUMNS = 512
+QUERIES = 256
+# Cosines of whole texts vote with this power: unrelated texts of one language reach 0.3.
+CLOSENESS = 4
 
 
 def letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
@@ -61,9 +69,149 @@ def term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarra
     return both // max(len(terms), 1), both % max(len(terms), 1), count, np.bincount(words_row, minlength=len(texts))
 
 
+def stem_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, hash of the stem, count) of all stems of the texts, ordered by row."""
+    owner, found, code, row = letter_words(texts)
+    names = found.dictionary_encode()
+    first, last = np.searchsorted(owner, code, "left"), np.searchsorted(owner, code, "right")
+    many = last - first
+    at = np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    width = max(len(names.dictionary), 1)
+    both, count = np.unique(np.repeat(row, many) * width + names.indices.to_numpy(zero_copy_only=False)[at], return_counts=True)
+    hashed = pd.util.hash_array(names.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    return both // width, hashed[both % width], count
+
+
+@dataclass
+class StemRarity:
+    """In how many of all documents each stem occurs, by its ordered hash; stems of one document are left out."""
+
+    stem: np.ndarray
+    documents: np.ndarray
+    total: int
+
+    def of(self, stems: np.ndarray) -> np.ndarray:
+        """Inverse document frequencies."""
+        place = np.searchsorted(self.stem, stems)
+        known = np.append(self.stem, np.uint64(0))[place] == stems
+        return np.log((self.total + 1) / (np.where(known & (place < len(self.stem)), np.append(self.documents, 1)[place], 1) + 1)) + 1
+
+    def vectorise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, stem, weight) of the texts' unit vectors."""
+        row, stem, count = stem_counts(texts)
+        weight = (1 + np.log(count)) * self.of(stem)
+        return row, stem, weight / np.sqrt(np.bincount(row, weight**2, len(texts)))[row]
+
+
+def count_stems(documents: DataFrame) -> StemRarity:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            stem, count = np.unique(stem_counts(piece.column("text"))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(count)], ["stem", "documents"])
+
+    counted = documents.select(F.col("text").cast("string")).mapInArrow(run, "stem long, documents long")
+    table = counted.groupBy("stem").agg(F.sum("documents").alias("documents")).where("documents > 1").toArrow()
+    stem = table["stem"].to_numpy().view(np.uint64)
+    order = np.argsort(stem)
+    return StemRarity(stem[order], table["documents"].to_numpy()[order], documents.count())
+
+
+def block_maxima(vectors: np.ndarray) -> np.ndarray:
+    return np.array([vectors[i : i + BLOCK].max(axis=0) for i in range(0, len(vectors), BLOCK)]).reshape(-(-len(vectors) // BLOCK), vectors.shape[1])
+
+
+def nearest_examples(queries: np.ndarray, vectors: np.ndarray, highest: np.ndarray, k: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines and positions of the ``k`` nearest examples; of equal ones the first. Position -1: there is none.
+
+    ``known`` is what terms without a column add to each cosine.
+    """
+    bound = queries @ highest.T
+    if known is not None and len(vectors):
+        bound += np.maximum.reduceat(known, np.arange(0, len(vectors), BLOCK), axis=1)
+    blocks = np.argsort(-bound.sum(axis=0), kind="stable")
+    # Columns stand in the order in which blocks are read.
+    cosine = np.full((len(queries), len(blocks) * BLOCK), -1.0)
+    place = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+    best = np.full((len(queries), k), -1.0)
+    for i, block in enumerate(blocks):
+        rows = np.flatnonzero(bound[:, block] + 1e-9 >= best[:, 0])
+        if len(rows):
+            start, end = block * BLOCK, min((block + 1) * BLOCK, len(vectors))
+            found = (queries if len(rows) == len(queries) else queries[rows]) @ vectors[start:end].T
+            cosine[rows, i * BLOCK : i * BLOCK + end - start] = np.round(found if known is None else found + known[rows, start:end], 12)
+        if i % 8 == 7 or i == len(blocks) - 1:
+            best = np.partition(np.hstack([best, cosine[:, i // 8 * 8 * BLOCK : (i + 1) * BLOCK]]), -k, axis=1)[:, -k:]
+    row, column = np.nonzero((cosine >= best[:, :1]) & (cosine > 0))
+    value = cosine[row, column]
+    order = np.lexsort((place[column], -value, row))
+    row, column, value = row[order], column[order], value[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    row, column, value, rank = (x[rank < k] for x in (row, column, value, rank))
+    nearest, where = np.zeros((len(queries), k)), np.full((len(queries), k), -1)
+    nearest[row, rank], where[row, rank] = value, place[column]
+    return nearest, where
+
+
+@dataclass
+class StemIndex:
+    """All stems of the examples: ``column`` of the frequent ones, posting lists of the others."""
+
+    rarity: StemRarity
+    stem: np.ndarray
+    column: np.ndarray
+    vectors: np.ndarray
+    highest: np.ndarray
+    start: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
+    toxic: np.ndarray
+    example_id: np.ndarray
+
+    @classmethod
+    def of(cls, rarity: StemRarity, example_id: np.ndarray, texts: pa.Array, toxic: np.ndarray, columns: int = COLUMNS) -> StemIndex:
+        row, stem, weight = rarity.vectorise(texts)
+        stems, term, size = np.unique(stem, return_inverse=True, return_counts=True)
+        frequent = np.argsort(-size, kind="stable")[:columns]
+        column = np.full(len(stems), -1)
+        column[frequent] = np.arange(len(frequent))
+        dense = column[term] >= 0
+        vectors = np.zeros((len(texts), len(frequent)))
+        vectors[row[dense], column[term[dense]]] = weight[dense]
+        # Examples with the same leading stem stand together, which keeps the blocks' largest weights low.
+        order = np.argsort(vectors.argmax(axis=1), kind="stable") if len(frequent) else np.arange(len(texts))
+        position = np.argsort(order)
+        listed = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        start = np.searchsorted(term[listed], np.arange(len(stems) + 1))
+        vectors = vectors[order]
+        return cls(rarity, stems, column, vectors, block_maxima(vectors), start, position[row[listed]], weight[listed], toxic[order], example_id[order])
+
+    def nearest(self, texts: pa.Array, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``nearest_examples``, for each text."""
+        cosine, place = np.zeros((len(texts), k)), np.full((len(texts), k), -1)
+        if not len(self.stem):
+            return cosine, place
+        row, stem, weight = self.rarity.vectorise(texts)
+        term = np.minimum(np.searchsorted(self.stem, stem), len(self.stem) - 1)
+        shared = self.stem[term] == stem
+        row, term, weight = row[shared], term[shared], weight[shared]
+        for first in range(0, len(texts), QUERIES):
+            part = slice(*np.searchsorted(row, [first, first + QUERIES]))
+            own, terms, weights = row[part] - first, term[part], weight[part]
+            n = min(QUERIES, len(texts) - first)
+            dense = self.column[terms] >= 0
+            queries = np.zeros((n, self.vectors.shape[1]))
+            queries[own[dense], self.column[terms[dense]]] = weights[dense]
+            many = self.start[terms + 1] - self.start[terms]
+            at = np.repeat(self.start[terms] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+            known = np.bincount(np.repeat(own, many) * len(self.vectors) + self.example[at], np.repeat(weights, many) * self.weight[at], n * len(self.vectors))
+            found = nearest_examples(queries, self.vectors, self.highest, k, known.reshape(n, -1))
+            cosine[first : first + n], place[first : first + n] = found
+        return cosine, place
+
+
 @dataclass
 class ToxicityIndex:
-    """Unit vectors of the examples that have a term, in blocks, with the largest weights of each block."""
+    """Unit vectors of the examples that have a marking term, in blocks, with the largest weights of each block."""
 
     terms: pa.Array
     rarity: np.ndarray
@@ -84,31 +232,41 @@ class ToxicityIndex:
 
     def nearest(self, queries: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and positions of the ``k`` nearest examples; of equal ones the first. Position -1: there is none."""
-        best = np.full((len(queries), k), -1.0)
-        place = np.full((len(queries), k), -1)
-        bound = queries @ self.highest.T
-        for block in np.argsort(-bound.sum(axis=0), kind="stable"):
-            rows = np.flatnonzero(bound[:, block] + 1e-9 >= best[:, -1])
-            start = block * BLOCK
-            cosine = queries[rows] @ self.vectors[start : start + BLOCK].T
-            every = np.hstack([best[rows], np.round(cosine, 12)])
-            where = np.hstack([place[rows], np.broadcast_to(np.arange(start, start + cosine.shape[1]), cosine.shape)])
-            order = np.lexsort((where, -every), axis=1)[:, :k]
-            best[rows], place[rows] = np.take_along_axis(every, order, 1), np.take_along_axis(where, order, 1)
-        place[best <= 0] = -1
-        return np.maximum(best, 0), place
-
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Weighted share of toxic neighbours, drawn to the base rate as one more vote, and the neighbours' ids."""
+        return nearest_examples(queries, self.vectors, self.highest, k)
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weighted share of toxic neighbours, drawn to the base rate as one more vote; the neighbours' weights and positions."""
         score = np.full(len(texts), self.base_rate)
-        evidence: list[np.ndarray] = [self.example_id[:0]] * len(texts)
+        weight, place = np.zeros((len(texts), NEIGHBOURS)), np.full((len(texts), NEIGHBOURS), -1)
         if len(self.vectors):
             rows, queries = self.vectorise(texts)
-            cosine, place = self.nearest(queries)
-            score[rows] = ((cosine * self.toxic[place]).sum(axis=1) + self.base_rate) / (cosine.sum(axis=1) + 1)
-            for row, near in zip(rows, place[:, :3]):
-                evidence[row] = self.example_id[near[near >= 0]]
-        return score, evidence
+            cosine, place[rows] = self.nearest(queries)
+            total = cosine.sum(axis=1) + 1
+            score[rows] = ((cosine * self.toxic[place[rows]]).sum(axis=1) + self.base_rate) / total
+            weight[rows] = cosine / total[:, None]
+        return score, weight, place
+
+
+@dataclass
+class ToxicityModel:
+    """Votes of the nearest examples by all stems, and by the marking ones as one more vote."""
+
+    marks: ToxicityIndex
+    stems: StemIndex
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
+        """Scores, and the ids of the three examples that weigh most in each."""
+        score, marked_weight, marked = self.marks.score(texts)
+        if not len(self.stems.toxic):
+            return score, [[]] * len(texts)
+        cosine, near = self.stems.nearest(texts)
+        vote = cosine**CLOSENESS
+        score = ((vote * self.stems.toxic[near]).sum(axis=1) + score) / (vote.sum(axis=1) + 1)
+        weight = np.hstack([vote, marked_weight])
+        ids = np.hstack([self.stems.example_id[near], self.marks.example_id[marked] if len(self.marks.example_id) else np.zeros_like(marked)])
+        order = np.argsort(-weight, axis=1, kind="stable")[:, :6]
+        weight, ids = np.take_along_axis(weight, order, 1), np.take_along_axis(ids, order, 1)
+        return score, [list(dict.fromkeys(i for i, w in zip(*both) if w > 0))[:3] for both in zip(ids.tolist(), weight.tolist())]
 
 
 def without_copies(sketches: np.ndarray) -> np.ndarray:
@@ -120,8 +278,8 @@ def without_copies(sketches: np.ndarray) -> np.ndarray:
     return np.array(kept, dtype=np.int64)
 
 
-def build_index(example_id: np.ndarray, texts: pa.Array, toxic: np.ndarray) -> ToxicityIndex:
-    """Choose the terms and index the examples.
+def build_index(example_id: np.ndarray, texts: pa.Array, toxic: np.ndarray, rarity: StemRarity) -> ToxicityIndex:
+    """Choose the marking terms and index the examples that have one.
 
     A term is used if a likelihood-ratio test ties it to toxic examples.
     Copies of a toxic text count once there, as they would make all their words look toxic.
@@ -149,31 +307,32 @@ def build_index(example_id: np.ndarray, texts: pa.Array, toxic: np.ndarray) -> T
     marks = np.flatnonzero((ratio >= MIN_EVIDENCE) & (in_toxic * n_clean > 3 * in_clean * n_toxic))
     marks = np.sort(marks[np.argsort(-ratio[marks], kind="stable")[:MAX_TERMS]])
     terms = names.dictionary.take(pa.array(marks))
-    rarity = np.log((len(texts) + 1) / (np.bincount(term, minlength=width)[marks] + 1)) + 1
-    index = ToxicityIndex(terms, rarity, np.zeros((0, len(marks) + 1)), toxic[:0], example_id[:0], np.zeros((0, len(marks) + 1)), 0.0)
+    index = ToxicityIndex(terms, rarity.of(hashed[marks]), np.zeros((0, len(marks) + 1)), toxic[:0], example_id[:0], np.zeros((0, len(marks) + 1)), 0.0)
     rows, vectors = index.vectorise(texts) if len(marks) else (np.zeros(0, np.int64), index.vectors)
     # Examples with the same leading term stand together, which keeps the blocks' largest weights low.
     order = np.lexsort((rows, vectors[:, :-1].argmax(axis=1) if len(rows) else rows))
     index.vectors, index.toxic, index.example_id = vectors[order], toxic[rows[order]], example_id[rows[order]]
-    index.highest = np.array([index.vectors[i : i + BLOCK].max(axis=0) for i in range(0, len(rows), BLOCK)]).reshape(-1, len(marks) + 1)
+    index.highest = block_maxima(index.vectors)
     silent = np.ones(len(texts), bool)
     silent[rows] = False
     index.base_rate = float((toxic[silent].sum() + 0.1) / (silent.sum() + 1))
     return index
 
 
-def train_toxicity_index(documents: DataFrame, labels: DataFrame, allowed: Column | None = None, max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
-    """Index at most ``max_examples`` labelled documents."""
+def train_toxicity_index(documents: DataFrame, labels: DataFrame, allowed: Column | None = None, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    """Index at most ``max_examples`` labelled documents, with the document frequencies of all."""
     table = labelled_sample(documents, labels, "toxic", max_examples, allowed).toArrow()
     texts = pa.concat_arrays([pa.array([], pa.string()), *(x.cast(pa.string()) for x in table["text"].chunks)])
-    return build_index(table["doc_id"].to_numpy(), texts, table["label"].to_numpy().astype(int))
+    examples = table["doc_id"].to_numpy(), texts, table["label"].to_numpy().astype(int)
+    rarity = count_stems(documents)
+    return ToxicityModel(build_index(*examples, rarity), StemIndex.of(rarity, *examples))
 
 
-def score_toxicity(documents: DataFrame, index: ToxicityIndex) -> DataFrame:
-    """(doc_id, score, evidence) for each row; evidence holds the ids of up to three nearest examples.
+def score_toxicity(documents: DataFrame, index: ToxicityModel) -> DataFrame:
+    """(doc_id, score, evidence) for each row; evidence holds the ids of up to three examples that weigh most in the score.
 
-    Null texts, empty texts and texts without any of the terms get the share of
-    toxic examples among such texts. Repeated rows are scored each.
+    Null texts and empty texts get the share of toxic examples among those without a marking term.
+    Repeated rows are scored each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

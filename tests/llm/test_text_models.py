@@ -95,6 +95,29 @@ def test_toxicity_finds_rude_texts_and_their_evidence(spark):
     assert toxicity.score_toxicity(documents, nobody).count() == 202
 
 
+def test_copies_of_toxic_texts_without_a_common_word_are_found(spark):
+    # One toxic text with wording of its own; no word marks toxic examples in general.
+    texts = [(i, prose(i)) for i in range(100)] + [(i, "zab zeb zib zob " + prose(7777)) for i in range(100, 110)]
+    documents = spark.createDataFrame(texts, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i >= 100)) for i in range(20, 105)], "doc_id long, toxic int")
+    rows = {r["doc_id"]: r for r in toxicity.score_toxicity(documents, toxicity.train_toxicity_index(documents, labels)).collect()}
+    assert all((rows[i]["score"] >= 0.3) == (i >= 100) for i in [*range(20), *range(105, 110)])
+    assert set(rows[109]["evidence"]) <= set(range(100, 105)) and all(rows[i]["evidence"] for i in range(20))
+
+
+def test_index_of_all_stems_equals_a_full_comparison(spark):
+    texts = [prose(i, 5 + i % 60) for i in range(150)] + ["", None, "unknown words"]
+    rarity = toxicity.count_stems(spark.createDataFrame(enumerate(texts), SCHEMA))
+    index = toxicity.StemIndex.of(rarity, np.arange(100), pa.array(texts[:100]), np.zeros(100, int), columns=9)
+    cosine, place = index.nearest(pa.array(texts), 5)
+    row, stem, weight = rarity.vectorise(pa.array(texts))
+    every = np.zeros((len(texts), len(np.unique(stem))))
+    every[row, np.unique(stem, return_inverse=True)[1]] = weight
+    assert np.allclose(cosine, -np.sort(-(every @ every[:100].T), axis=1)[:, :5])
+    assert (index.example_id[place[:100, 0]] == np.arange(100)).all() and (place[150:] == -1).all()
+    assert rarity.total == 153 and rarity.documents.max() == max(sum(w in (t or "").lower().replace(".", "").split() for t in texts) for w in {x[:5] for x in WORDS})
+
+
 def test_nearest_examples_equal_a_full_comparison():
     random_ = np.random.default_rng(0)
     vectors = random_.random((150, 9)) * (random_.random((150, 9)) < 0.4)
