@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_engine.llm import html_text, mixing, packing, personal_data, quality_classifier, quality_rules, repeated_text, simhash, toxicity, vector_links
+from exposure_engine.llm import (
+    centroid_clusters, html_text, manifest, mixing, packing, personal_data, quality_classifier, quality_rules, repeated_text, sharding, simhash, toxicity, vector_links,
+)
 from exposure_engine.sources.tables import table_path
 
 ACCEPT_SCORE = 0.3
@@ -91,3 +93,21 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = table(spark, base_dir, "pages")
     return html_text.extract_text(pages, html_text.train_page_model(pages))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The centroid that each vector belongs to after ten rounds, and how tight the clusters are."""
+    return centroid_clusters.cluster_vectors(table(spark, base_dir, "embeddings"))
+
+
+def checked_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check copies of the documents, half of which lost their line feeds, against the manifest of the documents."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.check_documents(table(spark, base_dir, "documents"), received)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and slot of each document, and its shard if there were one more."""
+    sharded = sharding.shard_documents(table(spark, base_dir, "documents"))
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
