@@ -6,9 +6,12 @@ batches below a step, configurations below a batch, jobs below a configuration.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exposure_engine.functions.json_text import json_document, json_field
 from exposure_engine.operators.job_status import ACTIVE_STATUSES
 
 
@@ -51,6 +54,17 @@ def latest_runs(entries: DataFrame) -> DataFrame:
     )
 
 
+def run_history(entries: DataFrame, fields: Sequence[str] = ("step_id", "run")) -> DataFrame:
+    """One row for each run of a step: its cycle, step, duration in seconds, and ``out_<field>`` for the chosen fields of its JSON output."""
+    cycles = of_kind(entries, "cycle", cycle_name="name").drop("parent_id")
+    steps = below(of_kind(entries, "step", stage_num="stage_num", stage_name="stage_name", step_num="num", step_name="name"), cycles, "cycle")
+    runs = below(of_kind(entries, "run", run_num="num", status="status", started_ts="created_ts", completed_ts="completed_ts", output="output_data"), steps, "step")
+    duration = (F.unix_micros("completed_ts") - F.unix_micros("started_ts")) / 1e6
+    return runs.withColumn("document", json_document(F.col("output"))).select(
+        "run_id", "cycle_name", "stage_num", "stage_name", "step_num", "step_name", "run_num", "status", "started_ts", duration.alias("duration_s"),
+        *(json_field(F.col("document"), field).alias(f"out_{field}") for field in fields))
+
+
 def overview(entries: DataFrame) -> DataFrame:
     """One row for each cycle, active ones first and then the newest: steps completed, steps, batches and jobs."""
     cycles = of_kind(entries, "cycle", cycle="name", status="status", created_ts="created_ts").drop("parent_id")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from exposure_engine.operators import cycles, loss_groups, workbook
+from exposure_engine.operators import cycles, groupings, loss_groups, requests, workbook
 from exposure_engine.sources.tables import Tables
 
 
@@ -77,3 +79,34 @@ def validate_configuration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Everything wrong with the configuration workbooks, by sheet and row."""
     t = Tables(spark, base_dir)
     return workbook.configuration_violations(t.config_rows, t.platform_catalogue)
+
+
+def step_run_history(spark: SparkSession, base_dir: str, fields: Sequence[str] = ("step_id", "run")) -> DataFrame:
+    """Every run of every step with its duration and chosen fields of its output."""
+    return cycles.run_history(Tables(spark, base_dir).ledger_entries, fields)
+
+
+def resolve_group_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each group of each workbook, which members it can be built from."""
+    t = Tables(spark, base_dir)
+    return groupings.resolve_members(t.config_rows, t.platform_catalogue)
+
+
+def resolve_groups_and_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each workbook exports, in order: analyses, then groups with the members they can be built from."""
+    t = Tables(spark, base_dir)
+    return groupings.export_manifest(t.config_rows, t.platform_catalogue)
+
+
+def resolve_simulation_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event rates to simulate with, for groups of workbooks and of results that need them chosen."""
+    t = Tables(spark, base_dir)
+    reached = loss_groups.group_analyses(t.platform_catalogue)
+    results = groupings.result_members(reached, t.platform_catalogue, t.event_losses, t.period_losses)
+    return groupings.simulation_sets(groupings.workbook_members(t.config_rows, t.platform_catalogue).unionByName(results), t.platform_catalogue)
+
+
+def resolve_analysis_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The platform's ids for every requested analysis, or which of its names are unknown."""
+    t = Tables(spark, base_dir)
+    return requests.resolve_requests(t.config_rows, t.platform_catalogue)

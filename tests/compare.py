@@ -12,7 +12,7 @@ import duckdb
 TABLE_NAMES = (
     "exposure_working", "product_group_lookup", "association_lookup", "location_elevation",
     "edm_portfolio", "edm_portacct", "edm_account", "edm_policy", "edm_location",
-    "event_losses", "analysis_pairs", "job_status_log",
+    "event_losses", "analysis_pairs", "job_status_log", "period_losses", "ledger_entries", "config_rows", "platform_catalogue",
 )
 
 
