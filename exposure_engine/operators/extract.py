@@ -1,9 +1,8 @@
 """Account and location import files of one peril profile.
 
-Each file is one ``select`` over the working table: a pushed-down row filter
-and column expressions, no shuffle. A profile's two files are independent
-narrow plans, so extracting all profiles scans the table once per file and the
-executors write the output directly.
+Each file is a row filter and a layout, the list of its columns as expressions over
+the working table. One file alone is a filtered ``select``; many files are
+written from one scan, which gives each row to the layouts whose filter it passes.
 """
 
 from __future__ import annotations
@@ -51,10 +50,8 @@ def profile_rows(working: DataFrame, profile: Profile | str) -> DataFrame:
     return working.filter(p.row_filter())
 
 
-def account_file(
-    working: DataFrame, profile: Profile | str, cedant: str = "CEDANT", overrides: dict[str, Column] | None = None
-) -> DataFrame:
-    """The 47-column account file of a profile extracted per location: one account and policy each.
+def account_layout(profile: Profile | str, cedant: str = "CEDANT", overrides: dict[str, Column] | None = None) -> list[Column]:
+    """The columns of the account file of a profile extracted per location.
 
     ``overrides`` replaces the expression of named columns (used by other flood).
     """
@@ -63,8 +60,14 @@ def account_file(
         raise ValueError(f"{p.name} accounts are rolled up by association; use the flood operators")
     names = tuple(n for n in ACCOUNT_COLUMNS if n not in p.drop_account_columns)
     cols = account_columns(p, cedant, overrides, tuple(n for n in names if not n.endswith("CUR")))
-    out = [(_text(CURRENCY) if n.endswith("CUR") else cols[n]).alias(n) for n in names]
-    return profile_rows(working, p).select(*out)
+    return [(_text(CURRENCY) if n.endswith("CUR") else cols[n]).alias(n) for n in names]
+
+
+def account_file(
+    working: DataFrame, profile: Profile | str, cedant: str = "CEDANT", overrides: dict[str, Column] | None = None
+) -> DataFrame:
+    """The 47-column account file of a profile extracted per location: one account and policy each."""
+    return profile_rows(working, profile).select(*account_layout(profile, cedant, overrides))
 
 
 def account_columns(
@@ -224,21 +227,17 @@ def location_header(p: Profile) -> Named:
     ]
 
 
-def location_file(
-    working: DataFrame,
-    profile: Profile | str,
-    excluded_policies: tuple[str, ...] = (),
-    overrides: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Location file of a profile extracted per location, one row each.
+def location_layout(
+    profile: Profile | str, excluded_policies: tuple[str, ...] = (), overrides: dict[str, Column] | None = None
+) -> list[Column]:
+    """The columns of the location file of a profile extracted per location.
 
     ``overrides`` replaces the expression of named columns (used by other flood).
     """
     p = PROFILES[profile] if isinstance(profile, str) else profile
     if p.flood_kind in ("commercial", "excess"):
         raise ValueError(f"{p.name} locations need elevation and the campus split; use the flood operators")
-    rows = profile_rows(working, p)
-    extras: Named = [(dst, F.col(src)) for dst, src in p.extra_location]
+    extras: Named = [(dst, F.col(src) if src else F.lit(0)) for dst, src in p.extra_location]
     if p.wildfire_suppression:
         extras.append(("WFSUPPRESS", wildfire_suppression(excluded_policies)))
     tail: Named = [
@@ -250,7 +249,17 @@ def location_file(
     ]
     named = [*location_header(p), *location_terms(p), *extras, *tail]
     overrides = overrides or {}
-    return rows.select(*[overrides.get(n, c).alias(n) for n, c in named])
+    return [overrides.get(n, c).alias(n) for n, c in named]
+
+
+def location_file(
+    working: DataFrame,
+    profile: Profile | str,
+    excluded_policies: tuple[str, ...] = (),
+    overrides: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Location file of a profile extracted per location, one row each."""
+    return profile_rows(working, profile).select(*location_layout(profile, excluded_policies, overrides))
 
 
 EARTHQUAKE_ACCOUNT_COLUMNS = (

@@ -70,7 +70,7 @@ def file_totals(
 def flood_file_totals(kind: str, accounts: DataFrame, locations: DataFrame, prefix: str = "WS") -> DataFrame:
     """3b of the commercial or excess flood files, one row."""
     if kind == "commercial":
-        policy_limit = F.col("BLANLIMAMT") + F.col("BLANBLDGLIM") + F.col("BLANCONLIM")
+        policy_limit = F.col("BLANLIMAMT") + F.col("COV1LIMIT") + F.col("COV2LIMIT")
         sublimit = F.sum("COND1LIMIT").cast(TOTAL)
         loc = _location_measures(prefix, limit_extra=(f"{prefix}COMBINEDLIM",))
         group = "USFL_Commercial"

@@ -5,21 +5,22 @@ locations carry custom elevation and, for multi-storey buildings with
 contents, a second one-storey "campus" row that holds the contents value.
 Other flood is one account per location like the non-flood profiles.
 
-The association lookup is small and broadcast behind a size check; the
-elevation table grows with the data and is shuffle-joined (AQE may still
-broadcast it when the measured side is small). Roll-ups are algebraic
+Spark chooses how to join the association lookup and the elevation table from
+their measured sizes. Roll-ups are algebraic
 (sum/min/max), so the association that holds a third of all flood rows is
 combined map-side before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure_engine.functions.terms import coverage_sum, year_built
 from exposure_engine.functions.text import trimmed_in
-from exposure_engine.operators.extract import account_file, location_file
+from exposure_engine.operators.extract import CURRENCY, account_file, location_file
 from exposure_engine.operators.profiles import PROFILES, Profile
 
 COMMERCIAL_TYPES = ("FB",)
@@ -48,11 +49,11 @@ def association_rows(working: DataFrame, associations: DataFrame, product_types:
     return working.filter(trimmed_in("ProductType", product_types)).join(lookup, "AssociationName")
 
 
-def commercial_accounts(working: DataFrame, associations: DataFrame) -> DataFrame:
-    """Commercial flood accounts per association and flood terms (blanket, deductible, sublimit rules)."""
+def commercial_accounts(working: DataFrame, associations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Commercial flood accounts per association, flood terms and the columns ``by`` (blanket, deductible, sublimit rules)."""
     rows = association_rows(working, associations, COMMERCIAL_TYPES)
     keys = ["AssociationAcctNum", "AssociationName", "BLANKET_LIMIT_TYPE", "SEPERATE_BLANKET_BUILDING_AND_CONTENT",
-            "BLANKET_DED_TYPE", "SUBLIMIT_TYPE"]
+            "BLANKET_DED_TYPE", "SUBLIMIT_TYPE", *by]
     agg = rows.groupBy(*keys).agg(
         F.max("Blanket_Combined_Limit").alias("max_combined"),
         F.sum("PolicyLimit").alias("sum_limit"),
@@ -89,10 +90,10 @@ def commercial_accounts(working: DataFrame, associations: DataFrame) -> DataFram
     )
 
 
-def excess_accounts(working: DataFrame, associations: DataFrame) -> DataFrame:
-    """Excess flood accounts: one per association with summed limit and premium and widest dates."""
+def excess_accounts(working: DataFrame, associations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Excess flood accounts: one per association and ``by`` with summed limit and premium and widest dates."""
     rows = association_rows(working, associations, EXCESS_TYPES)
-    return rows.groupBy("AssociationAcctNum", "AssociationName").agg(
+    return rows.groupBy("AssociationAcctNum", "AssociationName", *by).agg(
         F.sum("PolicyLimit").cast(SUM).alias("BLANLIMAMT"),
         F.sum("PolicyPremium").cast(SUM).alias("BLANPREAMT"),
         F.min("EffectiveDate").alias("INCEPTDATE"),
@@ -102,6 +103,33 @@ def excess_accounts(working: DataFrame, associations: DataFrame) -> DataFrame:
     ).withColumnRenamed("AssociationAcctNum", "ACCNTNUM").withColumnRenamed("AssociationName", "ACCNTNAME")
 
 
+REPORTED_BY = ("QEM_Product_Group", "QS_Indicator", "ProductType", "NetLegalEntity")
+
+
+def association_account_file(working: DataFrame, associations: DataFrame, profile: Profile | str, cedant: str = "CEDANT") -> DataFrame:
+    """The account file of a commercial or excess flood profile in the vendor's columns.
+
+    Associations have an account for each combination of terms, product group, quota share, product type and legal entity.
+    """
+    p = PROFILES[profile] if isinstance(profile, str) else profile
+    commercial = p.flood_kind == "commercial"
+    accounts = (commercial_accounts if commercial else excess_accounts)(working, associations, REPORTED_BY)
+    limited = F.coalesce(F.col("SUBLIMIT_TYPE") == "Policy Level Per Occurrence", F.lit(False)) if commercial else None
+    terms = [
+        F.col("BLANBLDGLIM").alias("COV1LIMIT"), F.col("BLANCONLIM").alias("COV2LIMIT"),
+        # Type 2 is a sublimit.
+        F.when(limited, F.lit(2)).alias("COND1TYPE"), F.when(limited, "Policy_Sublimit").otherwise("").alias("COND1NAME"), F.col("COND1LIMIT"),
+    ] if commercial else []
+    product_group, quota_share, product_type, legal_entity = REPORTED_BY
+    return accounts.select(
+        "ACCNTNUM", F.col("ACCNTNUM").alias("POLICYNUM"), F.lit(p.policy_type).alias("POLICYTYPE"), "BLANLIMAMT", *terms, "BLANPREAMT", "BLANDEDAMT",
+        p.lob_name().alias("LOBNAME"), "INCEPTDATE", "EXPIREDATE", F.col("ACCNTNAME").alias("USERDEF1"), F.col(product_group).alias("USERDEF2"),
+        F.col(quota_share).alias("USERDEF3"), F.col(product_type).alias("USERDEF4"), F.col(legal_entity).alias("USERTXT1"),
+        F.lit("CommercialFlood" if commercial else "ExcessFlood").alias("USERTXT2"), F.lit(CURRENCY).alias("UNDCOVCUR"),
+        F.lit(cedant).alias("CEDANTID"), F.lit(cedant).alias("CEDANTNAME"),
+    )
+
+
 def elevation_match(elevation: Column) -> Column:
     """Match code 13 for a known elevation; 0 when it is -999 or missing."""
     return F.when(elevation.isNull() | (elevation == UNKNOWN_ELEVATION), F.lit(0)).otherwise(F.lit(ELEVATION_MATCHED))
@@ -146,12 +174,15 @@ def _flood_location_columns(p: Profile, kind: str) -> dict[str, Column]:
         "CNTRYCODE": F.lit("USA"),
         "LATITUDE": F.col("Latitude"),
         "LONGITUDE": F.col("Longitude"),
+        "ADDRMATCH": F.lit(""),
         "BLDGSCHEME": F.lit("RMS"),
         "BLDGCLASS": F.col("ConstCode_HU"),
         "OCCSCHEME": F.lit("ATC"),
         "OCCTYPE": F.col("OccType"),
         "ROOFAGE": F.col("RoofAge_Code"),
+        "ROOFANCH": F.lit(0),
         "ROOFSYS": F.col("RoofCovering_Code"),
+        "CLADRATE": F.lit(0),
         "ROOFGEOM": F.col("RoofShape_Code"),
         "CLADSYS": F.col("CladCode_HU"),
         "YEARBUILT": year_built("Model_YearBuilt"),
@@ -200,10 +231,13 @@ def _flood_location_columns(p: Profile, kind: str) -> dict[str, Column]:
         }
     tail = {
         f"{pre}COMBINEDDED": _zero(),
+        **{f"{pre}CV{n}{kind}CUR": F.lit(CURRENCY) for kind in "VL" for n in (4, 5, 6, 7)},
         "FLOORAREA": F.col("Model_SQF"),
         "AREAUNIT": F.lit("2"),
         "USERTXT1": F.col("FLD_Bucket"),
         "USERTXT2": F.col("ProductType"),
+        "USERID1": F.lit(""),
+        "USERID2": F.lit(""),
         "Elevation": F.col("CustomElevation"),
         "ElevMatch": F.col("ELEVMATCH"),
         "BuildingElevation": F.col("LFE_Feet"),
@@ -225,7 +259,7 @@ def split_campus(
     """
     has_second = F.coalesce((F.col("CovCValue") != 0) & (F.col("Model_NumberofStories") > 1), F.lit(False))
     term_kinds = ("CV", "SI", "CO")  # coverage, site and combined terms are zeroed
-    secondary = {k: _zero() for k in primary if k.startswith(prefix) and k[len(prefix):len(prefix) + 2] in term_kinds}
+    secondary = {k: _zero() for k in primary if k.startswith(prefix) and k[len(prefix):len(prefix) + 2] in term_kinds and not k.endswith("CUR")}
     secondary[f"{prefix}CV6VAL"] = F.col("CovCValue").cast(MONEY)
     secondary["NUMSTORIES"] = F.lit(1)
     secondary["PRIMARYBLDG"] = F.lit("0")
@@ -251,22 +285,28 @@ def flood_locations(
     return rows.select(F.inline(_campus_rows(primary, secondary, has_second)))
 
 
-def other_flood_files(working: DataFrame, profile: Profile | str = "USFL_Other") -> tuple[DataFrame, DataFrame]:
-    """Other-flood account and location files.
+def other_flood_overrides(p: Profile) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What other-flood account and location files have in place of the usual columns.
 
     The attachment point is the underlying cover and is added to the building
     value; the policy limit is the modelled flood value; the policy deductible
     falls back to coverage A's; the site deductible is always 0.
     """
-    p = PROFILES[profile] if isinstance(profile, str) else profile
-    accounts = account_file(working, p, overrides={
+    accounts = {
         "UNDCOVAMT": F.col("FloodAttachmentPoint_CovA"),
         "PARTOF": F.col("MODELED_TIV_FLOOD"),
         "BLANLIMAMT": F.col("MODELED_TIV_FLOOD"),
         "BLANDEDAMT": F.coalesce(F.col("FloodDeductible"), F.col("FloodDed_CovA")),
-    })
-    locations = location_file(working, p, overrides={
+    }
+    locations = {
         f"{p.prefix}CV4VAL": (F.col("CovAValue") + F.col("FloodAttachmentPoint_CovA")).cast(MONEY),
         f"{p.prefix}SITEDED": _zero(),
-    })
+    }
     return accounts, locations
+
+
+def other_flood_files(working: DataFrame, profile: Profile | str = "USFL_Other") -> tuple[DataFrame, DataFrame]:
+    """Other-flood account and location files."""
+    p = PROFILES[profile] if isinstance(profile, str) else profile
+    of_accounts, of_locations = other_flood_overrides(p)
+    return account_file(working, p, overrides=of_accounts), location_file(working, p, overrides=of_locations)

@@ -24,7 +24,8 @@ class Profile:
     bucket: str  # reporting bucket column written to USERDEF1
     lob: str  # "business_unit", "bucket", "territory_unit" or "constant"
     construction: str = "ConstCode_EQ"
-    extra_location: tuple[tuple[str, str], ...] = ()
+    # Further columns of the location file and where they come from; without a source they are 0, which means unknown.
+    extra_location: tuple[tuple[str, str | None], ...] = ()
     flood_kind: str | None = None  # None, "commercial", "excess", "other"
     drop_account_columns: tuple[str, ...] = field(default=())
     wildfire_suppression: bool = False
@@ -81,7 +82,10 @@ class Profile:
         return F.lit("FLD Comm" if self.flood_kind == "commercial" else "FLD Excess")
 
 
-_ROOF = (("ROOFSYS", "RoofCovering_Code"), ("ROOFGEOM", "RoofShape_Code"), ("ROOFAGE", "RoofAge_Code"))
+_ROOF = (
+    ("RESISTOPEN", None), ("ROOFAGE", "RoofAge_Code"), ("ROOFANCH", None), ("ROOFSYS", "RoofCovering_Code"), ("CLADRATE", None), ("ROOFGEOM", "RoofShape_Code"),
+    ("CLADSYS", "CladCode_HU"),
+)
 
 PROFILES: dict[str, Profile] = {
     p.name: p
@@ -96,17 +100,17 @@ PROFILES: dict[str, Profile] = {
                                 ("WFARCHITECT", "Skylight_Code")),
                 wildfire_suppression=True),
         Profile("USOW", "US", "TH", "TO", 3, "OW_Bucket", "business_unit", construction="ConstCode_HU",
-                extra_location=_ROOF + (("CLADSYS", "CladCode_HU"), ("SKYLIGHTS", "Skylight_Code"))),
+                extra_location=_ROOF + (("ARCHITECT", "Skylight_Code"),)),
         Profile("USHU_Full", "US", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU",
-                extra_location=_ROOF + (("CLADSYS", "CladCode_HU"),),
+                extra_location=_ROOF,
                 drop_account_columns=("POLICYUSERTXT2",)),
-        Profile("USHU_Leak", "US", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU"),
+        Profile("USHU_Leak", "US", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU", extra_location=_ROOF),
         Profile("USIF_Full", "US", "HU", "FL", 4, "HU_Bucket", "bucket", construction="ConstCode_HU",
-                extra_location=_ROOF + (("CLADSYS", "CladCode_HU"),),
+                extra_location=_ROOF,
                 drop_account_columns=("POLICYUSERTXT2",)),
-        Profile("CBEQ", "CB", "EQ", "EQ", 1, "EQ_Bucket", "bucket"),
+        Profile("CBEQ", "CB", "EQ", "EQ", 1, "EQ_Bucket", "bucket", extra_location=(("CLADDING", "CladCode_EQ"),)),
         Profile("CBHU", "CB", "HU", "WS", 2, "HU_Bucket", "bucket", construction="ConstCode_HU",
-                extra_location=_ROOF + (("CLADSYS", "CladCode_HU"),)),
+                extra_location=_ROOF),
         Profile("USFL_Commercial", "ANY", "Flood", "WS", 2, "FLD_Bucket", "constant",
                 construction="ConstCode_HU", flood_kind="commercial"),
         Profile("USIF_Commercial", "ANY", "Flood", "FL", 4, "FLD_Bucket", "constant",
@@ -116,9 +120,9 @@ PROFILES: dict[str, Profile] = {
         Profile("USIF_Excess", "ANY", "Flood", "FL", 4, "FLD_Bucket", "constant",
                 construction="ConstCode_HU", flood_kind="excess"),
         Profile("USFL_Other", "ANY", "Flood", "WS", 2, "FLD_Bucket", "territory_unit",
-                construction="ConstCode_HU", flood_kind="other"),
+                construction="ConstCode_HU", extra_location=_ROOF, flood_kind="other"),
         Profile("USIF_Other", "ANY", "Flood", "FL", 4, "FLD_Bucket", "territory_unit",
-                construction="ConstCode_HU", flood_kind="other"),
+                construction="ConstCode_HU", extra_location=_ROOF, flood_kind="other"),
     ]
 }
 

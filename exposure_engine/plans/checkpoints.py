@@ -12,7 +12,7 @@ from exposure_engine.operators import reconcile as rec
 from exposure_engine.operators import working_totals as wt
 from exposure_engine.plans import exposure
 from exposure_engine.session import scratch_path
-from exposure_engine.sources.import_files import import_file_name, read_import_file
+from exposure_engine.sources.import_files import import_file_name, import_file_path, read_import_file
 from exposure_engine.sources.tables import Tables
 
 # Profiles with a 3b section: the non-flood files totalled per exposure group.
@@ -52,7 +52,7 @@ def file_checkpoint(
     def files(profile: str) -> list[DataFrame]:
         # The plans only lend their column types.
         return [
-            read_import_file(spark, f"{files_dir}/{import_file_name(period, profile, kind, vendor, cycle_type)}", planned.schema)
+            read_import_file(spark, import_file_path(files_dir, import_file_name(period, profile, kind, vendor, cycle_type)), planned.schema)
             for kind, planned in exposure.profile_files(t, profile).items()
         ]
 

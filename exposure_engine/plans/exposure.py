@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposure_engine.functions.text import trimmed_in
 from exposure_engine.operators import flood
 from exposure_engine.operators.extract import (
     EARTHQUAKE_ACCOUNT_COLUMNS,
     account_file,
+    account_layout,
     location_file,
+    location_layout,
     location_summary_columns,
 )
-from exposure_engine.operators.profiles import PROFILES, resolve_profile_set
+from exposure_engine.operators.profiles import PROFILES, Profile, resolve_profile_set
 from exposure_engine.operators.working_totals import working_totals, working_totals_excess
+from exposure_engine.session import materialize, scratch_path
+from exposure_engine.sources.import_files import file_lines, import_file_name, write_import_files
 from exposure_engine.sources.tables import Tables
 
+# (SQL LIKE pattern of the reporting bucket, line of business): the first match labels a hurricane or Caribbean account, "LOB" all others.
+LobPatterns = tuple[tuple[str, str], ...]
+
+
+def _profile(name: str, lob_patterns: LobPatterns = ()) -> Profile:
+    p = PROFILES[name]
+    return replace(p, lob_patterns=lob_patterns) if lob_patterns and p.lob == "bucket" else p
+
 
 def earthquake_account_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """US earthquake accounts: one account and policy per modelled location outside PR, VI, GU."""
@@ -94,14 +109,14 @@ def split_campus_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _profile_extract(spark: SparkSession, base_dir: str, profiles: tuple[str, ...]) -> DataFrame:
+def _profile_extract(spark: SparkSession, base_dir: str, profiles: tuple[str, ...], lob_patterns: LobPatterns = ()) -> DataFrame:
     """Rows of the profiles' account and location files, told apart by ``profile`` and ``file``.
 
     Columns that only one of the files has are NULL in the other's rows.
     """
     t = Tables(spark, base_dir)
     return _union([
-        df.select(F.lit(p).alias("profile"), F.lit(kind).alias("file"), "*") for p in profiles for kind, df in profile_files(t, p).items()
+        df.select(F.lit(p).alias("profile"), F.lit(kind).alias("file"), "*") for p in profiles for kind, df in profile_files(t, p, lob_patterns).items()
     ])
 
 
@@ -120,14 +135,14 @@ def other_wind_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return _profile_extract(spark, base_dir, ("USOW",))
 
 
-def hurricane_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+def hurricane_extract(spark: SparkSession, base_dir: str, lob_patterns: LobPatterns = ()) -> DataFrame:
     """US hurricane files: full-flood, leak, and the inland-flood twin of full."""
-    return _profile_extract(spark, base_dir, ("USHU_Full", "USHU_Leak", "USIF_Full"))
+    return _profile_extract(spark, base_dir, ("USHU_Full", "USHU_Leak", "USIF_Full"), lob_patterns)
 
 
-def caribbean_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+def caribbean_extract(spark: SparkSession, base_dir: str, lob_patterns: LobPatterns = ()) -> DataFrame:
     """Caribbean earthquake and hurricane files (PR gives PRI, VI gives VIR)."""
-    return _profile_extract(spark, base_dir, ("CBEQ", "CBHU"))
+    return _profile_extract(spark, base_dir, ("CBEQ", "CBHU"), lob_patterns)
 
 
 def other_flood_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,46 +152,53 @@ def other_flood_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_import_files(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, period: str = "202512",
-    cycle_type: str = "Quarterly", vendor: str = "Vendor", parallel_files: int = 4, profiles: tuple[str, ...] | None = None,
+    cycle_type: str = "Quarterly", vendor: str = "Vendor", profiles: tuple[str, ...] | None = None,
+    lob_patterns: LobPatterns = (),
 ) -> DataFrame:
-    """Write account and location files of the given profiles, by default all fifteen; return (profile, kind, path, rows).
+    """Write account and location files of the given profiles, by default all of the cycle's; return (profile, kind, path, rows).
 
-    Files go to ``out_dir`` (a fresh folder under the checkpoint folder when not given).
+    Files go to the new folder ``out_dir``, by default below the checkpoint folder. One scan of the working table writes all
+    files that take each location as it is. Commercial and excess flood files join and roll up their rows, which a filtered scan sets aside first.
     """
-    from exposure_engine.session import scratch_path
-    from exposure_engine.sources.import_files import import_file_name, write_import_file
-
-    from concurrent.futures import ThreadPoolExecutor
-
     t = Tables(spark, base_dir)
     out_dir = out_dir or scratch_path(spark, "import-files")
-
-    def write_profile(name: str) -> list[tuple[str, str, str, int]]:
-        rows = []
-        for kind, df in profile_files(t, name).items():
-            path = f"{out_dir}/{import_file_name(period, name, kind, vendor, cycle_type)}"
-            w = write_import_file(df, path)
-            rows.append((name, kind, w.path, w.rows))
-        return rows
-
-    # Profiles are independent jobs; submitting them from several threads lets
-    # the scheduler run them side by side instead of one file at a time.
-    with ThreadPoolExecutor(max_workers=parallel_files) as pool:
-        written = [r for rows in pool.map(write_profile, profiles or resolve_profile_set(cycle_type)) for r in rows]
-    return spark.createDataFrame(written, "profile string, kind string, path string, rows bigint")
-
-
-def profile_files(t: Tables, name: str) -> dict[str, DataFrame]:
+    names = {(p, kind): import_file_name(period, p, kind, vendor, cycle_type) for p in profiles or resolve_profile_set(cycle_type) for kind in ("Account", "Location")}
+    direct, lines, headers = {}, [], {}
+    rolled_up = [p for p, kind in names if kind == "Account" and PROFILES[p].flood_kind in ("commercial", "excess")]
+    if rolled_up:
+        set_aside = materialize(t.exposure_working.filter(trimmed_in("ProductType", flood.FLOOD_TYPES)), "flood-rows")
+        for profile in rolled_up:
+            for kind, df in association_files(set_aside, t, profile).items():
+                name = names[profile, kind]
+                headers[name] = df.columns
+                lines.append(file_lines(df, {name: (F.lit(True), [F.col(c) for c in df.columns])}))
+    for profile in dict.fromkeys(p for p, _ in names if p not in rolled_up):
+        p = _profile(profile, lob_patterns)
+        of_accounts, of_locations = flood.other_flood_overrides(p) if p.is_flood else (None, None)
+        direct[names[profile, "Account"]] = (p.row_filter(), account_layout(p, overrides=of_accounts))
+        direct[names[profile, "Location"]] = (p.row_filter(), location_layout(p, overrides=of_locations))
+    if direct:
+        headers |= {name: t.exposure_working.select(*columns).columns for name, (_, columns) in direct.items()}
+        lines.append(file_lines(t.exposure_working, direct))
+    written = write_import_files(_union(lines), headers, out_dir)
+    rows = [(profile, kind, written[name].path, written[name].rows) for (profile, kind), name in names.items()]
+    return spark.createDataFrame(rows, "profile string, kind string, path string, rows bigint")
+
+
+def association_files(working: DataFrame, t: Tables, profile: str) -> dict[str, DataFrame]:
+    """The account and location file of a commercial or excess flood profile."""
+    return {
+        "Account": flood.association_account_file(working, t.association_lookup, profile),
+        "Location": flood.flood_locations(working, t.association_lookup, t.location_elevation, profile),
+    }
+
+
+def profile_files(t: Tables, name: str, lob_patterns: LobPatterns = ()) -> dict[str, DataFrame]:
     """The account and location file of a profile."""
-    p = PROFILES[name]
-    if p.flood_kind == "commercial":
-        accounts = flood.commercial_accounts(t.exposure_working, t.association_lookup)
-    elif p.flood_kind == "excess":
-        accounts = flood.excess_accounts(t.exposure_working, t.association_lookup)
-    elif p.flood_kind == "other":
+    p = _profile(name, lob_patterns)
+    if p.flood_kind in ("commercial", "excess"):
+        return association_files(t.exposure_working, t, name)
+    if p.flood_kind == "other":
         accounts, locations = flood.other_flood_files(t.exposure_working, name)
         return {"Account": accounts, "Location": locations}
-    else:
-        return {"Account": account_file(t.exposure_working, name), "Location": location_file(t.exposure_working, name)}
-    locations = flood.flood_locations(t.exposure_working, t.association_lookup, t.location_elevation, name)
-    return {"Account": accounts, "Location": locations}
+    return {"Account": account_file(t.exposure_working, p), "Location": location_file(t.exposure_working, p)}

@@ -12,7 +12,7 @@ from exposure_engine.operators import working_totals as wt
 from exposure_engine.operators.extract import account_file, location_file
 from exposure_engine.plans import checkpoints
 from exposure_engine.plans.exposure import extract_import_files
-from exposure_engine.sources.import_files import import_file_name, read_import_file, write_import_file
+from exposure_engine.sources.import_files import import_file_name, import_file_path, read_import_file, write_import_file
 from exposure_engine.sources.tables import Tables
 
 D = decimal.Decimal
@@ -33,10 +33,11 @@ def test_file_totals_equal_totals_of_files_read_back(spark, odd_dir, scratch):
 
 
 def test_a_row_lost_from_a_written_file_is_reported(spark, odd_dir, scratch):
+    scratch = os.path.join(scratch, "files")
     extract_import_files(spark, odd_dir, scratch, profiles=checkpoints.FILE_TOTAL_PROFILES + checkpoints.FLOOD_TOTAL_PROFILES)
     status = lambda: {(r.ExposureGroup, r.measure): r.Status for r in checkpoints.reconcile_working_vs_files(spark, odd_dir, scratch).collect()}
     before = status()
-    path = os.path.join(scratch, import_file_name("202512", "USEQ", "Account", cycle_type="Quarterly"))
+    path = import_file_path(scratch, import_file_name("202512", "USEQ", "Account", cycle_type="Quarterly"))
     accounts = read_import_file(spark, path).toPandas()
     lost = accounts[accounts.POLICYUSERTXT1.notna() & (accounts.USERTXT2 == "Clay")].iloc[0]
     group = f"USEQ_{lost.POLICYUSERTXT1}"
