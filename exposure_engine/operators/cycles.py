@@ -41,7 +41,10 @@ def ledger_jobs(entries: DataFrame) -> DataFrame:
 
 
 def latest_runs(entries: DataFrame) -> DataFrame:
-    """One row for each step: its latest run if any, the next run's number, and what the last completed run put out."""
+    """One row for each step: its latest run if any, the next run's number, and what the last completed run put out.
+
+    A step stays completed if a later run of it fails.
+    """
     runs = of_kind(entries, "run", num="num", status="status", output="output_data", run_ts="created_ts")
     last = runs.groupBy(F.col("parent_id").alias("step_id")).agg(
         F.max(F.struct("num", "run_id", "status", "run_ts")).alias("last"),
@@ -51,6 +54,7 @@ def latest_runs(entries: DataFrame) -> DataFrame:
     return steps.join(last, "step_id", "left").select(
         "cycle_id", "step_id", "step_num", "step", F.col("last.num").alias("run_num"), F.col("last.status").alias("run_status"), F.col("last.run_ts").alias("run_ts"),
         (F.coalesce("last.num", F.lit(0)) + 1).alias("next_run"), F.col("done.output").alias("last_output"),
+        (F.col("done").isNotNull() | F.coalesce(F.col("last.status") == "SKIPPED", F.lit(False))).alias("is_completed"),
     )
 
 
@@ -66,37 +70,41 @@ def run_history(entries: DataFrame, fields: Sequence[str] = ("step_id", "run"))
 
 
 def overview(entries: DataFrame) -> DataFrame:
-    """One row for each cycle, active ones first and then the newest: steps completed, steps, batches and jobs."""
+    """One row for each cycle: steps completed, steps, batches and jobs.
+
+    Ordered by ``is_active`` and ``created_ts``, both descending, active cycles come first and then the newest.
+    """
     cycles = of_kind(entries, "cycle", cycle="name", status="status", created_ts="created_ts").drop("parent_id")
-    steps = latest_runs(entries).groupBy("cycle_id").agg(F.count("*").alias("steps"), F.count_if(F.col("run_status").isin("COMPLETED", "SKIPPED")).alias("steps_completed"))
+    steps = latest_runs(entries).groupBy("cycle_id").agg(F.count("*").alias("steps"), F.count_if("is_completed").alias("steps_completed"))
     of_step = of_kind(entries, "step").withColumnRenamed("parent_id", "cycle_id")
     batches = below(of_kind(entries, "batch"), of_step, "step").groupBy("cycle_id").agg(F.count("*").alias("batches"))
     jobs = ledger_jobs(entries).groupBy("cycle_id").agg(F.count("*").alias("jobs"))
     found = cycles.join(steps, "cycle_id", "left").join(batches, "cycle_id", "left").join(jobs, "cycle_id", "left")
-    # There is one row for each cycle, few enough for a single order.
-    order = Window.orderBy(F.col("status") != "ACTIVE", F.col("created_ts").desc_nulls_last(), "cycle_id")
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("steps_completed", "steps", "batches", "jobs")]
-    return found.select(F.row_number().over(order).alias("place"), "cycle_id", "cycle", "status", "created_ts", *counts)
+    return found.select((F.col("status") == "ACTIVE").alias("is_active"), "cycle_id", "cycle", "status", "created_ts", *counts)
 
 
 def configurations(entries: DataFrame) -> DataFrame:
     """One row for each configuration: its jobs by state, whether it is fulfilled, and its progress in percent.
 
+    Jobs skipped because another configuration replaces theirs (``override_id``) are counted apart.
     It is fulfilled if it is skipped or one of its jobs has finished; it needs attention if a job failed and none is left that could fulfil it.
     """
     jobs = ledger_jobs(entries)
     status, live = F.col("status"), ~F.col("skipped")
     number = lambda state: F.count_if(live & state)
     counts = jobs.groupBy("configuration_id").agg(
-        F.count("*").alias("jobs"), F.count_if(~live).alias("skipped_jobs"), number(status == "INITIATED").alias("unsubmitted"),
+        F.count("*").alias("jobs"), F.count_if(~live).alias("idle_jobs"), number(status == "INITIATED").alias("unsubmitted"),
         number(status.isin(*ACTIVE_STATUSES)).alias("active"), number(status == "FINISHED").alias("finished"),
         number(status.isin("FAILED", "ERROR")).alias("failed"), number(status == "CANCELLED").alias("cancelled"),
     )
-    names = [c for c in counts.columns if c != "configuration_id"]
-    settings = of_kind(entries, "configuration", skipped="skipped").withColumnRenamed("parent_id", "batch_id")
-    found = settings.join(counts, "configuration_id", "left").select("batch_id", "configuration_id", F.coalesce("skipped", F.lit(False)).alias("skipped"), *[F.coalesce(c, F.lit(0)).alias(c) for c in names])
+    names = [c for c in counts.columns if c not in ("configuration_id", "idle_jobs")]
+    settings = of_kind(entries, "configuration", skipped="skipped", override_id="override_id").withColumnRenamed("parent_id", "batch_id")
+    found = settings.join(counts, "configuration_id", "left").select("batch_id", "configuration_id", "override_id", F.coalesce("skipped", F.lit(False)).alias("skipped"),
+        *(F.when(replaced == F.col("override_id").isNotNull(), F.coalesce("idle_jobs", F.lit(0))).otherwise(0).alias(name) for name, replaced in (("skipped_jobs", F.lit(False)), ("overridden_jobs", F.lit(True)))),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in names])
     fulfilled = F.col("skipped") | (F.col("finished") > 0)
-    open_jobs = F.col("jobs") - F.col("skipped_jobs")
+    open_jobs = F.col("jobs") - F.col("skipped_jobs") - F.col("overridden_jobs")
     return found.withColumns({
         "fulfilled": fulfilled,
         "needs_attention": ~fulfilled & (F.col("failed") > 0) & (F.col("active") + F.col("unsubmitted") == 0),

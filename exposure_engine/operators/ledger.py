@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposure_engine.operators.cycles import below, configurations, ledger_jobs, of_kind
 from exposure_engine.operators.job_status import ACTIVE_STATUSES, TRACKING_SCHEMA, current_status
 
 # What the operator of a batch does about an unskipped job, by its status. Jobs in flight are only watched.
@@ -62,77 +63,59 @@ def job_report(jobs: DataFrame, as_of) -> DataFrame:
     )
 
 
-def batch_report(jobs: DataFrame, as_of) -> DataFrame:
-    """Per batch: job counts, completion, age and recommended action.
+def batch_report(entries: DataFrame, as_of) -> DataFrame:
+    """One row for each batch of the ledger, also of those without configurations or jobs.
 
-    Each job stands for its own configuration; a configuration is fulfilled
-    when its job finished. Reporting status by precedence: all skipped; all
-    fulfilled; all unsubmitted; any error; any failed; else in progress.
+    A retried job doesn't count against its configuration: one finished job fulfils it. Skipped configurations need none. ``reporting_status``
+    is the first that holds of: the batch's own status if it has no jobs, SKIPPED, COMPLETED, UNSUBMITTED, ERROR, FAILED, IN-PROGRESS.
+    ``next_action`` is what moves the batch on: ``repair`` a configuration whose jobs all failed, ``submit`` jobs, ``create`` jobs
+    for configurations without any, ``wait`` for running ones, or ``none``.
     """
-    report = job_report(jobs, as_of)
-    s, r = F.col("status"), F.col("report_status")
-    stats = report.filter(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("total_jobs"),
-        F.count_if(~F.col("skipped")).alias("non_skipped_configs"),
-        F.count_if(~F.col("skipped") & (s == "FINISHED")).alias("fulfilled_configs"),
-        F.count_if(F.col("skipped")).alias("skipped_configs"),
-        F.count_if(r == "UNSUBMITTED").alias("unsubmitted_jobs"),
-        F.count_if(s == "FAILED").alias("failed_jobs"),
-        F.count_if(s == "CANCELLED").alias("cancelled_jobs"),
-        F.count_if(s == "ERROR").alias("error_jobs"),
-        F.count_if(s == "FINISHED").alias("finished_jobs"),
-        F.bool_and(r == "UNSUBMITTED").alias("all_unsubmitted"),
-        F.bool_or(r == "ERROR").alias("any_error"),
-        F.bool_or(r == "FAILED").alias("any_failed"),
-        F.bool_or(s.isin(*ACTIVE_STATUSES)).alias("any_active"),
-        F.min("submitted_ts").alias("submitted_ts"),
-        F.max("completed_ts").alias("completed_ts"),
-        F.bool_and(F.col("is_terminal")).alias("all_terminal"),
+    batches = below(of_kind(entries, "batch", batch_type="name", batch_status="status", created_ts="created_ts"), of_kind(entries, "step").withColumnRenamed("parent_id", "cycle_id"), "step")
+    open_, missing = ~F.col("skipped"), ~F.col("fulfilled")
+    settings = configurations(entries).groupBy("batch_id").agg(
+        F.count("*").alias("configurations"), F.count_if("skipped").alias("skipped_configurations"), F.count_if(open_ & F.col("fulfilled")).alias("fulfilled_configurations"),
+        F.count_if("needs_attention").alias("to_repair"), F.count_if(missing & (F.col("unsubmitted") > 0)).alias("to_submit"),
+        F.count_if(missing & (F.col("jobs") == F.col("skipped_jobs") + F.col("overridden_jobs"))).alias("to_create"), F.count_if(missing & (F.col("active") > 0)).alias("to_wait_for"),
     )
-    unfulfilled = F.col("non_skipped_configs") - F.col("fulfilled_configs")
-    status = (
-        F.when(F.col("skipped_configs") == F.col("total_jobs"), F.lit("SKIPPED"))
-        .when((F.col("non_skipped_configs") > 0) & (unfulfilled == 0), F.lit("COMPLETED"))
-        .when(F.col("all_unsubmitted"), F.lit("UNSUBMITTED"))
-        .when(F.col("any_error"), F.lit("ERROR"))
-        .when(F.col("any_failed"), F.lit("FAILED"))
-        .otherwise(F.lit("IN-PROGRESS"))
+    report, status = job_report(ledger_jobs(entries), as_of), F.col("status")
+    live = ~F.col("skipped")
+    jobs = report.groupBy("batch_id").agg(
+        F.count("*").alias("jobs"), *(F.count_if(live & (status == s)).alias(f"{s.lower()}_jobs") for s in ("FINISHED", "FAILED", "CANCELLED", "ERROR")),
+        F.count_if(live & (status == "INITIATED")).alias("unsubmitted_jobs"), F.count_if(live).alias("live_jobs"),
+        F.bool_and("is_terminal").alias("over"), F.min("submitted_ts").alias("submitted_ts"), F.max("completed_ts").alias("completed_ts"),
     )
-    now = F.lit(as_of).cast("timestamp")
-    age = F.when(F.col("all_terminal"), _hours(F.col("completed_ts"), F.col("submitted_ts"))) \
-        .otherwise(_hours(now, F.col("submitted_ts")))
-    action = (
-        F.when(F.col("any_active") & (unfulfilled > 0), F.lit("Track Jobs"))
-        .when(F.col("any_error") | F.col("any_failed"), F.lit("Review Failed Jobs"))
-        .when(unfulfilled == 0, F.lit("Proceed to Next Step"))
-        .otherwise(F.lit("Recon Batch"))
+    found = batches.join(settings, "batch_id", "left").join(jobs, "batch_id", "left")
+    counts = [c for c in (*settings.columns, *jobs.columns) if c.endswith(("configurations", "jobs")) or c.startswith("to_")]
+    found = found.withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
+    wanted = F.col("configurations") - F.col("skipped_configurations")
+    state = (
+        F.when(F.col("jobs") == 0, F.col("batch_status")).when(wanted == 0, "SKIPPED").when(F.col("fulfilled_configurations") == wanted, "COMPLETED")
+        .when(F.col("unsubmitted_jobs") == F.col("live_jobs"), "UNSUBMITTED").when(F.col("error_jobs") > 0, "ERROR").when(F.col("failed_jobs") > 0, "FAILED").otherwise("IN-PROGRESS")
     )
-    return stats.select(
-        "batch_id", status.alias("reporting_status"), "total_jobs", "finished_jobs", "failed_jobs",
-        "cancelled_jobs", "error_jobs", "unsubmitted_jobs",
-        F.when(F.col("non_skipped_configs") > 0,
-               F.round(F.col("fulfilled_configs") * 100.0 / F.col("non_skipped_configs"), 2))
-        .otherwise(F.lit(0.0)).alias("completion_percent"),
-        F.round(age, 4).alias("age_hours"), action.alias("recommended_action"),
+    action = F.coalesce(*(F.when(F.col(f"to_{what}") > 0, what.split("_")[0]) for what in ("repair", "submit", "create", "wait_for")), F.lit("none"))
+    end = F.when(F.col("over"), F.col("completed_ts")).otherwise(F.lit(as_of).cast("timestamp"))
+    return found.select(
+        "cycle_id", "batch_id", "batch_type", state.alias("reporting_status"), "configurations", "skipped_configurations", "fulfilled_configurations",
+        "jobs", "finished_jobs", "failed_jobs", "cancelled_jobs", "error_jobs", "unsubmitted_jobs",
+        F.when(wanted > 0, F.round(100.0 * F.col("fulfilled_configurations") / wanted, 2)).otherwise(0.0).alias("completion_percent"),
+        F.round(_hours(end, F.coalesce("submitted_ts", "created_ts")), 4).alias("age_hours"), action.alias("next_action"),
     )
 
 
-RESUBMIT_WHEN_DONE = ("DATA_EXTRACTION",)
+# Extractions are run again whenever they are asked for.
+REPEATED_TYPES = ("Data Extraction",)
 
 
-def pending_work(jobs: DataFrame, resubmit_types: tuple[str, ...] = RESUBMIT_WHEN_DONE) -> DataFrame:
-    """Per unskipped job, what the poller does next: submit, resubmit, poll or nothing.
+def pending_work(jobs: DataFrame, made: DataFrame, repeated_types: tuple[str, ...] = REPEATED_TYPES) -> DataFrame:
+    """Per unskipped job, what comes next: submit, resubmit, poll or none.
 
-    INITIATED and ERROR jobs are submitted; FAILED jobs, and finished or
-    cancelled jobs of a type that is always re-run, are resubmitted; jobs in
-    flight are polled.
+    Jobs that never ran or broke off are submitted, failed ones resubmitted, and jobs in flight polled. Jobs that
+    are over are resubmitted if their type is always repeated, or if nothing is left on the platform of what their batch should have made there:
+    ``made`` has (cycle_id, job_type, wanted, present).
     """
-    s = F.col("status")
-    action = (
-        F.when(s.isin("INITIATED", "ERROR"), F.lit("submit"))
-        .when(s == "FAILED", F.lit("resubmit"))
-        .when(s.isin("FINISHED", "CANCELLED") & F.col("job_type").isin(*resubmit_types), F.lit("resubmit"))
-        .when(s.isin(*ACTIVE_STATUSES), F.lit("poll"))
-        .otherwise(F.lit("none"))
-    )
-    return jobs.filter(~F.col("skipped")).select("job_id", "batch_id", "job_type", "status", action.alias("action"))
+    status = F.col("status")
+    gone = F.coalesce((F.col("wanted") > 0) & (F.col("present") == 0), F.lit(False))
+    again = status.isin("FINISHED", "CANCELLED") & (gone | F.col("job_type").isin(*repeated_types))
+    action = F.when(status.isin("INITIATED", "ERROR"), "submit").when((status == "FAILED") | again, "resubmit").when(status.isin(*ACTIVE_STATUSES), "poll").otherwise("none")
+    return jobs.filter(~F.col("skipped")).join(made, ["cycle_id", "job_type"], "left").select("cycle_id", "job_id", "batch_id", "job_type", "status", "wanted", "present", action.alias("action"))

@@ -6,6 +6,7 @@ The platform's catalogue holds what exists there already.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from exposure_engine.operators.cycles import ledger_jobs, undefined_items
 from exposure_engine.operators.rules import ERROR, WARNING, TableSpec, reference_violations, row_violations, unique_violations
+from exposure_engine.sources.import_files import import_file_name
 
 # Codes the modelling platform expects for treaty terms.
 TREATY_TYPES = {
@@ -42,9 +44,11 @@ def sheet(config: DataFrame, name: str) -> DataFrame:
     return config.where(F.col("sheet") == name)
 
 
-def job_manifests(config: DataFrame) -> DataFrame:
+def job_manifests(config: DataFrame, vendor: str = "Vendor") -> DataFrame:
     """One row for each job a workbook asks for.
 
+    Imports name the account and location file that the extract writes for the cycle.
+
     Databases, base portfolios and analyses each have their types of job. ``target_version`` is the major
     data version for upgrades, and major and minor geocode version for geocoding.
     """
@@ -56,7 +60,15 @@ def job_manifests(config: DataFrame) -> DataFrame:
         .when(F.col("sheet") == "analysis", types(("Analysis",)))
     )
     jobs = config.select("cycle_id", F.explode(wanted).alias("job_type"), "row_num", "database", "portfolio", "import_file", "analysis_name").join(metadata, "cycle_id", "left")
-    file = lambda kind: F.when(F.col("job_type") == "MRI Import", F.concat(F.lit("Modeling_"), "_period", F.lit("_Moodys_"), "import_file", F.lit(f"_{kind}.csv")))
+    # The name's parts that differ from job to job stand in for themselves until Spark fills them in.
+    parts = {"period": "{period}", "profile": "{profile}", "cycle_type": "{cycle}"}
+    sources = {"{period}": "_period", "{profile}": "import_file", "{cycle}": "_cycle_type"}
+
+    def file(kind: str) -> Column:
+        name = import_file_name(kind=kind, vendor=vendor, **parts)
+        pieces = [F.col(sources[x]) if x in sources else F.lit(x) for x in re.split(r"({\w+})", name) if x]
+        return F.when(F.col("job_type") == "MRI Import", F.concat(*pieces))
+
     version = F.when(F.col("job_type") == "EDM DB Upgrade", F.substring_index("_edm_version", ".", 1)).when(F.col("job_type") == "GeoHaz", F.substring_index("_geocode_version", ".", 2))
     return jobs.select(
         "cycle_id", "job_type", "row_num", F.col("_period").alias("period"), F.col("_cycle_type").alias("cycle_type"), "database", "portfolio", "analysis_name",
@@ -126,6 +138,27 @@ def needs(config: DataFrame) -> DataFrame:
     return config.join(groups, "cycle_id", "left").select("cycle_id", F.explode(found).alias("n")).select("cycle_id", "n.*").where("name IS NOT NULL").distinct()
 
 
+def made_entities(config: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(cycle_id, job_type, wanted, present): how many entities each type of batch makes for a workbook, and how many of them exist."""
+    made = needs(config).where("need = 'absent'")
+    known = existing_entities(catalogue)
+    found = made.join(known, same_entity(), "left").groupBy("cycle_id", F.col("batch_type").alias("job_type"))
+    return found.agg(F.count("*").alias("wanted"), F.count("n").alias("present"))
+
+
+def existing_entities(catalogue: DataFrame) -> DataFrame:
+    """(t, d, n, accounts, locations): the catalogue's entities by type, database and trimmed name."""
+    inside = F.when(F.col("entity_type").isin("portfolio", "analysis"), F.trim("database"))
+    return catalogue.where("entity_type IN ('database', 'portfolio', 'analysis', 'group', 'results_database')").groupBy(
+        F.col("entity_type").alias("t"), F.coalesce(inside, F.lit("")).alias("d"), F.trim("name").alias("n")
+    ).agg(F.max(F.coalesce("accounts", F.lit(0))).alias("accounts"), F.max(F.coalesce("locations", F.lit(0))).alias("locations"))
+
+
+def same_entity() -> Column:
+    """Whether a need and an existing entity mean the same."""
+    return (F.col("entity_type") == F.col("t")) & (F.coalesce("database", F.lit("")) == F.col("d")) & (F.col("name") == F.col("n"))
+
+
 def preflight(config: DataFrame, catalogue: DataFrame, entries: DataFrame) -> DataFrame:
     """Needs that the catalogue doesn't meet, for types of batch with jobs still to submit.
 
@@ -133,14 +166,10 @@ def preflight(config: DataFrame, catalogue: DataFrame, entries: DataFrame) -> Da
     warnings, but errors if all of them are missing.
     """
     pending = ledger_jobs(entries).where(F.col("status").isin(*TO_SUBMIT) & ~F.col("skipped")).select("cycle_id", F.col("job_type").alias("batch_type")).distinct()
-    inside = F.when(F.col("entity_type").isin("portfolio", "analysis"), F.trim("database"))
-    there = catalogue.where("entity_type IN ('database', 'portfolio', 'analysis', 'group', 'results_database')").groupBy(
-        F.col("entity_type").alias("t"), F.coalesce(inside, F.lit("")).alias("d"), F.trim("name").alias("n")
-    ).agg(F.max(F.coalesce("accounts", F.lit(0))).alias("accounts"), F.max(F.coalesce("locations", F.lit(0))).alias("locations"))
+    there = existing_entities(catalogue)
     databases = there.where("t = 'database'").select(F.col("n").alias("database"), F.lit(True).alias("has_database"))
-    same = (F.col("entity_type") == F.col("t")) & (F.coalesce("database", F.lit("")) == F.col("d")) & (F.col("name") == F.col("n"))
     checked = needs(config).join(pending, ["cycle_id", "batch_type"], "left_semi").join(databases, "database", "left")
-    checked = checked.where("database IS NULL OR has_database").join(there, same, "left")
+    checked = checked.where("database IS NULL OR has_database").join(there, same_entity(), "left")
     present, need = F.col("t").isNotNull(), F.col("need")
     met = (
         F.when(need == "absent", ~present).when(need == "present", present).when(need == "without accounts", present & (F.col("accounts") == 0))

@@ -21,7 +21,7 @@ def latest_step_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cycle_progress_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Progress of each cycle; ``place`` gives the order, active cycles first."""
+    """Progress of each cycle."""
     return cycles.overview(Tables(spark, base_dir).ledger_entries)
 
 
@@ -53,9 +53,9 @@ def group_event_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     return loss_groups.group_event_losses(t.platform_catalogue, t.event_losses)
 
 
-def build_job_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_job_manifests(spark: SparkSession, base_dir: str, vendor: str = "Vendor") -> DataFrame:
     """The jobs each cycle's workbook asks for, with import file names and target versions."""
-    return workbook.job_manifests(Tables(spark, base_dir).config_rows)
+    return workbook.job_manifests(Tables(spark, base_dir).config_rows, vendor)
 
 
 def treaty_assignments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,42 +31,24 @@ def test_job_report_rules_and_ages(spark):
     }
 
 
-def test_batch_report_precedence(spark):
-    h = dt.timedelta(hours=1)
-    rows = [
-        (1, 10, "A", "FINISHED", False, T0, T0, T0 + h, T0 + h),
-        (2, 10, "A", "FINISHED", False, T0, T0, T0 + 2 * h, T0 + 2 * h),
-        (3, 20, "A", "FINISHED", False, T0, T0, T0 + h, T0 + h),
-        (4, 20, "A", "FAILED", False, T0, T0, T0 + h, T0 + h),
-        (5, 20, "A", "ERROR", False, T0, T0, None, T0 + h),
-        (6, 30, "A", "RUNNING", False, T0, T0, None, T0 + h),
-        (7, 40, "A", "RUNNING", True, T0, T0, None, T0 + h),
-    ]
-    got = {r.batch_id: (r.reporting_status, r.completion_percent)
-           for r in ledger.batch_report(_jobs(spark, rows), T0 + 3 * h).collect()}
-    assert got == {10: ("COMPLETED", 100.0), 20: ("ERROR", 33.33), 30: ("IN-PROGRESS", 0.0), 40: ("SKIPPED", 0.0)}
-
-
 def test_pending_work_actions(spark):
-    jobs = _jobs(spark, [
-        (1, 1, "ANALYSIS", "ERROR", False, T0, None, None, T0),
-        (2, 1, "ANALYSIS", "FAILED", False, T0, T0, T0, T0),
-        (3, 1, "DATA_EXTRACTION", "FINISHED", False, T0, T0, T0, T0),
-        (4, 1, "ANALYSIS", "QUEUED", False, T0, T0, None, T0),
-        (5, 1, "ANALYSIS", "FINISHED", False, T0, T0, T0, T0),
-        (6, 1, "ANALYSIS", "FAILED", True, T0, T0, T0, T0),
-    ])
-    got = {r.job_id: r.action for r in ledger.pending_work(jobs).collect()}
-    assert got == {1: "submit", 2: "resubmit", 3: "resubmit", 4: "poll", 5: "none"}
+    columns = "cycle_id long, job_id long, batch_id long, job_type string, status string, skipped boolean"
+    jobs = spark.createDataFrame([
+        (1, 1, 1, "Analysis", "ERROR", False), (1, 2, 1, "Analysis", "FAILED", False), (1, 3, 2, "Data Extraction", "FINISHED", False), (1, 4, 1, "Analysis", "QUEUED", False),
+        (1, 5, 1, "Analysis", "FINISHED", False), (1, 6, 1, "Analysis", "FAILED", True), (2, 7, 3, "Analysis", "FINISHED", False), (1, 8, 4, "Grouping", "CANCELLED", False),
+    ], columns)
+    made = spark.createDataFrame([(1, "Analysis", 3, 1), (2, "Analysis", 2, 0)], "cycle_id long, job_type string, wanted long, present long")
+    got = {r.job_id: r.action for r in ledger.pending_work(jobs, made).collect()}
+    assert got == {1: "submit", 2: "resubmit", 3: "resubmit", 4: "poll", 5: "none", 7: "resubmit", 8: "none"}
 
 
-CYCLES = "entry_id long, kind string, parent_id long, name string, num int, status string, skipped boolean, created_ts timestamp, submitted_ts timestamp, completed_ts timestamp, output_data string"
+CYCLES = "entry_id long, kind string, parent_id long, name string, num int, status string, skipped boolean, created_ts timestamp, submitted_ts timestamp, completed_ts timestamp, output_data string, override_id long"
 
 
 def _entries(spark):
     """Two made-up cycles: an active one with a step run twice, and an archived one."""
-    row = lambda i, kind, parent=None, name=None, num=None, status=None, skipped=None, output=None: (
-        i, kind, parent, name, num, status, skipped, T0 + dt.timedelta(hours=i), None, None, output)
+    row = lambda i, kind, parent=None, name=None, num=None, status=None, skipped=None, output=None, override=None: (
+        i, kind, parent, name, num, status, skipped, T0 + dt.timedelta(hours=i), None, None, output, override)
     return spark.createDataFrame([
         row(1, "cycle", name="now", status="ACTIVE"), row(2, "cycle", name="old", status="ARCHIVED"),
         row(10, "step", 1, "load", 1), row(11, "step", 1, "check", 2), row(12, "step", 2, "load", 1),
@@ -83,12 +65,52 @@ def test_steps_cycles_and_configurations(spark):
     entries = _entries(spark)
     steps = {r.step_id: (r.run_status, r.next_run, r.last_output) for r in cycles.latest_runs(entries).collect()}
     assert steps == {10: ("FAILED", 3, "first"), 11: (None, 1, None), 12: (None, 1, None)}
-    assert [(r.place, r.cycle, r.steps_completed, r.steps, r.batches, r.jobs) for r in cycles.overview(entries).orderBy("place").collect()] == [
-        (1, "now", 0, 2, 2, 2), (2, "old", 0, 1, 1, 1)]
+    # The step that was completed once stays completed, though its latest run failed.
+    assert {(r.is_active, r.cycle, r.steps_completed, r.steps, r.batches, r.jobs) for r in cycles.overview(entries).collect()} == {(True, "now", 1, 2, 2, 2), (False, "old", 0, 1, 1, 1)}
     found = {r.configuration_id: (r.jobs, r.finished, r.failed, r.fulfilled, r.needs_attention) for r in cycles.configurations(entries).collect()}
     assert found == {40: (2, 1, 1, True, False), 41: (0, 0, 0, True, False), 42: (1, 1, 0, True, False)}
 
 
+def _batches(spark, *batches):
+    """Made-up ledger: for each batch its status and its configurations, each a list of job statuses or None for a skipped one."""
+    rows, entry = [(1, "cycle", None, "c", None, "ACTIVE", None, T0, None, None, None, None), (2, "step", 1, "s", 1, None, None, T0, None, None, None, None)], 100
+    for at, (status, *settings) in enumerate(batches, 10):
+        rows.append((at, "batch", 2, "Analysis", None, status, None, T0, None, None, None, None))
+        for jobs in settings:
+            entry += 1
+            of = entry
+            rows.append((of, "configuration", at, None, None, None, jobs is None, None, None, None, None, None))
+            for job in jobs or ["INITIATED"]:
+                if jobs != []:
+                    entry += 1
+                    done = T0 + dt.timedelta(hours=2) if job in ("FINISHED", "FAILED") else None
+                    rows.append((entry, "job", of, None, None, job, False, None, T0 + dt.timedelta(hours=1), done, None, None))
+    return spark.createDataFrame(rows, CYCLES)
+
+
+def test_batches_are_reported_by_configuration(spark):
+    entries = _batches(
+        spark, ("ACTIVE", ["FAILED", "FINISHED"], ["FINISHED"]), ("INITIATED",), ("ACTIVE", ["INITIATED"], ["INITIATED"]), ("ACTIVE", ["FAILED"], ["FINISHED"], ["RUNNING"]),
+        ("ACTIVE", None, None), ("ACTIVE", ["ERROR", "RUNNING"], ["FINISHED"]), ("ACTIVE", ["RUNNING"], None), ("COMPLETED", []), ("ACTIVE", [], ["FINISHED"]))
+    found = {r.batch_id: (r.reporting_status, r.completion_percent, r.next_action) for r in ledger.batch_report(entries, T0 + dt.timedelta(hours=5)).collect()}
+    assert found == {
+        10: ("COMPLETED", 100.0, "none"), 11: ("INITIATED", 0.0, "none"), 12: ("UNSUBMITTED", 0.0, "submit"), 13: ("FAILED", 33.33, "repair"), 14: ("SKIPPED", 0.0, "none"),
+        15: ("ERROR", 50.0, "wait"), 16: ("IN-PROGRESS", 0.0, "wait"), 17: ("COMPLETED", 0.0, "create"), 18: ("IN-PROGRESS", 50.0, "create"),
+    }
+    ages = {r.batch_id: r.age_hours for r in ledger.batch_report(entries, T0 + dt.timedelta(hours=5)).collect()}
+    assert (ages[10], ages[11], ages[13]) == (1.0, 5.0, 4.0)
+
+
+def test_jobs_of_replaced_configurations_are_counted_apart(spark):
+    from exposure_engine.operators import cycles
+
+    row = lambda i, kind, parent, skipped=None, override=None: (i, kind, parent, None, None, "INITIATED", skipped, T0, None, None, None, override)
+    entries = spark.createDataFrame([row(1, "cycle", None), row(2, "step", 1), row(3, "batch", 2), row(4, "configuration", 3, True, 5), row(5, "configuration", 3, False), row(6, "configuration", 3, True),
+                                     row(7, "job", 4, True), row(8, "job", 5, False), row(9, "job", 6, True), row(10, "job", 6, True)], CYCLES)
+    found = {r.configuration_id: (r.override_id, r.jobs, r.skipped_jobs, r.overridden_jobs, r.unsubmitted) for r in cycles.configurations(entries).collect()}
+    assert found == {4: (5, 1, 0, 1, 0), 5: (None, 1, 0, 0, 1), 6: (None, 2, 2, 0, 0)}
+
+
 def test_purge_drops_all_below_an_archived_cycle(spark):
     from exposure_engine.operators import cycles
 

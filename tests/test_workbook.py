@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from exposure_engine.operators import loss_diff, workbook
+from exposure_engine.sources.import_files import import_file_name
 
 CONFIG = (
     "cycle_id long, sheet string, row_num int, period string, cycle_type string, edm_version string, geocode_version string, export_name string, database string, "
@@ -53,7 +54,7 @@ def test_manifests_have_a_row_for_each_job(config):
     counts = {t: sum(r.job_type == t for r in rows) for t in {r.job_type for r in rows}}
     assert counts == {**dict.fromkeys((*workbook.DATABASE_JOBS, *workbook.PORTFOLIO_JOBS), 2), "Analysis": 2}
     found = {(r.job_type, r.portfolio): (r.account_file, r.location_file, r.target_version) for r in rows}
-    assert found["MRI Import", "P"] == ("Modeling_202512_Moodys_F_Account.csv", "Modeling_202512_Moodys_F_Location.csv", None)
+    assert found["MRI Import", "P"] == (import_file_name("202512", "F", "Account", cycle_type="Annual"), import_file_name("202512", "F", "Location", cycle_type="Annual"), None)
     assert found["GeoHaz", "P"] == (None, None, "24.2")
     assert found["EDM DB Upgrade", None] == (None, None, "23")
 
