@@ -300,11 +300,21 @@ def sample_pages() -> list[list[Block]]:
     return [laid_out(layout, list(text), list(rest), i + j) for i, (text, rest) in enumerate(SAMPLES) for j, layout in enumerate(LAYOUTS + PLAIN_LAYOUTS)]
 
 
+# Elements and names that stand for other things than text, also inside an article.
+NOT_TEXT = frozenset(
+    "<form <aside <nav <footer .comment .comments .reply .replies .ad .ads .advert .advertisement .sponsored .newsletter .subscribe .signup .related .share .social .promo .cookie .sidebar".split())
+
+
+def is_article_text(block: Block) -> bool:
+    """Whether the block stands in an ``article`` element, and not in something else inside that."""
+    return "<article" in block.path and NOT_TEXT.isdisjoint(block.path[block.path.index("<article") :])
+
+
 def training_pages(page: str, number: int) -> list[list[Block]]:
-    """The page's blocks, those in its only ``article`` element marked, as it is and set in one of the layouts."""
+    """The page's blocks, the text of its only ``article`` element marked, as it is and set in one of the layouts."""
     own = read_blocks(page)
     for block in own:
-        block.keep = "<article" in block.path
+        block.keep = is_article_text(block)
     text = [b.text for b in own if b.keep]
     rest = [b.text for b in own if not b.keep]
     if not text or not rest:

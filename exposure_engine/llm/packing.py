@@ -8,6 +8,7 @@ another. Documents are range-sorted by key and fill sequences in that order.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -43,6 +44,9 @@ class WordTokenizer:
         # For words below U+0100 Unicode normalisation changes nothing but case.
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = None
+        # Special tokens are found before normalisation: their upper-case spellings are plain text, unless they are lower-cased here.
+        names = [re.escape(t.content.lower()) for t in self.full.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or r"(?!)")
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, vocabulary: pa.Array) -> list[bytes]:
@@ -50,9 +54,10 @@ class WordTokenizer:
         words = vocabulary.to_pylist()
         found = list(map(self.known.get, words))
         new = [i for i, x in enumerate(found) if x is None]
-        latin = [i for i in new if words[i].isascii() or max(words[i]) < "Ā"]
-        other = [i for i in new if not (words[i].isascii() or max(words[i]) < "Ā")]
-        for tokenizer, at, texts in ((self.plain, latin, [words[i].lower() for i in latin]), (self.full, other, [words[i] for i in other])):
+        lower = {i: words[i].lower() for i in new if words[i].isascii() or max(words[i]) < "Ā"}
+        latin = [i for i, word in lower.items() if not self.special.search(word)]
+        other = sorted(set(new).difference(latin))
+        for tokenizer, at, texts in ((self.plain, latin, [lower[i] for i in latin]), (self.full, other, [words[i] for i in other])):
             for i, encoded in zip(at, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 found[i] = np.array(encoded.ids, "<u4").tobytes()
         if len(self.known) < CACHED_WORDS:

@@ -52,20 +52,60 @@ ANY_SIGN = r"[0-9@]|[(\[] ?(?:at|AT)|:[0-9A-Fa-f]{1,4}:"
 NO_VOTE = -1
 
 
+# Long lists are summed and long texts are cut in blocks, so that the work hardly grows faster than the text.
+BLOCK_ITEMS = 256
+BLOCK_CHARS = 1024
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers from 0 on, what ``combine``, a sum or maximum, makes of all those before it.
+
+    Appending to an array copies it. So every block gets a list of its own, which begins with what the blocks before come to.
+    """
+    begin = lambda at: F.struct(at.alias("now"), F.array().cast("array<int>").alias("all"))
+    append = lambda state, x: F.struct(combine(state["now"], x).alias("now"), F.array_append(state["all"], state["now"]).alias("all"))
+    one_by_one = lambda items, at: F.aggregate(items, begin(at), append, lambda state: state["all"])
+
+    def by_block(items: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.shiftright(F.greatest(F.size(items) - 1, F.lit(0)), BLOCK_ITEMS.bit_length() - 1)), lambda i: F.slice(items, i * BLOCK_ITEMS + 1, BLOCK_ITEMS))
+        whole = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        return F.flatten(F.zip_with(blocks, one_by_one(whole, F.lit(0)), one_by_one))
+
+    return let(values, by_block)
+
+
+def larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def blocks_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+
+
+def part_of(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, from its ``blocks_of``. Only the blocks in between are read."""
+    first = F.floor(start / BLOCK_CHARS).cast("int")
+    last = F.floor(end / BLOCK_CHARS).cast("int")
+    return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr(start - first * BLOCK_CHARS + 1, end - start)
+
+
 def found_spans(text: Column, pattern: str) -> Column:
     """(start, end, match) of each match, counted in code points from 0."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), matches.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
+    steps = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    # After the last match comes a gap without one.
+    matched = F.filter(steps, lambda x: x["match"].isNotNull())
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.length(x["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(F.coalesce(end, begin).alias("at"), F.when(x["match"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], span)).alias("spans"))
+    def placed(found: Column) -> Column:
+        begin = running(F.transform(found, lambda x: x["gap"] + F.length(x["match"])), lambda a, b: a + b)
+        return F.zip_with(found, begin, lambda x, at: F.struct((at + x["gap"]).alias("start"), (at + x["gap"] + F.length(x["match"])).alias("end"), x["match"].alias("match")))
 
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda s: s["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), let(matched, placed)).otherwise(none)
 
 
 def digits(match: Column) -> Column:
@@ -105,8 +145,21 @@ def valid_spans(kind: str) -> Column:
     return F.filter(F.col(f"base_{kind}"), lambda x: checked(kind, x["match"]))
 
 
-def overlaps_none(spans: Column) -> Callable[[Column], Column]:
-    return lambda x: ~F.exists(spans, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+def without_overlaps(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of ``others``.
+
+    Spans at their ends and the others at their starts are put in one order. A span overlaps one of the others if those before it reach beyond its start.
+    """
+    event = lambda at, is_span, start, end, match: F.struct(at.alias("at"), F.lit(is_span).alias("other"), start.alias("start"), end.alias("end"), match.alias("match"))
+    mine = F.transform(spans, lambda x: event(x["end"], 0, x["start"], x["end"], x["match"]))
+    theirs = F.transform(others, lambda x: event(x["start"], 1, x["start"], x["end"], F.lit(None).cast("string")))
+
+    def clear(events: Column) -> Column:
+        reach = running(F.transform(events, lambda x: F.when(x["other"] == 1, x["end"]).otherwise(0)), larger)
+        paired = F.filter(F.arrays_zip(events.alias("x"), reach.alias("reach")), lambda p: (p["x"]["other"] == 0) & (p["reach"] <= p["x"]["start"]))
+        return F.transform(paired, lambda p: F.struct(p["x"]["start"].alias("start"), p["x"]["end"].alias("end"), p["x"]["match"].alias("match")))
+
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(let(F.array_sort(F.concat(mine, theirs)), clear))
 
 
 def of_kind(i: int) -> Callable[[Column], Column]:
@@ -120,13 +173,13 @@ def with_spans(documents: DataFrame) -> DataFrame:
     """
     patterns = {f"{name}_{kind}": found_spans(F.col("scanned"), pattern) for name, group in (("base", BASE), ("more", MORE)) for kind, pattern in group.items()}
     scanned = F.when(F.col("text").rlike(ANY_SIGN), F.col("text")).otherwise(F.lit(""))
-    found = documents.withColumn("scanned", scanned).withColumns(patterns)
+    found = documents.withColumn("scanned", scanned).withColumns({**patterns, "blocks": blocks_of(F.col("scanned"))})
 
     def described(i: int, kind: str, is_base: bool) -> Callable[[Column], Column]:
         def describe(x: Column) -> Column:
             match = x["match"]
-            before = F.col("text").substr(F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT_CHARS)))
-            after = F.col("text").substr(x["end"] + 1, F.lit(1))
+            before = part_of(F.col("blocks"), F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)), x["start"])
+            after = part_of(F.col("blocks"), x["end"], x["end"] + 1)
             votes = F.array(
                 F.lit(1 if is_base else NO_VOTE),
                 loosely_checked(kind, match).cast("int"),
@@ -145,7 +198,7 @@ def with_spans(documents: DataFrame) -> DataFrame:
     base, more = [], []
     for i, kind in enumerate(KINDS):
         valid = valid_spans(kind)
-        clear = F.filter(F.col(f"more_{kind}"), overlaps_none(valid))
+        clear = without_overlaps(F.col(f"more_{kind}"), valid)
         base.append(F.transform(valid, described(i, kind, True)))
         more.append(F.transform(clear, described(i, kind, False)))
     return found.withColumns({"base": F.concat(*base), "more": F.concat(*more)}).drop("scanned", *patterns)
@@ -239,15 +292,14 @@ def mask_personal_data(documents: DataFrame, weights: dict[str, float]) -> DataF
     found = with_spans(documents.select(row, F.col("text").cast("string").alias("text")))
     spans = ordered(F.concat("base", F.filter("more", lambda x: accepted(x, weights))))
     masks = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def step(state: Column, x: Column) -> Column:
-        fresh = x["start"] >= state["at"]
-        gap = F.col("text").substr(state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
-        return F.struct(F.when(fresh, F.concat(state["out"], gap, masks[x["kind"]])).otherwise(state["out"]).alias("out"), F.greatest(state["at"], x["end"]).alias("at"))
+    def masked(marked: Column) -> Column:
+        reach = running(F.transform(marked, lambda x: x["end"]), larger)
+        fresh = F.filter(F.arrays_zip(marked.alias("x"), reach.alias("reach")), lambda p: p["x"]["start"] >= p["reach"])
+        pieces = F.transform(fresh, lambda p: F.concat(part_of(F.col("blocks"), p["reach"], p["x"]["start"]), masks[p["x"]["kind"]]))
+        return F.concat(F.array_join(pieces, ""), part_of(F.col("blocks"), F.array_max(F.transform(marked, lambda x: x["end"])), F.length("text")))
 
-    rest = lambda s: F.concat(s["out"], F.col("text").substr(s["at"] + 1, F.length("text")))
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", begin, step, rest)).otherwise(F.col("text"))
-    changed = found.select("row", "text", spans.alias("spans")).select("row", masked.alias("text"))
+    new_text = F.when(F.size("spans") > 0, let(F.col("spans"), masked)).otherwise(F.col("text"))
+    changed = found.select("row", "text", "blocks", spans.alias("spans")).select("row", new_text.alias("text"))
     own = lambda c: F.col("text") if c == "text" else F.length("text").cast(documents.schema[c].dataType) if c == "n_chars" else F.col("row")[c]
     return changed.select(*[own(c).alias(c) for c in documents.columns])

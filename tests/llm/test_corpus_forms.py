@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from exposure_engine.llm import html_text, mixing, packing, personal_data
@@ -91,6 +92,32 @@ def test_base_spans_equal_plain_patterns_and_more_are_added(spark):
     assert personal_data.find_personal_data(table.limit(0), {}).count() == 0
 
 
+def test_long_lists_of_addresses_are_found_and_masked(spark):
+    # Made-up addresses in one line, enough for several levels of blocks.
+    text = "log " + ", ".join(f"10.{i // 250}.{i % 250}.7 u{i}@host.org" for i in range(6000))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = personal_data.find_personal_data(table, {}).first()
+    expected = sorted((m.start(), kind, m.end()) for kind, (pattern, valid) in enumerate(PLAIN) for m in re.finditer(pattern, text) if valid(m[0]))
+    assert [tuple(x) for x in row["base"]] == expected and len(expected) == 12000
+    assert personal_data.mask_personal_data(table, {}).first()["text"] == "log " + ", ".join(["<ip> <email>"] * 6000)
+
+
+def test_spans_without_overlaps_equal_a_comparison_of_all(spark):
+    pick = np.random.default_rng(3)
+    def spans(n, longest):
+        cuts = np.cumsum(pick.integers(0, 30, n))
+        return [(int(a), int(min(a + pick.integers(1, longest), b)), "m") for a, b in zip(cuts, [*cuts[1:], cuts[-1] + 9]) if b > a] if n else []
+    rows = [(i, spans(a, 9), spans(b, 25)) for i, (a, b) in enumerate([(0, 5), (5, 0), (300, 200), (40, 400), (9000, 3000)])]
+    kind = "array<struct<start:int,end:int,match:string>>"
+    table = spark.createDataFrame(rows, f"i int, a {kind}, b {kind}")
+    for row in table.select("i", personal_data.without_overlaps(F.col("a"), F.col("b")).alias("left")).collect():
+        _, a, b = rows[row["i"]]
+        covered = np.zeros(400_000, bool)
+        for start, end, _ in b:
+            covered[start:end] = True
+        assert [tuple(x) for x in row["left"]] == sorted((x for x in a if not covered[x[0] : x[1]].any()), key=lambda x: x[1])
+
+
 PAGE = '<html><head><title>{0}</title><script>var t="</p>";</script></head><body><nav><ul><li><a href="/">menu</a></li></ul></nav><div class="ad">Buy {0}.</div><article><h1>{0}</h1><p><b>First &amp; {0}.<br><p>Second   {0} text.</p></article><footer>&copy; {0}</footer>'
 
 
@@ -115,6 +142,15 @@ def test_articles_are_found_though_no_page_marks_one(spark):
         assert f"First & {name}." in row["text"] and f"Second {name} text." in row["text"] and "menu" not in row["text"]
 
 
+def test_comments_forms_and_adverts_inside_the_article_are_left_out(spark):
+    extra = '<section class="comments"><h3>Comments</h3><div class="comment"><p>I liked {0} a lot.</p></div></section><form class="newsletter"><p>Get {0} by mail.</p></form><div class="ad"><p>Buy {0} now.</p></div></article>'
+    pages = [(i, "u", PAGE.replace("</article>", extra).format(f"topic{i} of the day")) for i in range(40)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for row in html_text.extract_text(table, html_text.train_page_model(table)).collect():
+        name = f"topic{row['page_id']} of the day"
+        assert row["text"] == f"{name}\n\nFirst & {name}.\n\nSecond {name} text."
+
+
 def test_unseen_elements_without_an_end_tag_hide_only_their_own_text():
     read = lambda page: [b.text for b in html_text.read_blocks(page)]
     rest = "<article><p>First.</p><p>Second.</p></article>"
