@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -49,3 +51,22 @@ def numbers_match(a: Column, b: Column, tol: Tolerance = DEFAULT_TOLERANCE) -> C
 
 def text_match(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
+
+
+def values_match(a: Column, b: Column, kind: T.DataType, tol: Tolerance = DEFAULT_TOLERANCE) -> Column:
+    """Whether two values of any type match: numbers within the tolerance, all else if equal.
+
+    Arrays match item by item in order, maps by their keys and values in any order, structs field by field. Two NULLs match, one doesn't.
+    """
+    if isinstance(kind, T.NumericType):
+        return numbers_match(a, b, tol)
+    if isinstance(kind, T.ArrayType):
+        same = (F.size(a) == F.size(b)) & F.forall(F.zip_with(a, b, lambda x, y: values_match(x, y, kind.elementType, tol)), lambda x: x)
+    elif isinstance(kind, T.MapType):
+        by_key = F.map_zip_with(a, b, lambda _, x, y: values_match(x, y, kind.valueType, tol))
+        same = (F.sort_array(F.map_keys(a)) == F.sort_array(F.map_keys(b))) & F.forall(F.map_values(by_key), lambda x: x)
+    elif isinstance(kind, T.StructType):
+        same = reduce(lambda x, y: x & y, (values_match(a[f.name], b[f.name], f.dataType, tol) for f in kind.fields), F.lit(True))
+    else:
+        return a.eqNullSafe(b)
+    return F.when(a.isNull() | b.isNull(), a.isNull() & b.isNull()).otherwise(same)

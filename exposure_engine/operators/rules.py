@@ -34,7 +34,7 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
 
 
-def _violation(table: str, row_id: Column, column: str, code: str, value: Column, severity: str = ERROR) -> Column:
+def violation(table: str, row_id: Column, column: str, code: str, value: Column, severity: str = ERROR) -> Column:
     return F.struct(
         F.lit(table).alias("table"), row_id.cast("string").alias("row_id"), F.lit(column).alias("column"),
         F.lit(code).alias("code"), F.lit(severity).alias("severity"), value.cast("string").alias("value"),
@@ -54,8 +54,8 @@ def structure_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
                                        "value string")
 
 
-def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Not-null, start-anchored pattern and inclusive range rules in one pass.
+def row_checks(spec: TableSpec) -> list[Column]:
+    """Not-null, start-anchored pattern and inclusive range rules: a violation or NULL each.
 
     Patterns match from the start of the text only; a range value that is not
     a number breaks the range rule; NULL passes pattern and range rules.
@@ -63,11 +63,11 @@ def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     rid = F.col(spec.row_id)
     checks: list[Column] = []
     for c in spec.not_null:
-        checks.append(F.when(F.col(c).isNull(), _violation(spec.name, rid, c, "NULL-001", F.lit(None))))
+        checks.append(F.when(F.col(c).isNull(), violation(spec.name, rid, c, "NULL-001", F.lit(None))))
     for c, pattern in spec.patterns.items():
         anchored = f"^(?:{pattern})"
         bad = F.col(c).isNotNull() & ~F.col(c).cast("string").rlike(anchored)
-        checks.append(F.when(bad, _violation(spec.name, rid, c, "FMT-001", F.col(c))))
+        checks.append(F.when(bad, violation(spec.name, rid, c, "FMT-001", F.col(c))))
     for c, (lo, hi) in spec.ranges.items():
         num = F.col(c).cast("string").try_cast("double")
         out = F.lit(False)
@@ -76,7 +76,13 @@ def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         if hi is not None:
             out = out | (num > hi)
         bad = F.col(c).isNotNull() & (num.isNull() | out)
-        checks.append(F.when(bad, _violation(spec.name, rid, c, "RANGE-001", F.col(c))))
+        checks.append(F.when(bad, violation(spec.name, rid, c, "RANGE-001", F.col(c))))
+    return checks
+
+
+def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Violations of the table's row rules, in one pass."""
+    checks = row_checks(spec)
     if not checks:
         return df.sparkSession.createDataFrame([], ", ".join(f"{c} string" for c in VIOLATION_COLUMNS))
     return df.select(F.inline(F.array_compact(F.array(*checks))))
@@ -98,7 +104,7 @@ def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         joined = rows.join(dups, cond, "left_semi")
         value = F.concat_ws("|", *[F.col(k).cast("string") for k in key])
         frames.append(joined.select(F.inline(F.array(
-            _violation(spec.name, F.col(spec.row_id), "+".join(key), "BUS-005", value)))))
+            violation(spec.name, F.col(spec.row_id), "+".join(key), "BUS-005", value)))))
     return _union(frames, df)
 
 
@@ -112,7 +118,7 @@ def reference_violations(
         present = present.filter(F.col(c).isNotNull())
     orphans = present.join(keys, cols, "left_anti")
     value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-    return orphans.select(F.inline(F.array(_violation(table, F.col(row_id), "+".join(cols), "REF-001", value))))
+    return orphans.select(F.inline(F.array(violation(table, F.col(row_id), "+".join(cols), "REF-001", value))))
 
 
 def defined_before_use(groups: DataFrame, names: DataFrame, table: str = "groups") -> DataFrame:
@@ -126,7 +132,7 @@ def defined_before_use(groups: DataFrame, names: DataFrame, table: str = "groups
     known = items.join(names.select(F.col("name").alias("item")).distinct(), "item", "left_anti")
     undefined = known.join(defs, (known["item"] == defs["item"]) & (defs["def_row"] < known["row_id"]), "left_anti")
     return undefined.select(F.inline(F.array(
-        _violation(table, F.col("row_id"), "items", "GROUP-001", F.col("item")))))
+        violation(table, F.col("row_id"), "items", "GROUP-001", F.col("item")))))
 
 
 def _union(frames: list[DataFrame], like: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure_engine.operators.cycles import ledger_jobs, undefined_items
-from exposure_engine.operators.rules import ERROR, WARNING, TableSpec, reference_violations, row_violations, unique_violations
+from exposure_engine.operators.rules import ERROR, WARNING, TableSpec, reference_violations, row_checks, violation
+from exposure_engine.session import materialize
 from exposure_engine.sources.import_files import import_file_name
 
 # Codes the modelling platform expects for treaty terms.
@@ -194,24 +195,51 @@ SHEETS = (
 )
 
 
+def sheet_violations(rows: DataFrame) -> DataFrame:
+    """What is wrong within the sheets: missing and malformed values, ranges, repeated names, treaties that end before they begin (DATE-001), empty groups (GROUP-002).
+
+    All sheets are checked in one pass, and their names counted in another.
+    """
+    at = F.col("row")
+    more = {
+        "treaty": [F.when(F.col("expiration_date") < F.col("inception_date"), violation("treaty", at, "expiration_date", "DATE-001", F.col("expiration_date")))],
+        "group": [F.when(F.coalesce(F.size("items"), F.lit(0)) <= 0, violation("group", at, "items", "GROUP-002", F.lit(None)))],
+    }
+    own, names = None, None
+    for spec in SHEETS:
+        mine = F.col("sheet") == spec.name
+        checks = F.array_compact(F.array(*row_checks(spec), *more.get(spec.name, [])))
+        own = F.when(mine, checks) if own is None else own.when(mine, checks)
+        for key in spec.unique:
+            name = F.struct(F.lit("+".join(key)).alias("columns"), F.array(*(F.col(k).cast("string") for k in key)).alias("values"))
+            names = F.when(mine, name) if names is None else names.when(mine, name)
+    named = rows.select("sheet", "row", names.alias("name")).where(F.forall("name.values", lambda v: v.isNotNull()))
+    twice = named.groupBy("sheet", "name").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = named.join(twice, ["sheet", "name"], "left_semi").select(
+        F.col("sheet").alias("table"), F.col("row").alias("row_id"), F.col("name.columns").alias("column"), F.lit("BUS-005").alias("code"), F.lit(ERROR).alias("severity"),
+        F.array_join("name.values", "|").alias("value"))
+    return rows.select(F.inline(own)).unionByName(repeated)
+
+
 def configuration_violations(config: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Violations of the workbooks, by sheet and row; ``row_id`` is the cycle and the row in the sheet.
 
-    Covers missing and malformed values, ranges, repeated names, references between sheets, treaties that end before they begin (DATE-001),
-    empty groups (GROUP-002), group items not defined before (GROUP-001), and profiles and rate schemes the platform lacks (REF-002, without a row).
+    Workbooks are checked in stages, each only if the one before found nothing: first the sheets by themselves, then references between them
+    and group items not defined before (GROUP-001), then profiles and rate schemes that the platform lacks (REF-002, without a row).
     """
     rows = config.withColumn("row", F.concat_ws(":", "cycle_id", "row_num"))
-    sheets = {spec.name: sheet(rows, spec.name) for spec in SHEETS}
-    found = [check(sheets[spec.name], spec) for spec in SHEETS for check in ((row_violations, unique_violations) if spec.unique else (row_violations,))]
-    refer = lambda child, columns, parent, names: reference_violations(sheets[child], child, "row", ["cycle_id", *columns], sheets[parent], ["cycle_id", *names])
-    found += [refer("portfolio", ["database"], "database", ["database"]), refer("analysis", ["database", "portfolio"], "portfolio", ["database", "portfolio"])]
-    found += [refer("analysis", [f"treaty_{i}"], "treaty", ["treaty_name"]) for i in range(1, 6)]
-    row = lambda table, row_id, column, code, value: [
-        F.lit(table).alias("table"), row_id.alias("row_id"), F.lit(column).alias("column"), F.lit(code).alias("code"), F.lit(ERROR).alias("severity"), value.cast("string").alias("value")]
-    at = F.concat_ws(":", "cycle_id", "row_num")
-    found.append(sheets["treaty"].where("expiration_date < inception_date").select(*row("treaty", at, "expiration_date", "DATE-001", F.col("expiration_date"))))
-    found.append(sheets["group"].where("items IS NULL OR size(items) = 0").select(*row("group", at, "items", "GROUP-002", F.lit(None))))
-    found.append(undefined_items(config).select(*row("group", at, "items", "GROUP-001", F.col("item"))))
-    lacking = reference_problems(config, catalogue)
-    found.append(lacking.select(*row("analysis", F.col("cycle_id").cast("string"), F.col("kind"), "REF-002", F.concat_ws(" ", "name", "peril", "region"))))
-    return reduce(DataFrame.unionByName, found)
+    faulty = lambda found: found.select(F.substring_index("row_id", ":", 1).cast("long").alias("cycle_id")).distinct()
+    first = materialize(sheet_violations(rows), "violations")
+    sound = rows.join(faulty(first), "cycle_id", "left_anti")
+    refer = lambda child, columns, parent, names: reference_violations(sheet(sound, child), child, "row", ["cycle_id", *columns], sheet(sound, parent), ["cycle_id", *names])
+    treaties = sheet(sound, "analysis").select("cycle_id", "row", F.explode(F.array(*(f"treaty_{i}" for i in range(1, 6)))).alias("treaty_name"))
+    found = [
+        refer("portfolio", ["database"], "database", ["database"]), refer("analysis", ["database", "portfolio"], "portfolio", ["database", "portfolio"]),
+        reference_violations(treaties, "analysis", "row", ["cycle_id", "treaty_name"], sheet(sound, "treaty"), ["cycle_id", "treaty_name"]),
+        undefined_items(sound).select(F.inline(F.array(violation("group", F.concat_ws(":", "cycle_id", "row_num"), "items", "GROUP-001", F.col("item"))))),
+    ]
+    second = materialize(reduce(DataFrame.unionByName, found), "violations")
+    lacking = reference_problems(sound.join(faulty(second), "cycle_id", "left_anti"), catalogue)
+    none = violation("analysis", F.col("cycle_id"), "", "REF-002", F.concat_ws(" ", "name", "peril", "region"))
+    third = lacking.select(F.inline(F.array(none.withField("column", F.col("kind")))))
+    return first.unionByName(second).unionByName(third)

@@ -33,7 +33,7 @@ WORKING_TOTAL_PROFILES = (
 _MODELED_FLAG = {"EQ": "EQModeled", "FF": "FFModeled", "TH": "THModeled", "HU": "HUModeled"}
 
 
-def _profile_condition(name: str, territory: str, peril: str) -> Column:
+def profile_condition(name: str, territory: str, peril: str) -> Column:
     cond = (in_us() if territory == "US" else in_caribbean()) & is_yes(_MODELED_FLAG[peril])
     if name == "USHU_Leak":
         cond = cond & is_no("Flood_Flag_Total")
@@ -64,7 +64,7 @@ def working_totals(
     """
     clay_us = in_us() & norm_equals("Main_BU", "clay")
     tags = F.array_compact(F.array(*[
-        F.when(_profile_condition(n, t, p), F.struct(F.lit(n).alias("profile"), F.lit(p).alias("peril")))
+        F.when(profile_condition(n, t, p), F.struct(F.lit(n).alias("profile"), F.lit(p).alias("peril")))
         for n, t, p in profiles
     ]))
     tagged = working.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from exposure_engine.functions.text import trimmed_in
 from exposure_engine.operators import flood
+from exposure_engine.operators.accumulations import accumulations
 from exposure_engine.operators.extract import (
     EARTHQUAKE_ACCOUNT_COLUMNS,
     account_file,
@@ -202,3 +203,8 @@ def profile_files(t: Tables, name: str, lob_patterns: LobPatterns = ()) -> dict[
         accounts, locations = flood.other_flood_files(t.exposure_working, name)
         return {"Account": accounts, "Location": locations}
     return {"Account": account_file(t.exposure_working, p), "Location": location_file(t.exposure_working, p)}
+
+
+def exposure_accumulations(spark: SparkSession, base_dir: str, radius_km: float = 10.0) -> DataFrame:
+    """Insured value and number of locations within ``radius_km`` of each location."""
+    return accumulations(Tables(spark, base_dir).exposure_working, radius_km)

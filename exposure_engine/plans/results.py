@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exposure_engine.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from exposure_engine.operators import loss_diff as ld
+from exposure_engine.operators import result_checks as checks
+from exposure_engine.session import materialize
 from exposure_engine.sources.pairs import accepted_pairs, load_pairs
 from exposure_engine.sources.tables import Tables
 
@@ -111,3 +113,30 @@ def write_validation_reports(
     paths["scorecard"] = write_scorecard(ld.scorecard(outcomes), out_dir)
     paths["failures"] = write_failures(diffs, outcomes, out_dir)
     return paths
+
+
+def compare_analysis_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settings that differ between the analyses of each workbook pair."""
+    t = Tables(spark, base_dir)
+    return checks.compare_settings(t.config_rows, t.platform_catalogue)
+
+
+def compare_losses_by_position(spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """Period losses of baseline and candidate row by row, in the order they were exported."""
+    t = Tables(spark, base_dir)
+    return checks.compare_by_position(t.period_losses, _pairs(t), ("eventId", "periodId", *ld.PLT_NUMERIC), ld.PLT_TEXT, tol=tol)
+
+
+def validate_analysis_results(spark: SparkSession, base_dir: str, tol: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """One verdict for each accepted pair over settings, statistics, exceedance curves, event losses and period losses."""
+    t = Tables(spark, base_dir)
+    pairs = materialize(_pairs(t).select(*ld.PAIR).distinct(), "pairs")
+    found = {
+        "settings": checks.compare_result_settings(t.event_losses, pairs),
+        "statistics": compare_statistics_and_settings(spark, base_dir, tol),
+        "curves": compare_ep_curves(spark, base_dir, tol).where("status <> 'match'"),
+        "event_losses": compare_event_losses(spark, base_dir, tol),
+        "period_losses": compare_period_losses(spark, base_dir, tol),
+    }
+    losses = {name: t.period_losses if name == "period_losses" else t.event_losses for name in found}
+    return checks.verdicts(pairs, losses, found)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from exposure_engine.operators import reconcile as rec
 from exposure_engine.operators import store
 from exposure_engine.operators.store_checks import BASE_PORTFOLIO_ID, children_checks, reference_checks
+from exposure_engine.operators.store_trace import store_differences
 from exposure_engine.sources.tables import Tables
 
 P, C = store.DEFAULT_PERIOD, store.DEFAULT_CYCLE
@@ -137,3 +138,9 @@ def store_commercial_terms(spark: SparkSession, base_dir: str, period: str = P,
     return store.commercial_terms(
         t.edm_portfolio, t.edm_portacct, t.edm_policy, t.edm_location, store.store_filter(period, cycle_type)
     )
+
+
+def trace_store_differences(spark: SparkSession, base_dir: str, period: str = P, cycle_type: str = C) -> DataFrame:
+    """Locations that the exposure store lacks, has besides, or holds with other amounts than the working table."""
+    t = Tables(spark, base_dir)
+    return store_differences(t.exposure_working, t.edm_portfolio, t.edm_portacct, t.edm_account, t.edm_policy, store.store_filter(period, cycle_type), cycle_type)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from exposure_engine.operators import loss_diff, workbook
 from exposure_engine.sources.import_files import import_file_name
@@ -84,11 +85,17 @@ def test_preflight_looks_at_batches_with_jobs_to_submit(spark, config, catalogue
     }
 
 
-def test_configuration_violations(config, catalogue):
-    found = sorted((r.table, r.row_id, r.code) for r in workbook.configuration_violations(config, catalogue).collect())
+def test_workbooks_are_checked_in_stages(config, catalogue):
+    # The same workbook three times: as it is, without the faults within its sheets, and without those between them.
+    whole = config.withColumn("in_bridge", F.upper("in_bridge")).withColumn("pct_covered", F.least("pct_covered", F.lit(100))).withColumn("expiration_date", F.lit(None).cast("date"))
+    whole = whole.where("NOT (sheet = 'treaty' AND row_num = 2)").withColumn("items", F.when((F.col("sheet") == "group") & (F.size("items") == 0), F.array(F.lit("A"))).otherwise(F.col("items")))
+    linked = whole.withColumn("database", F.when(F.col("database") == "Nowhere", "E").otherwise(F.col("database"))).withColumn("treaty_5", F.lit(None).cast("string"))
+    linked = linked.withColumn("items", F.array_remove("items", "I"))
+    books = config.unionByName(whole.withColumn("cycle_id", F.lit(2).cast("long"))).unionByName(linked.withColumn("cycle_id", F.lit(3).cast("long")))
+    found = sorted((r.table, r.row_id, r.code) for r in workbook.configuration_violations(books, catalogue).collect())
     assert found == sorted([
-        ("database", "1:2", "FMT-001"), ("portfolio", "1:3", "REF-001"), ("analysis", "1:1", "REF-001"), ("group", "1:2", "GROUP-001"), ("group", "1:3", "GROUP-002"),
-        ("treaty", "1:1", "DATE-001"), ("treaty", "1:1", "BUS-005"), ("treaty", "1:2", "BUS-005"), ("treaty", "1:2", "FMT-001"), ("treaty", "1:2", "RANGE-001"), *[("analysis", "1", "REF-002")] * 3,
+        ("database", "1:2", "FMT-001"), ("group", "1:3", "GROUP-002"), ("treaty", "1:1", "DATE-001"), ("treaty", "1:1", "BUS-005"), ("treaty", "1:2", "BUS-005"), ("treaty", "1:2", "FMT-001"),
+        ("treaty", "1:2", "RANGE-001"), ("portfolio", "2:3", "REF-001"), ("analysis", "2:1", "REF-001"), ("group", "2:2", "GROUP-001"), *[("analysis", "3", "REF-002")] * 3,
     ])
 
 
