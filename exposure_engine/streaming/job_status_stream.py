@@ -1,12 +1,12 @@
 """Tables of job status kept current from the status log as a stream.
 
 A micro-batch only says which jobs have news. These jobs are computed again
-from the whole log with the batch operators, and replace their rows in the
-table. However late a row arrives, the table therefore equals the batch result,
-and no state has to be kept between micro-batches.
+from all their rows with the batch operators, and replace their rows in the
+table. However late a row arrives, the table therefore equals the batch result.
 
-Tables are partitioned by a hash of the job, so that a micro-batch rewrites only the parts with
-jobs it touches. A micro-batch that is replayed after a failure writes the same rows again.
+Arriving rows are added to a copy of the log beside the stream's checkpoint. The copy and the tables are partitioned by a hash of the
+job, so that a micro-batch reads and rewrites only the parts with jobs it touches. One that is replayed after a failure writes the same
+rows again.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from exposure_engine.operators.job_status import batch_rollup, current_status, job_batches, status_transitions
@@ -23,6 +24,7 @@ from exposure_engine.session import materialize
 from exposure_engine.sources.schemas import JOB_STATUS_LOG
 
 STATUS_COLUMNS = ["job_id", "status", "last_ts", "completed_ts", "observations"]
+# Parts of a table, by a hash of the job. More parts make each of them smaller; the number can't change later on.
 PARTS = 32
 
 
@@ -45,10 +47,14 @@ def read_table_if_any(spark: SparkSession, table_dir: str) -> DataFrame | None:
         raise
 
 
-def replace_jobs(table_dir: str, jobs: DataFrame, rows: DataFrame) -> None:
+def part_of_job(parts: int) -> Column:
+    return F.pmod(F.xxhash64("job_id"), F.lit(parts)).cast("int")
+
+
+def replace_jobs(table_dir: str, jobs: DataFrame, rows: DataFrame, parts: int = PARTS) -> None:
     """Put ``rows`` in place of all rows of ``jobs`` (job_id) in the table."""
     spark = jobs.sparkSession
-    part = F.pmod(F.xxhash64("job_id"), F.lit(PARTS)).cast("int")
+    part = part_of_job(parts)
     rows = rows.withColumn("part", part)
     old = read_table_if_any(spark, table_dir)
     if old is not None:
@@ -59,15 +65,27 @@ def replace_jobs(table_dir: str, jobs: DataFrame, rows: DataFrame) -> None:
     rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_dir)
 
 
+def read_copied_log(spark: SparkSession, copy_dir: str) -> DataFrame:
+    """The rows of all micro-batches, by ``part`` and ``stream_batch``."""
+    return spark.read.schema(T.StructType([*JOB_STATUS_LOG.fields, T.StructField("part", T.IntegerType()), T.StructField("stream_batch", T.IntegerType())])).parquet(copy_dir)
+
+
 def _follow(
     spark: SparkSession, log_path: str, checkpoint_dir: str, update: Callable[[DataFrame, DataFrame, int], None],
-    available_now: bool, processing_time: str, max_files_per_trigger: int | None,
+    available_now: bool, processing_time: str, max_files_per_trigger: int | None, parts: int,
 ) -> StreamingQuery:
-    """Call ``update`` with the touched jobs (job_id, as_of), their whole log and the micro-batch's number."""
+    """Call ``update`` with the touched jobs (job_id, as_of), all their rows so far and the micro-batch's number."""
+    copy_dir = f"{checkpoint_dir}/log-by-job"
 
     def run(batch: DataFrame, number: int) -> None:
-        touched = materialize(batch.groupBy("job_id").agg(F.max("tracked_ts").alias("as_of")), "touched-jobs")
-        log = batch.sparkSession.read.schema(JOB_STATUS_LOG).parquet(log_path)
+        arrived = batch.select(*JOB_STATUS_LOG.fieldNames(), part_of_job(parts).alias("part"), F.lit(number).alias("stream_batch"))
+        arrived.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "stream_batch").parquet(copy_dir)
+        copy = read_copied_log(batch.sparkSession, copy_dir)
+        mine = copy.where(F.col("stream_batch") == number)
+        touched = materialize(mine.groupBy("job_id").agg(F.max("tracked_ts").alias("as_of")), "touched-jobs")
+        # There are few parts. Naming them lets Spark skip the files of all others.
+        named = [r.part for r in mine.select("part").distinct().collect()]
+        log = copy.where(F.col("part").isin(named) & (F.col("stream_batch") <= number)).drop("part", "stream_batch")
         update(touched, log.join(touched.select("job_id"), "job_id", "left_semi"), number)
 
     writer = read_log_stream(spark, log_path, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(run)
@@ -75,21 +93,21 @@ def _follow(
     return writer.start()
 
 
-def _update_status(table_dir: str, jobs: DataFrame, log: DataFrame) -> None:
-    replace_jobs(table_dir, jobs.select("job_id"), current_status(log).join(job_batches(log), "job_id", "left"))
+def _update_status(table_dir: str, jobs: DataFrame, log: DataFrame, parts: int) -> None:
+    replace_jobs(table_dir, jobs.select("job_id"), current_status(log).join(job_batches(log), "job_id", "left"), parts)
 
 
 def start_status_stream(
     spark: SparkSession, log_path: str, table_dir: str, checkpoint_dir: str,
-    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None,
+    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None, parts: int = PARTS,
 ) -> StreamingQuery:
     """Keep the table of each job's current status up to date.
 
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query triggers every ``processing_time``.
     """
-    update = lambda jobs, log, number: _update_status(table_dir, jobs, log)
-    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger)
+    update = lambda jobs, log, number: _update_status(table_dir, jobs, log, parts)
+    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger, parts)
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -98,11 +116,11 @@ def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_transitions_stream(
     spark: SparkSession, log_path: str, table_dir: str, checkpoint_dir: str,
-    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None,
+    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None, parts: int = PARTS,
 ) -> StreamingQuery:
     """Keep the table of status changes up to date."""
-    update = lambda jobs, log, number: replace_jobs(table_dir, jobs.select("job_id"), status_transitions(log))
-    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger)
+    update = lambda jobs, log, number: replace_jobs(table_dir, jobs.select("job_id"), status_transitions(log), parts)
+    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger, parts)
 
 
 def read_transitions_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -111,7 +129,7 @@ def read_transitions_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_batch_monitor(
     spark: SparkSession, log_path: str, table_dir: str, reconciliation_dir: str, checkpoint_dir: str,
-    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None,
+    available_now: bool = True, processing_time: str = "10 minutes", max_files_per_trigger: int | None = None, parts: int = PARTS,
 ) -> StreamingQuery:
     """Keep the status table up to date and reconcile the batches that each micro-batch touches.
 
@@ -120,14 +138,14 @@ def start_batch_monitor(
     """
 
     def update(jobs: DataFrame, log: DataFrame, number: int) -> None:
-        _update_status(table_dir, jobs, log)
+        _update_status(table_dir, jobs, log, parts)
         current = read_status_table(jobs.sparkSession, table_dir).where("batch_id IS NOT NULL")
         touched = current.join(jobs, "job_id").groupBy("batch_id").agg(F.max("as_of").alias("as_of"))
         whole = current.join(touched, "batch_id", "left_semi")
         outcome = batch_rollup(whole.select(*STATUS_COLUMNS), whole.select("job_id", "batch_id"))
         outcome.join(touched, "batch_id").write.mode("overwrite").parquet(f"{reconciliation_dir}/stream_batch={number}")
 
-    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger)
+    return _follow(spark, log_path, checkpoint_dir, update, available_now, processing_time, max_files_per_trigger, parts)
 
 
 def read_reconciliation_log(spark: SparkSession, reconciliation_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from exposure_engine.operators.job_status import current_status
 from exposure_engine.sources.tables import read_table
-from exposure_engine.streaming.job_status_stream import STATUS_COLUMNS, read_status_table, start_status_stream
+from exposure_engine.streaming.job_status_stream import STATUS_COLUMNS, read_copied_log, read_status_table, start_status_stream
 
 
 def _land(log, folder, part):
@@ -88,3 +88,19 @@ def test_monitor_job_takes_a_log_of_several_files(spark, small_dir, scratch):
     log.repartition(3).write.parquet(os.path.join(scratch, "job_status_log.parquet"))
     assert monitor_active_batches(spark, scratch).count() == monitor_active_batches(spark, small_dir).count() > 0
     assert current_job_status(spark, scratch).count() == log.select("job_id").distinct().count()
+
+
+def test_a_micro_batch_reads_only_the_parts_with_its_jobs(spark, small_dir, scratch):
+    log = read_table(spark, small_dir, "job_status_log")
+    src, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    job = log.agg(F.min("job_id")).first()[0]
+    _land(log, src, 1)
+    start_status_stream(spark, src, f"{scratch}/status", ckpt, parts=8).awaitTermination()
+    copied = read_copied_log(spark, f"{ckpt}/log-by-job")
+    assert copied.count() == log.count() and copied.select("part").distinct().count() == 8
+    written = lambda: {name: os.path.getmtime(os.path.join(scratch, "status", name)) for name in os.listdir(f"{scratch}/status") if name.startswith("part=")}
+    before = written()
+    _land(log.filter(F.col("job_id") == job).limit(1).withColumn("id", F.col("id") + 10**9), src, 2)
+    start_status_stream(spark, src, f"{scratch}/status", ckpt, parts=8).awaitTermination()
+    assert sum(before[name] != at for name, at in written().items()) == 1
+    assert read_status_table(spark, f"{scratch}/status").agg(F.sum("observations")).first()[0] == log.count() + 1
