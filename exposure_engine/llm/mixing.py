@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from exposure_engine.llm.simhash import free_name
 from exposure_engine.session import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -139,9 +140,10 @@ def take_mix(documents: DataFrame) -> DataFrame:
 
     Texts without words are taken once: they weigh nothing.
     """
-    key = [F.col("source").alias("mix_source"), F.col("doc_id").alias("mix_id"), F.col("text_key").alias("mix_text")]
-    chosen = mix(documents).select(*key, F.when(F.col("size") > 0, F.col("copies")).otherwise(F.lit(1)).cast("int").alias("mix_copies")).where("mix_copies > 0")
-    mine = documents.alias("mine")
-    same = F.col("mine.source").eqNullSafe(F.col("mix_source")) & F.col("mine.doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("mine.text") == F.col("mix_text"))
-    joined = mine.join(chosen, same)
-    return joined.select("mine.*", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")).select(*[F.col(f"`{c}`") for c in documents.columns])
+    source, doc_id, text, copies = (free_name(documents, f"mix_{x}") for x in ("source", "id", "text", "copies"))
+    chosen = mix(documents).select(
+        F.col("source").alias(source), F.col("doc_id").alias(doc_id), F.col("text_key").alias(text), F.when(F.col("size") > 0, F.col("copies")).otherwise(F.lit(1)).cast("int").alias(copies))
+    same = F.col("source").eqNullSafe(F.col(source)) & F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text))
+    joined = documents.join(chosen.where(F.col(copies) > 0), same)
+    repeated = joined.select(*[F.col(f"`{c}`") for c in documents.columns], F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copies))
+    return repeated.drop(copies)

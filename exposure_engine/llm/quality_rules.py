@@ -23,6 +23,8 @@ BUCKETS = 1 << 17
 MAX_EXAMPLES = 2500
 KEEP_SCORE = 0.3
 MIN_WORDS = 20
+# Examples of each label that calibration needs for itself.
+LEAST_HELD = 10
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 CHARACTERS = 3
@@ -97,6 +99,7 @@ class RuleModel:
 def fit(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, label: np.ndarray, rounds: int = 80, rate: float = 2.0, ridge: float = 1e-6) -> RuleModel:
     """Logistic regression by gradient steps that adapt to each weight, calibrated on every fifth example.
 
+    Few examples are all used for both, as a handful of one label says little about chances.
     N-grams of fewer than three examples get no weight. Without examples of
     both labels every text gets the same score.
     """
@@ -108,7 +111,7 @@ def fit(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, label: np.ndarra
     used = np.bincount(bucket, minlength=BUCKETS * 3) > 0
     columns, bucket = np.flatnonzero(used), (np.cumsum(used) - 1).astype(np.int32)[bucket]
     held = np.arange(len(label)) % 5 == 4
-    if len({*label[held]}) < 2 or len({*label[~held]}) < 2:
+    if np.bincount(label[held], minlength=2).min() < LEAST_HELD:
         held = np.zeros(len(label), bool)
     importance = np.where(held, 0.0, np.where(label == 1, 0.5 / max((label[~held] == 1).sum(), 1), 0.5 / max((label[~held] == 0).sum(), 1)))
     weight, past, offset, past_offset = np.zeros(len(columns)), np.full(len(columns), 1e-12), 0.0, 1e-12
