@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposure_engine.operators import rule_sets
 from exposure_engine.operators import segment as seg
 from exposure_engine.operators import store
 from exposure_engine.sources.tables import Tables
@@ -70,6 +71,22 @@ def segment_by_inception(
     return seg.inception_sides(candidates, t.edm_policy.filter(db_filter), cutoff)
 
 
+def segment_by_rule_sets(spark: SparkSession, base_dir: str, rules: DataFrame | None = None, period: str = P, cycle_type: str = C) -> DataFrame:
+    """New membership rows like ``create_sub_portfolios``, by each profile's own rules.
+
+    ``rules`` has the columns ``rule_sets.RULES``, for instance read from a file; by default example rules apply.
+    """
+    t = Tables(spark, base_dir)
+    db_filter = store.store_filter(period, cycle_type)
+    rules = rule_sets.example_rules(spark, DEFAULT_CUTOFF) if rules is None else rules
+    databases = t.edm_portfolio.filter(db_filter).select("db_name", _profile(period, cycle_type).alias("profile")).distinct()
+    candidates = seg.located_base_accounts(t.edm_portacct, t.edm_location, db_filter).join(databases, "db_name")
+    accounts = candidates.join(t.edm_account.select("db_name", "ACCGRPID", "USERTXT1", "USERTXT2"), ["db_name", "ACCGRPID"])
+    members = seg.number_members(rule_sets.matched_rules(accounts, t.edm_policy.filter(db_filter), rules), t.edm_portacct.filter(db_filter))
+    ports = rule_sets.new_portfolios(databases, t.edm_portfolio.filter(db_filter), rules)
+    return members.join(ports, ["db_name", "rule_pos"]).select("db_name", "PORTINFOID", "PORTNAME", "PORTACCTID", "ACCGRPID")
+
+
 class SubPortfoliosExist(RuntimeError):
     """Sub-portfolios of these names are already in the store."""
 
