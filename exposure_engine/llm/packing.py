@@ -45,8 +45,10 @@ class WordTokenizer:
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = None
         # Special tokens are found before normalisation: their upper-case spellings are plain text, unless they are lower-cased here.
-        names = [re.escape(t.content.lower()) for t in self.full.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(names) or r"(?!)")
+        names = [t.content.lower() for t in self.full.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)")
+        # What they all begin with is faster to look for.
+        self.mark = os.path.commonprefix(names)
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, vocabulary: pa.Array) -> list[bytes]:
@@ -54,10 +56,17 @@ class WordTokenizer:
         words = vocabulary.to_pylist()
         found = list(map(self.known.get, words))
         new = [i for i, x in enumerate(found) if x is None]
-        lower = {i: words[i].lower() for i in new if words[i].isascii() or max(words[i]) < "Ā"}
-        latin = [i for i, word in lower.items() if not self.special.search(word)]
-        other = sorted(set(new).difference(latin))
-        for tokenizer, at, texts in ((self.plain, latin, [lower[i] for i in latin]), (self.full, other, [words[i] for i in other])):
+        latin, lower, other = [], [], []
+        for i in new:
+            word = words[i]
+            if word.isascii() or max(word) < "Ā":
+                word = word.lower()
+                if self.mark not in word or not self.special.search(word):
+                    latin.append(i)
+                    lower.append(word)
+                    continue
+            other.append(i)
+        for tokenizer, at, texts in ((self.plain, latin, lower), (self.full, other, [words[i] for i in other])):
             for i, encoded in zip(at, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 found[i] = np.array(encoded.ids, "<u4").tobytes()
         if len(self.known) < CACHED_WORDS:
