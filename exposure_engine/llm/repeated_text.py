@@ -10,12 +10,14 @@ anchor that occurs twice are looked at:
 2. Extents that share an anchor but differ are sorted column by column: each round adds one symbol of every
    extent and updates their Burrows-Wheeler transform and common prefixes. Neighbours with a
    common prefix of ``length`` bytes hold a repeated string. Extents are short, so the rounds are few, however long the texts.
+   Where too many extents share an anchor, they are first divided by more of the bytes around it.
 3. The repeated bytes are cut out of the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from exposure_engine.session import materialize
 
 LENGTH = 200
 ANCHOR = 64
-# Extents of one anchor that are compared in one go.
-BLOCK_SIZE = 8192
+# Extents that are compared in one go.
+GROUP_SIZE = 1024
 # A byte that UTF-8 never uses.
 NO_SYMBOL = 255
 
@@ -147,23 +149,23 @@ def find_extents(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     return texts.mapInArrow(run, FOUND)
 
 
-def compare_extents(found: DataFrame, block_size: int) -> DataFrame:
+def compare_extents(found: DataFrame) -> DataFrame:
     """Which extents are ``repeated`` as a whole, and which are a ``part`` to compare: one of each that shares its anchor with others.
 
-    The parts of an anchor are numbered in blocks of ``block_size``; ``divided`` tells that there may be more than one.
+    Only the few figures of each anchor meet in one task, so that an anchor may stand in any number of texts.
     """
-    same_anchor = Window.partitionBy("anchor", "known")
-    ordered = same_anchor.orderBy("extent")
-    new = ~F.col("extent").eqNullSafe(F.lag("extent").over(ordered))
-    last = ~F.col("extent").eqNullSafe(F.lead("extent").over(ordered))
-    judged = found.select(
+    fresh = found.where("NOT known")
+    figures = fresh.groupBy("anchor").agg(F.count("*").alias("n"), F.min("extent").alias("least"), F.max("extent").alias("greatest"))
+    shared = figures.where("n > 1").select("anchor", (F.col("least") != F.col("greatest")).alias("several"))
+    same = Window.partitionBy("anchor", "extent")
+    # Without the repartitioning Spark would keep all extents of an anchor together.
+    judged = fresh.join(shared, "anchor").repartition("anchor", "extent").select(
         "anchor", "text_key", "place", "first", "last",
-        (F.col("known") | (~F.col("seen") & ~(new & last))).alias("repeated"),
-        (new & ~F.col("known") & (F.min("extent").over(same_anchor) != F.max("extent").over(same_anchor))).alias("part"),
-        F.floor((F.dense_rank().over(ordered) - 1) / block_size).alias("block"),
-        (F.count("*").over(same_anchor) > block_size).alias("divided"),
+        (~F.col("seen") & (F.count("*").over(same) > 1)).alias("repeated"),
+        (F.col("several") & (F.row_number().over(same.orderBy("text_key", "place")) == 1)).alias("part"),
     )
-    return judged.where("repeated OR part")
+    known = found.where("known").select("anchor", "text_key", "place", "first", "last", F.lit(True).alias("repeated"), F.lit(False).alias("part"))
+    return judged.where("repeated OR part").unionByName(known)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -182,18 +184,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
-def insert_columns(symbols: np.ndarray, group: np.ndarray, length: int, starts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which strings of ``length`` symbols occur twice in one column of a group, and which are the first of their kind there.
+def insert_columns(symbols: np.ndarray, group: np.ndarray, length: int, starts: int) -> np.ndarray:
+    """Which strings of ``length`` symbols occur twice in one column of a group.
 
     ``symbols`` has a row for each column and a place for each piece, ``NO_SYMBOL`` where a piece has
     none; pieces are ordered by ``group``. From the last column to the first, each round puts one symbol in front of every piece.
     Sorting these symbols in the order of the round before (the transform of this column) gives the
     order of the longer suffixes. What two neighbours have in common is one symbol more than the least
-    common prefix between them a round ago. Both results cover the first ``starts`` columns.
+    common prefix between them a round ago. The result covers the first ``starts`` columns.
     """
     order = np.arange(len(group))
     common = np.zeros(len(group), np.int32)
-    twice, heads = np.zeros((2, starts, len(group)), bool)
+    twice = np.zeros((starts, len(group)), bool)
     group = group.astype(np.int64) << 8
     for column in range(len(symbols) - 1, -1, -1):
         transform = group | symbols[column, order]
@@ -205,23 +207,54 @@ def insert_columns(symbols: np.ndarray, group: np.ndarray, length: int, starts:
         common[transform & 255 == NO_SYMBOL] = 0
         if column < starts:
             with_next = common >= length
-            with_last = np.concatenate([[False], with_next[:-1]])
-            twice[column, order] = with_next | with_last
-            heads[column, order] = ~with_last
-    return twice, heads
+            twice[column, order] = with_next | np.concatenate([[False], with_next[:-1]])
+    return twice
 
 
-def compare_strings(parts: DataFrame, texts: DataFrame, length: int, anchor: int) -> DataFrame:
+def divide_groups(pieces: DataFrame, crowded: DataFrame, length: int, anchor: int, group_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Groups of at most ``group_size`` pieces, in which any two pieces with a common string meet; and pieces that share one string.
+
+    ``pieces`` are grouped by anchor, and ``crowded`` lists the groups that are too large. A string reaches beyond the bytes that its group
+    has in common by a known number in all, so by half of it at least on the left or on the right. A piece of a crowded group
+    therefore goes on to two groups, of the pieces with the same bytes up to there on the one and on the other side.
+    That halves what is left to divide by, until the common bytes are a whole string.
+    """
+    low = F.col("place") - F.col("first")
+    rows = pieces.withColumns({"low": low, "high": low + anchor})
+    ready = [rows.join(crowded, "group", "left_anti")]
+    rows, rest = rows.join(crowded, "group", "left_semi"), length - anchor
+    while rest:
+        half = -(-rest // 2)
+        rest -= half
+        left = F.when(F.col("low") >= half, F.struct(F.lit("left").alias("side"), (F.col("low") - half).alias("low"), F.col("high").alias("high")))
+        right = F.when(F.col("high") + half <= F.length("piece"), F.struct(F.lit("right").alias("side"), F.col("low").alias("low"), (F.col("high") + half).alias("high")))
+        wider = rows.withColumn("core", F.explode(F.array_compact(F.array(left, right))))
+        common = F.substring("piece", F.col("core.low") + 1, F.col("core.high") - F.col("core.low"))
+        wider = wider.withColumns({"group": F.xxhash64("group", "core.side", common), "low": F.col("core.low"), "high": F.col("core.high")}).drop("core")
+        wider = materialize(wider, "pieces")
+        sizes = materialize(wider.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
+        ready.append(wider.join(sizes.where(F.col("size") <= group_size), "group", "left_semi"))
+        crowded = sizes.where(F.col("size") > group_size)
+        rows = wider.join(crowded, "group", "left_semi")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, ready), None
+    return reduce(DataFrame.unionByName, ready), rows
+
+
+def compare_strings(parts: DataFrame, texts: DataFrame, length: int, anchor: int, group_size: int) -> DataFrame:
     """(text_key, first, last) of the strings that differing extents of one anchor share.
 
-    The pieces of a block are laid one below the other with their anchors in one column, where equal strings then stand
-    too. If an anchor has several blocks, each also gives one of each of its strings, with its hash as ``string``.
+    The pieces of a group are laid one below the other with their anchors in one column, where equal strings then stand too.
     """
-    wanted = parts.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "block", "divided", "place", "first", "last")).alias("wanted"))
+    wanted = parts.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("wanted"))
     # Equal rows share a key; one of them will do.
     chosen = texts.join(wanted, "text_key").select("text_key", F.encode("text", "utf-8").alias("bytes"), F.explode("wanted").alias("part"))
     piece = F.substring("bytes", F.col("part.first") + 1, F.col("part.last") - F.col("part.first") + length)
-    cut = chosen.select("text_key", "part.*", F.xxhash64("part.anchor", "part.block").alias("group"), piece.alias("piece")).drop("block")
+    cut = chosen.select("text_key", "part.place", "part.first", "part.last", F.col("part.anchor").alias("group"), piece.alias("piece"))
+    crowded = parts.groupBy(F.col("anchor").alias("group")).agg(F.count("*").alias("size")).where(F.col("size") > group_size)
+    same = None
+    if not crowded.isEmpty():
+        cut, same = divide_groups(cut, crowded, length, anchor, group_size)
     starts = length - anchor + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,40 +262,28 @@ def compare_strings(parts: DataFrame, texts: DataFrame, length: int, anchor: int
             if not len(table):
                 continue
             data, offsets = text_bytes(table["piece"].combine_chunks())
-            key, anchors, groups, place, first, last = (table[x].to_numpy() for x in ("text_key", "anchor", "group", "place", "first", "last"))
+            key, groups, place, first = (table[x].to_numpy() for x in ("text_key", "group", "place", "first"))
             # Column of the first byte of each piece: the anchor is at column starts - 1 in all of them.
             left = starts - 1 - (place - first)
             row = np.repeat(np.arange(len(table)), np.diff(offsets))
             symbols = np.full((starts - 1 + length, len(table)), NO_SYMBOL, np.uint8)
             symbols[np.arange(len(data)) - offsets[row] + left[row], row] = data
-            twice, heads = insert_columns(symbols, np.cumsum(np.concatenate([[0], groups[1:] != groups[:-1]])), length, starts)
-
+            twice = insert_columns(symbols, np.cumsum(np.concatenate([[0], groups[1:] != groups[:-1]])), length, starts)
             edge = np.diff(np.pad(twice.T.astype(np.int8), ((0, 0), (1, 1))))
             row, begin = np.nonzero(edge == 1)
             end = np.nonzero(edge == -1)[1] - 1
-            yield spans_of(key[row], first[row] + begin - left[row], first[row] + end - left[row], anchors[row], None)
-
-            column = np.arange(starts)[:, None]
-            begin, row = np.nonzero(heads & (column >= left) & (column <= left + last - first) & table["divided"].to_numpy())
-            if len(row):
-                at = offsets[row] + begin - left[row]
-                start = first[row] + begin - left[row]
-                yield spans_of(key[row], start, start, anchors[row], RunHashes(data).of(at, at + length).view(np.int64))
-
-    compared = cut.repartition("group").sortWithinPartitions("group").mapInArrow(run, "text_key long, first int, last int, anchor long, string long")
-    compared = materialize(compared, "strings")
-    blocks = F.count("*").over(Window.partitionBy("anchor", "string"))
-    across = compared.where("string IS NOT NULL").withColumn("blocks", blocks).where("blocks > 1")
-    return compared.where("string IS NULL").unionByName(across.drop("blocks")).select("text_key", "first", "last")
-
+            spans = (first[row] + begin - left[row], first[row] + end - left[row])
+            yield pa.RecordBatch.from_arrays([pa.array(key[row]), *(pa.array(x.astype(np.int32)) for x in spans)], ["text_key", "first", "last"])
 
-def spans_of(key: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, string: np.ndarray | None) -> pa.RecordBatch:
-    strings = pa.nulls(len(key), pa.int64()) if string is None else pa.array(string)
-    columns = [pa.array(key), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(anchor), strings]
-    return pa.RecordBatch.from_arrays(columns, ["text_key", "first", "last", "anchor", "string"])
+    ordered = cut.select("group", "text_key", "place", "first", "piece").repartition("group").sortWithinPartitions("group")
+    compared = ordered.mapInArrow(run, "text_key long, first int, last int")
+    if same is None:
+        return compared
+    start = (F.col("first") + F.col("low")).cast("int")
+    return compared.unionByName(same.select("text_key", start.alias("first"), start.alias("last")))
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block_size: int = BLOCK_SIZE) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, group_size: int = GROUP_SIZE) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row.
 
     ``kept`` holds the bytes of the text that no repeated string covers, joined. Null texts are
@@ -272,8 +293,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
         raise ValueError("anchor must be from 1 to length")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("doc_id", text).alias("text_key"))
-    judged = materialize(compare_extents(find_extents(texts.select("text_key", "text"), length, anchor), block_size), "extents")
-    shared = compare_strings(judged.where("part"), texts.select("text_key", "text"), length, anchor)
+    found = materialize(find_extents(texts.select("text_key", "text"), length, anchor), "extents")
+    judged = materialize(compare_extents(found), "shared-extents")
+    shared = compare_strings(judged.where("part"), texts.select("text_key", "text"), length, anchor, group_size)
     spans = judged.where("repeated").select("text_key", "first", "last").unionByName(shared)
     by_text = spans.groupBy("text_key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 

@@ -38,8 +38,8 @@ def test_components_of_chains_stars_and_lone_pairs(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("block_size", [repeated_text.BLOCK_SIZE, 2])
-def test_repeated_bytes_are_removed_exactly(spark, block_size):
+@pytest.mark.parametrize("group_size", [repeated_text.GROUP_SIZE, 4, 1])
+def test_repeated_bytes_are_removed_exactly(spark, group_size):
     passage, other = words(1, 60), words(2, 30)
     texts = [
         words(3, 40) + passage + words(4, 20), passage[20:] + words(5, 30), "é" + passage[:150], other, other, "ab " * 150,
@@ -48,7 +48,7 @@ def test_repeated_bytes_are_removed_exactly(spark, block_size):
     ]
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(1, texts[1], 2)], "doc_id long, text string, kept int")
     length = 60
-    rows = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeated_text.remove_repeats(table, length, 16, block_size).collect()]
+    rows = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeated_text.remove_repeats(table, length, 16, group_size).collect()]
     data = [(i, (t or "").encode()) for i, t in enumerate(texts)] + [(1, texts[1].encode())]
     seen: dict[bytes, int] = {}
     for _, b in data:
