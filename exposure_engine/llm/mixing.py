@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exposure_engine.llm.numbering import number_rows
 from exposure_engine.llm.simhash import free_name
 from exposure_engine.session import materialize
 
@@ -29,25 +30,34 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
     Sources in code-point order, null last, weigh ``weights`` in turn and split ``share`` of all
     sizes. No target exceeds ``most`` times its source's size: what is above goes to the others by weight.
+    There may be as many sources as the web has hosts.
     """
     if not 0 <= share <= most:
         raise ValueError("share must lie between 0 and most")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ordered = Window.orderBy(F.col("source").asc_nulls_last())
-    turn = (F.row_number().over(ordered) - 1) % len(weights)
-    weighed = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")))
-    # With room per weight ascending, the sources that are filled come first. A source is filled if
-    # what is left for it and the later ones, at its room per weight, would more than suffice.
-    limit = F.col("source_size") * most
-    filling = Window.orderBy(limit / F.col("weight"), F.col("source").asc_nulls_last())
-    everything = Window.partitionBy()
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    left = F.sum("source_size").over(everything) * share - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
-    rest = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = weighed.withColumns({"limit": limit, "level": left / rest})
-    filled = F.col("limit") < F.col("level") * F.col("weight")
-    common = F.max(F.when(~filled, F.col("level"))).over(everything)
-    return level.select("source", "source_size", F.when(filled | common.isNull(), F.col("limit")).otherwise(F.least("limit", common * F.col("weight"))).alias("target"))
+    sources = materialize(sources.select("source", "source_size", F.col("source").isNull().alias("unnamed"), F.lit(0).alias("all")), "sources")
+    turn = (F.col("turn") % len(weights) + 1).cast("int")
+    weighed = number_rows(sources, "all", ["unnamed", "source"], "turn").withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn))
+    weighed = materialize(weighed.select("source", "source_size", "weight", (F.col("source_size") * most).alias("limit")), "weights")
+    amount = (weighed.agg(F.sum("source_size")).first()[0] or 0) * share
+    return weighed.select("source", "source_size", F.least("limit", F.lit(fill_level(weighed, amount)) * F.col("weight")).alias("target"))
+
+
+def fill_level(sources: DataFrame, amount: float) -> float:
+    """Target per weight of the sources (weight, limit) that stay below their limit when ``amount`` is shared out.
+
+    Sources above their limit are filled, and the others share the rest, until no more are above.
+    """
+    level, filled = 0.0, -1
+    while True:
+        full = F.col("limit") < level * F.col("weight")
+        row = sources.agg(F.count_if(full), F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
+        if row[2] is None:
+            return float("inf")
+        if row[0] == filled:
+            return level
+        # Levels only rise; rounding must not empty a source again.
+        filled, level = row[0], max(level, (amount - (row[1] or 0.0)) / row[2])
 
 
 def exchange(size: np.ndarray, chance: np.ndarray, random: np.random.Generator) -> int:

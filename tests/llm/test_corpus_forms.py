@@ -61,6 +61,22 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.take_mix(table).columns == table.columns
 
 
+def test_targets_of_many_sources_equal_a_plain_loop(spark):
+    sizes = {f"host{i:03}": (i * i * 37) % 1009 for i in range(200)} | {None: 300, "": 5, "Z": 0}
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long"))
+    ordered = sorted((s for s in sizes if s is not None)) + [None]
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(ordered)}
+    target, left, open_ = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values()), set(sizes)
+    while left > 1e-9 and open_:
+        share = left / sum(weight[s] for s in open_)
+        for s in open_:
+            target[s] += share * weight[s]
+        left = sum(max(target[s] - 2 * sizes[s], 0) for s in open_)
+        target = {s: min(t, 2 * sizes[s]) for s, t in target.items()}
+        open_ = {s for s in open_ if target[s] < 2 * sizes[s]}
+    assert {r["source"]: round(r["target"], 5) for r in found.collect()} == {s: round(t, 5) for s, t in target.items()}
+
+
 def luhn(number: str) -> bool:
     return sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (c > "4") for i, c in enumerate(reversed(number))) % 10 == 0
 
