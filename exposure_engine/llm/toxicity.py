@@ -9,7 +9,7 @@ if it could still place one of its examples among the nearest.
 Most words of a toxic text are harmless, so near copies are all that such neighbours tell apart.
 A second vote therefore compares the stems that mark toxic examples, with all other words as one
 more term, so that a stray match in a long text weighs little. It decides as far as no example is close
-as a whole. The examples that weigh most are returned as evidence.
+as a whole. Votes become probabilities by way of examples that were held back. The examples that weigh most are returned as evidence.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposure_engine.llm.training import labelled_sample
+from exposure_engine.llm.training import fit_platt, labelled_sample, sigmoid
 from exposure_engine.llm.words import slices, split_words
 
 MAX_EXAMPLES = 4000
@@ -39,6 +39,9 @@ COLUMNS = 512
 QUERIES = 256
 # Cosines of whole texts vote with this power: unrelated texts of one language reach 0.3.
 CLOSENESS = 4
+# One example in so many is held back to calibrate scores, if that leaves enough of each label.
+HELD_BACK = 3
+LEAST_HELD_BACK = 20
 
 
 def letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
@@ -82,19 +85,31 @@ def stem_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return both // width, hashed[both % width], count
 
 
+def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands among the ordered ones, and whether it does."""
+    place = np.searchsorted(ordered, values)
+    known = place < len(ordered)
+    known[known] = ordered[place[known]] == values[known]
+    return place, known
+
+
 @dataclass
 class StemRarity:
-    """In how many of all documents each stem occurs, by its ordered hash; stems of one document are left out."""
+    """In how many of all documents each stem of the examples occurs, by its ordered hash.
+
+    Other stems have no part in a cosine but lengthen the text's vector. They count as if they stood in ``others`` documents,
+    so that the stems of the corpus, which have no natural limit, need not be known.
+    """
 
     stem: np.ndarray
     documents: np.ndarray
     total: int
+    others: float
 
     def of(self, stems: np.ndarray) -> np.ndarray:
         """Inverse document frequencies."""
-        place = np.searchsorted(self.stem, stems)
-        known = np.append(self.stem, np.uint64(0))[place] == stems
-        return np.log((self.total + 1) / (np.where(known & (place < len(self.stem)), np.append(self.documents, 1)[place], 1) + 1)) + 1
+        place, known = find(self.stem, stems)
+        return np.log((self.total + 1) / (np.where(known, np.append(self.documents, 0)[place], self.others) + 1)) + 1
 
     def vectorise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, stem, weight) of the texts' unit vectors."""
@@ -103,17 +118,22 @@ class StemRarity:
         return row, stem, weight / np.sqrt(np.bincount(row, weight**2, len(texts)))[row]
 
 
-def count_stems(documents: DataFrame) -> StemRarity:
+def count_stems(documents: DataFrame, examples: pa.Array) -> StemRarity:
+    """Count all documents that hold each stem of the example texts. A stem in no example is taken to be as frequent as one in a single example."""
+    wanted = np.unique(stem_counts(examples)[1])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             stem, count = np.unique(stem_counts(piece.column("text"))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(count)], ["stem", "documents"])
+            known = find(wanted, stem)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(stem[known].view(np.int64)), pa.array(count[known])], ["stem", "documents"])
 
     counted = documents.select(F.col("text").cast("string")).mapInArrow(run, "stem long, documents long")
-    table = counted.groupBy("stem").agg(F.sum("documents").alias("documents")).where("documents > 1").toArrow()
+    table = counted.groupBy("stem").agg(F.sum("documents").alias("documents")).toArrow()
     stem = table["stem"].to_numpy().view(np.uint64)
     order = np.argsort(stem)
-    return StemRarity(stem[order], table["documents"].to_numpy()[order], documents.count())
+    total = documents.count()
+    return StemRarity(stem[order], table["documents"].to_numpy()[order], total, total / max(len(examples), 1))
 
 
 def block_maxima(vectors: np.ndarray) -> np.ndarray:
@@ -249,13 +269,23 @@ class ToxicityIndex:
 
 @dataclass
 class ToxicityModel:
-    """Votes of the nearest examples by all stems, and by the marking ones as one more vote."""
+    """Votes of the nearest examples by all stems, and by the marking ones as one more vote.
+
+    ``slope`` and ``offset`` turn the log-odds of a vote into those of the score.
+    """
 
     marks: ToxicityIndex
     stems: StemIndex
+    slope: float = 1.0
+    offset: float = 0.0
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
-        """Scores, and the ids of the three examples that weigh most in each."""
+        """Calibrated scores, and the ids of the three examples that weigh most in each."""
+        share, evidence = self.votes(texts)
+        return sigmoid(self.slope * log_odds(share) + self.offset), evidence
+
+    def votes(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
+        """The share of the votes that are toxic, and the evidence."""
         score, marked_weight, marked = self.marks.score(texts)
         if not len(self.stems.toxic):
             return score, [[]] * len(texts)
@@ -269,6 +299,11 @@ class ToxicityModel:
         return score, [list(dict.fromkeys(i for i, w in zip(*both) if w > 0))[:3] for both in zip(ids.tolist(), weight.tolist())]
 
 
+def log_odds(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
 def without_copies(sketches: np.ndarray) -> np.ndarray:
     """Positions of the examples that don't share most of their sketch with an earlier one that stays."""
     kept: list[int] = []
@@ -319,13 +354,26 @@ def build_index(example_id: np.ndarray, texts: pa.Array, toxic: np.ndarray, rari
     return index
 
 
+def calibrate(example_id: np.ndarray, texts: pa.Array, toxic: np.ndarray, rarity: StemRarity) -> tuple[float, float]:
+    """Slope and offset for ``ToxicityModel``, from the votes of most examples on the others.
+
+    Fewer than ``LEAST_HELD_BACK`` examples of a label among the others say too little; votes are scores then.
+    """
+    held = np.arange(len(toxic)) % HELD_BACK == 0
+    if min((toxic[held] == 1).sum(), (toxic[held] == 0).sum()) < LEAST_HELD_BACK:
+        return 1.0, 0.0
+    known = example_id[~held], texts.filter(pa.array(~held)), toxic[~held]
+    judges = ToxicityModel(build_index(*known, rarity), StemIndex.of(rarity, *known))
+    return fit_platt(log_odds(judges.votes(texts.filter(pa.array(held)))[0]), toxic[held])
+
+
 def train_toxicity_index(documents: DataFrame, labels: DataFrame, allowed: Column | None = None, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents, with the document frequencies of all."""
+    """Index at most ``max_examples`` labelled documents, with the document frequencies of their stems in all documents."""
     table = labelled_sample(documents, labels, "toxic", max_examples, allowed).toArrow()
     texts = pa.concat_arrays([pa.array([], pa.string()), *(x.cast(pa.string()) for x in table["text"].chunks)])
     examples = table["doc_id"].to_numpy(), texts, table["label"].to_numpy().astype(int)
-    rarity = count_stems(documents)
-    return ToxicityModel(build_index(*examples, rarity), StemIndex.of(rarity, *examples))
+    rarity = count_stems(documents, texts)
+    return ToxicityModel(build_index(*examples, rarity), StemIndex.of(rarity, *examples), *calibrate(*examples, rarity))
 
 
 def score_toxicity(documents: DataFrame, index: ToxicityModel) -> DataFrame:

@@ -107,7 +107,7 @@ def test_copies_of_toxic_texts_without_a_common_word_are_found(spark):
 
 def test_index_of_all_stems_equals_a_full_comparison(spark):
     texts = [prose(i, 5 + i % 60) for i in range(150)] + ["", None, "unknown words"]
-    rarity = toxicity.count_stems(spark.createDataFrame(enumerate(texts), SCHEMA))
+    rarity = toxicity.count_stems(spark.createDataFrame(enumerate(texts), SCHEMA), pa.array(texts[:100]))
     index = toxicity.StemIndex.of(rarity, np.arange(100), pa.array(texts[:100]), np.zeros(100, int), columns=9)
     cosine, place = index.nearest(pa.array(texts), 5)
     row, stem, weight = rarity.vectorise(pa.array(texts))
@@ -118,6 +118,17 @@ def test_index_of_all_stems_equals_a_full_comparison(spark):
     assert rarity.total == 153 and rarity.documents.max() == max(sum(w in (t or "").lower().replace(".", "").split() for t in texts) for w in {x[:5] for x in WORDS})
 
 
+def test_toxicity_scores_are_calibrated(spark):
+    # Half the examples with a rude word are labelled toxic, so that a text with one is toxic with even odds.
+    texts = [(i, prose(i) + (f" {RUDE[0]}" if i % 2 else "")) for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(800)], "doc_id long, toxic int")
+    documents = spark.createDataFrame(texts, SCHEMA)
+    index = toxicity.train_toxicity_index(documents, labels)
+    assert (index.slope, index.offset) != (1.0, 0.0)
+    rude, mild = index.score(pa.array([t for i, t in texts[800:] if i % 2]))[0], index.score(pa.array([t for i, t in texts[800:] if not i % 2]))[0]
+    assert 0.4 < rude.mean() < 0.6 and mild.mean() < 0.05
+
+
 def test_nearest_examples_equal_a_full_comparison():
     random_ = np.random.default_rng(0)
     vectors = random_.random((150, 9)) * (random_.random((150, 9)) < 0.4)
