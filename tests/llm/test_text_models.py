@@ -119,14 +119,18 @@ def test_index_of_all_stems_equals_a_full_comparison(spark):
 
 
 def test_toxicity_scores_are_calibrated(spark):
-    # Half the examples with a rude word are labelled toxic, so that a text with one is toxic with even odds.
-    texts = [(i, prose(i) + (f" {RUDE[0]}" if i % 2 else "")) for i in range(1200)]
-    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(800)], "doc_id long, toxic int")
-    documents = spark.createDataFrame(texts, SCHEMA)
-    index = toxicity.train_toxicity_index(documents, labels)
-    assert (index.slope, index.offset) != (1.0, 0.0)
-    rude, mild = index.score(pa.array([t for i, t in texts[800:] if i % 2]))[0], index.score(pa.array([t for i, t in texts[800:] if not i % 2]))[0]
-    assert 0.4 < rude.mean() < 0.6 and mild.mean() < 0.05
+    # A coin decides which examples with rude words are labelled toxic, so that a text with some is toxic with even odds.
+    coin = random.Random(5)
+    rude_words = lambda i: " ".join(coin.choice(RUDE) for _ in range(coin.randint(1, 6))) if i % 2 else ""
+    texts = [(i, f"{prose(i, 10 + i % 40)} {rude_words(i)}") for i in range(1200)]
+    toxic = np.array([int(i % 2 and coin.random() < 0.5) for i in range(1200)])
+    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(800)], "doc_id long, toxic int")
+    index = toxicity.train_toxicity_index(spark.createDataFrame(texts, SCHEMA), labels)
+    unseen = pa.array([t for _, t in texts[800:]])
+    loss = lambda p: -np.log(np.where(toxic[800:] == 1, np.clip(p, 1e-4, 1), np.clip(1 - p, 1e-4, 1))).mean()
+    score = index.score(unseen)[0]
+    assert loss(score) < loss(index.votes(unseen)[0])
+    assert abs(score.mean() - toxic[800:].mean()) < 0.05
 
 
 def test_nearest_examples_equal_a_full_comparison():
