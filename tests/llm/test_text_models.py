@@ -118,19 +118,17 @@ def test_index_of_all_stems_equals_a_full_comparison(spark):
     assert rarity.total == 153 and rarity.documents.max() == max(sum(w in (t or "").lower().replace(".", "").split() for t in texts) for w in {x[:5] for x in WORDS})
 
 
-def test_toxicity_scores_are_calibrated(spark):
-    # A coin decides which examples with rude words are labelled toxic, so that a text with some is toxic with even odds.
-    coin = random.Random(5)
-    rude_words = lambda i: " ".join(coin.choice(RUDE) for _ in range(coin.randint(1, 6))) if i % 2 else ""
-    texts = [(i, f"{prose(i, 10 + i % 40)} {rude_words(i)}") for i in range(1200)]
-    toxic = np.array([int(i % 2 and coin.random() < 0.5) for i in range(1200)])
-    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(800)], "doc_id long, toxic int")
-    index = toxicity.train_toxicity_index(spark.createDataFrame(texts, SCHEMA), labels)
-    unseen = pa.array([t for _, t in texts[800:]])
-    loss = lambda p: -np.log(np.where(toxic[800:] == 1, np.clip(p, 1e-4, 1), np.clip(1 - p, 1e-4, 1))).mean()
-    score = index.score(unseen)[0]
-    assert loss(score) < loss(index.votes(unseen)[0])
-    assert abs(score.mean() - toxic[800:].mean()) < 0.05
+def test_calibrated_toxicity_scores_beat_plain_votes(spark):
+    # Harmless neighbours have a say in every vote, so that votes on rude texts are too low.
+    pick = random.Random(5)
+    toxic = np.array([int(pick.random() < 0.25) for _ in range(900)])
+    texts = [f"{prose(i, 10 + i % 40)} " + " ".join(pick.choice(RUDE) for _ in range(2 * t)) for i, t in enumerate(toxic)]
+    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(600)], "doc_id long, toxic int")
+    index = toxicity.train_toxicity_index(spark.createDataFrame(list(enumerate(texts)), SCHEMA), labels)
+    loss = lambda p: -np.log(np.where(toxic[600:] == 1, p, 1 - p)).mean()
+    score, votes = index.score(pa.array(texts[600:]))[0], index.votes(pa.array(texts[600:]))[0]
+    assert loss(score) < loss(votes) / 2
+    assert abs(score.mean() - toxic[600:].mean()) < 0.03
 
 
 def test_nearest_examples_equal_a_full_comparison():
