@@ -39,9 +39,13 @@ def catalogue_matches(catalogue: DataFrame) -> DataFrame:
 
 
 def matched(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``rows`` (is_group, database, item) with ``matches``, 0 if there are none."""
+    """``rows`` (is_group, database, item) with ``matches``, 0 if there are none.
+
+    Workbooks use the same few analysis names in databases of their own, so the database is part of the join's key. Groups all have an empty one there.
+    """
     known = catalogue_matches(catalogue).select(*(F.col(c).alias(f"_{c}") for c in ("is_group", "database", "item")), "matches")
-    same = (F.col("item") == F.col("_item")) & (F.col("is_group") == F.col("_is_group")) & (F.col("is_group") | (F.col("database") == F.col("_database")))
+    place = lambda is_group, database: F.when(F.col(is_group), "").otherwise(F.col(database))
+    same = (F.col("item") == F.col("_item")) & (F.col("is_group") == F.col("_is_group")) & (place("is_group", "database") == place("_is_group", "_database"))
     return rows.join(known, same, "left").select(*rows.columns, F.coalesce("matches", F.lit(0)).alias("matches"))
 
 

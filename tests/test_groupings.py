@@ -1,5 +1,7 @@
 """Groups, exports, simulation sets and JSON details of small hand-made workbooks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,18 @@ def test_members_are_resolved_through_three_levels(config, catalogue):
     }
 
 
+def test_a_name_in_many_databases_is_compared_within_each_only(spark):
+    entries = [{"entity_id": n, "entity_type": "analysis", "name": "wind", "database": f"D{n // 2 if n < 4 else n}"} for n in range(50)]
+    entries += [{"entity_id": 50, "entity_type": "group", "name": "wind"}, {"entity_id": 51, "entity_type": "analysis", "name": "wind", "database": ""}, {"entity_id": 52, "entity_type": "analysis", "name": "wind"}]
+    rows = spark.createDataFrame([(False, f"D{n}", "wind") for n in range(60)] + [(False, None, "wind"), (False, "", "wind"), (True, None, "wind"), (True, None, "fire")], "is_group boolean, database string, item string")
+    found = groupings.matched(rows, table(spark, CATALOGUE, entries))
+    counts = {f"D{n}": 2 if n < 2 else 1 if 4 <= n < 50 else 0 for n in range(60)}
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(False, d, "wind", n) for d, n in counts.items()] + [(False, None, "wind", 0), (False, "", "wind", 1), (True, None, "wind", 1), (True, None, "fire", 0)], key=str)
+    # A condition besides the join's keys would be tried on every pair of rows with one name.
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and re.search(r"LeftOuter(, Build\w+(, false)?)?$", joins[0].strip())
+
+
 def test_exports_are_ordered_and_the_first_that_exists_is_the_seed(config, catalogue):
     rows = sorted(groupings.export_manifest(config, catalogue).collect(), key=lambda r: (r.position or 99, r.is_group, r.row_num))
     placed = [r for r in rows if r.position]
