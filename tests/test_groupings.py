@@ -18,6 +18,12 @@ def table(spark, schema, rows):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
 
 
+def joins_by_keys_alone(df):
+    """For each join with the catalogue's names, whether it has no condition besides its keys. Such a condition would be tried on every pair of rows with one key."""
+    joins = [line.strip() for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line and "_item#" in line]
+    return [bool(re.search(r"LeftOuter(, Build\w+(, false)?)?$", line)) for line in joins]
+
+
 @pytest.fixture(scope="module")
 def catalogue(spark):
     entry = lambda i, kind, name, database=None, peril=None, region=None: {"entity_id": i, "entity_type": kind, "name": name, "database": database, "peril": peril, "region": region}
@@ -61,9 +67,7 @@ def test_a_name_in_many_databases_is_compared_within_each_only(spark):
     found = groupings.matched(rows, table(spark, CATALOGUE, entries))
     counts = {f"D{n}": 2 if n < 2 else 1 if 4 <= n < 50 else 0 for n in range(60)}
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(False, d, "wind", n) for d, n in counts.items()] + [(False, None, "wind", 0), (False, "", "wind", 1), (True, None, "wind", 1), (True, None, "fire", 0)], key=str)
-    # A condition besides the join's keys would be tried on every pair of rows with one name.
-    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
-    assert len(joins) == 1 and re.search(r"LeftOuter(, Build\w+(, false)?)?$", joins[0].strip())
+    assert joins_by_keys_alone(found) == [True]
 
 
 def test_exports_are_ordered_and_the_first_that_exists_is_the_seed(config, catalogue):
@@ -76,6 +80,17 @@ def test_exports_are_ordered_and_the_first_that_exists_is_the_seed(config, catal
     assert left == {"gone": "skipped", "twice": "ambiguous", "elsewhere": "skipped", "low": "skipped", "middle": "skipped", "high": "skipped", "torn": "ambiguous", "ring": "skipped", "round": "skipped", "empty": "skipped"}
 
 
+def test_exports_of_workbooks_that_share_names_find_their_own_databases(spark):
+    cycles = range(1, 41)
+    rows = [{"cycle_id": c, "sheet": "analysis", "row_num": 1, "analysis_name": "wind", "database": f"D{c}"} for c in cycles]
+    rows += [{"cycle_id": c, "sheet": "group", "row_num": 1, "group_name": f"all {c}", "items": ["wind"]} for c in cycles]
+    entries = [{"entity_id": c, "entity_type": "analysis", "name": "wind", "database": f"D{c}"} for c in cycles if c % 2]
+    found = groupings.export_manifest(table(spark, CONFIG, rows), table(spark, CATALOGUE, entries))
+    expected = {(c, name, position if c % 2 else None, "included" if c % 2 else "skipped") for c in cycles for position, name in ((1, "wind"), (2, f"all {c}"))}
+    assert {(r.cycle_id, r.name, r.position, r.state) for r in found.collect()} == expected and found.count() == 80
+    assert joins_by_keys_alone(found) == [True]
+
+
 def test_conflicting_rate_schemes_in_different_subgroups(spark, config, catalogue):
     members = groupings.workbook_members(config, catalogue)
     found = {(r.group_name, r.peril, r.region, r.scheme_id, r.tier, r.models, r.analyses) for r in groupings.simulation_sets(members, catalogue).collect()}
